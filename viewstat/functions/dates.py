@@ -16,7 +16,7 @@ DAY_FILE_PATTERN = r"([0-9]{8}[.]json)"
 def log_date(c: Column | str = "log_file") -> Column:
     """Date of a ``yyyyMMdd.json`` file name; null if the name has no such date."""
     col = F.col(c) if isinstance(c, str) else c
-    return F.try_to_date(F.regexp_extract(col, r"^([0-9]{8})", 1), F.lit("yyyyMMdd"))
+    return F.try_to_date(F.regexp_extract(col, r"^([0-9]{8})", 1), "yyyyMMdd")
 
 
 def day_file_name(path: Column) -> Column:
