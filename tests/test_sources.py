@@ -155,18 +155,27 @@ def test_dirty_lines(spark, tmp_path):
 
 
 def test_csv_sink_round_trip_and_overwrite(spark, edge_dir, tmp_path):
-    from viewstat.sinks.files import write_csv
+    from viewstat.sinks.files import read_csv, write_csv
 
     scan = json_logs.scan_date_range(spark, edge_dir, "20240101", "20240102")
     prof = contract_profile(classify_events(unnest_source(scan.frame)))
     out = str(tmp_path / "csv")
     assert write_csv(prof, out, single_file=True).rows == 9
     assert write_csv(prof, out, single_file=True).rows == 9
-    back = spark.read.schema(prof.schema).option("header", "true").csv(out)
+    back = read_csv(spark, out, prof.schema)
     assert _profile_rows(back) == EXPECTED
     assert len([f for f in os.listdir(out) if f.startswith("part-")]) == 1
     assert not write_csv(prof.limit(0), out).written
-    assert spark.read.schema(prof.schema).option("header", "true").csv(out).count() == 9
+    assert read_csv(spark, out, prof.schema).count() == 9
+
+
+def test_csv_keeps_blanks_empty_strings_and_nulls(spark, tmp_path):
+    from viewstat.sinks.files import read_csv, write_csv
+
+    df = spark.createDataFrame([("", 1), (None, 2), (" a ", 3), ('q"uo,te', 4)], "c string, n int")
+    out = str(tmp_path / "odd")
+    write_csv(df, out)
+    assert sorted(read_csv(spark, out, df.schema).collect(), key=lambda r: r.n) == sorted(df.collect(), key=lambda r: r.n)
 
 
 def test_staged_json_reads_back(spark, sf0001, tmp_path):

@@ -5,7 +5,6 @@ from __future__ import annotations
 import unicodedata
 
 import pandas as pd
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.functions import pandas_udf
 
@@ -23,4 +22,4 @@ def canonical_code(values: pd.Series) -> pd.Series:
     return values.map(canonical_code_text, na_action="ignore")
 
 
-__all__ = ["canonical_code", "canonical_code_text", "F"]
+

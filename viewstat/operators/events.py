@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from viewstat.functions.dates import log_date
 from viewstat.functions.durations import parse_duration

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from viewstat.functions.dates import log_date
 from viewstat.functions.durations import usable_duration
-from viewstat.functions.taxonomy import CATEGORIES
 from viewstat.operators.quantiles import exact_quantiles
 from viewstat.plans.profiles import profile_events
 from viewstat.plans.sql_fragments import EVENTS_SQL, USABLE
@@ -185,4 +184,4 @@ CATEGORY_USABLE_TOTALS_SQL = f"""WITH ev AS ({EVENTS_SQL})
 SELECT category, count(*) AS events, COALESCE(sum({USABLE}), 0)::DOUBLE AS total_duration
 FROM ev GROUP BY category"""
 
-__all__ = ["CATEGORIES"]
+

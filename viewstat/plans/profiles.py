@@ -164,10 +164,10 @@ SELECT *, {MOST_WATCHED_SQL} AS Most_Watched, {TASTE_SQL} AS Customer_Taste FROM
 def run_sink_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the profile as CSV under the shared work folder and read it back typed."""
     from viewstat.session import fresh_dir
-    from viewstat.sinks.files import write_csv
+    from viewstat.sinks.files import read_csv, write_csv
 
     profile = run_contract_profile(spark, data_dir)
     path = fresh_dir(spark, "profile-csv")
     if not write_csv(profile, path).written:
         return profile
-    return spark.read.schema(profile.schema).option("header", "true").csv(path)
+    return read_csv(spark, path, profile.schema)

@@ -1,6 +1,7 @@
 """Writing profiles out.
 
 * CSV overwrites its folder on every run (a re-run replaces the result).
+  Blanks around values are kept (Spark's CSV writer trims them by default).
   By default every task writes its own part file; ``single_file=True``
   moves the last stage to one task for a single part file, which only suits
   small results.
@@ -39,10 +40,32 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False) -> SinkReport
         return SinkReport(False, 0)
     out = df.repartition(1) if single_file else df
     out, obs = _observed(out)
-    out.write.mode("overwrite").option("header", "true").csv(path)
+    # keep blanks: contract codes may be padded, and trimming would merge them
+    (
+        out.write.mode("overwrite")
+        .option("header", "true")
+        .option("ignoreLeadingWhiteSpace", "false")
+        .option("ignoreTrailingWhiteSpace", "false")
+        .csv(path)
+    )
     return SinkReport(True, int(obs.get["rows"]))
 
 
+# Spark writes an empty string as "" and a null as an empty field; reading
+# with a null marker that never occurs keeps the two apart.
+_NO_NULL_MARKER = "\u0000"
+
+
+def read_csv(spark, path: str, schema) -> DataFrame:
+    """Read a folder written by :func:`write_csv` back with its schema, exactly."""
+    return (
+        spark.read.schema(schema)
+        .option("header", "true")
+        .option("nullValue", _NO_NULL_MARKER)
+        .csv(path)
+    )
+
+
 def plain_column_names(profile: DataFrame) -> DataFrame:
     """Profile with ASCII column names, as stored in the database table."""
     renames = {c: PLAIN_NAMES[c] for c in PLAIN_NAMES}

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from viewstat.functions.dates import log_date
 from viewstat.functions.durations import parse_duration, usable_duration
+from viewstat.plans.sql_fragments import EVENTS_SQL, USABLE
 from viewstat.session import fresh_dir
 from viewstat.sources.catalog import with_category
 from viewstat.sources.json_logs import LOG_SCHEMA
@@ -218,4 +219,9 @@ def run_streaming_hourly_late_drop(spark: SparkSession, data_dir: str) -> DataFr
     return run_hourly_late_drop_stream(stream, catalog, StreamPaths.under(fresh_dir(spark, "stream-hourly")))
 
 
-__all__ = ["Window"]
+
+# Final state of the streaming daily totals, as a batch statement.
+
+STREAMING_DAILY_CATEGORY_TOTALS_SQL = f"""WITH ev AS ({EVENTS_SQL})
+SELECT log_date, category, count(*) AS events, COALESCE(sum({USABLE}), 0)::DOUBLE AS total_duration
+FROM ev GROUP BY log_date, category"""
