@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 
 # A decimal number: sign, digits with an optional point, optional exponent.
 NUMBER_PATTERN = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
+# The same, with surrounding white space allowed (Spark's cast trims it).
+PADDED_NUMBER_PATTERN = r"^\s*[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?\s*$"
 
 
 def _as_column(c: Column | str) -> Column:
@@ -35,10 +37,10 @@ def parse_duration(c: Column | str = "TotalDuration", strict: bool = False) -> C
     raw = _as_column(c)
     if strict:
         return raw.cast("double")
-    text = strip_blanks(raw)
-    return (
-        F.when(text.rlike(NUMBER_PATTERN), text.cast("double"))
-        .when(text == F.lit("NaN"), F.lit(float("nan")))
+    # one regular expression on the common path; the NaN check runs only
+    # for text that is not a number
+    return F.when(raw.rlike(PADDED_NUMBER_PATTERN), raw.cast("double")).when(
+        strip_blanks(raw) == F.lit("NaN"), F.lit(float("nan"))
     )
 
 

@@ -9,9 +9,11 @@ grouped minimums:
 
 until no label changes.  Labels only decrease and always name a node of the
 same component, so the fixpoint labels every node with the smallest node of
-its component.  Each round is checkpointed to the shared checkpoint folder,
-which keeps the plan short and makes a lost executor recompute one round.
-Grouped minimums are combined map-side, so a hot item or node is cheap.
+its component.  Every round is deterministic, so its labels are kept in
+executor memory for the next round; every few rounds they are checkpointed to
+the shared checkpoint folder, which keeps the plan short and bounds what a
+lost executor recomputes.  Grouped minimums are combined map-side, so a hot
+item or node is cheap.
 """
 
 from __future__ import annotations
@@ -19,7 +21,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from viewstat.session import cut_lineage
+from viewstat.session import cut_lineage, reuse
+
+CHECKPOINT_EVERY = 4
 
 
 def connected_components(
@@ -31,9 +35,9 @@ def connected_components(
     ``node`` and ``item`` (distinct pairs).
     """
     e = edges.select(F.col(node).alias("n"), F.col(item).alias("i")).distinct()
-    e = cut_lineage(e)
-    labels = cut_lineage(nodes.select(F.col(node).alias("n")).distinct().withColumn("l", F.col("n")))
-    for _ in range(max_rounds):
+    e = reuse(e)
+    labels = reuse(nodes.select(F.col(node).alias("n")).distinct().withColumn("l", F.col("n")))
+    for round_no in range(1, max_rounds + 1):
         item_min = e.join(labels, "n").groupBy("i").agg(F.min("l").alias("il"))
         via_items = e.join(item_min, "i").groupBy("n").agg(F.min("il").alias("vl"))
         step = labels.join(via_items, "n", "left").select(
@@ -42,14 +46,18 @@ def connected_components(
         jump = step.join(
             step.select(F.col("n").alias("l"), F.col("l").alias("ll")), "l", "left"
         ).select("n", F.least(F.col("l"), F.coalesce(F.col("ll"), F.col("l"))).alias("l"))
-        new_labels = cut_lineage(jump)
+        new_labels = cut_lineage(jump) if round_no % CHECKPOINT_EVERY == 0 else reuse(jump)
         changed = (
             new_labels.join(labels.withColumnRenamed("l", "old"), "n")
             .where(F.col("l") != F.col("old"))
             .limit(1)
             .count()
         )
+        labels.unpersist()
         labels = new_labels
         if changed == 0:
-            return labels.select(F.col("n").alias(node), F.col("l").alias("component"))
+            final = cut_lineage(labels)
+            labels.unpersist()
+            e.unpersist()
+            return final.select(F.col("n").alias(node), F.col("l").alias("component"))
     raise RuntimeError(f"components did not converge in {max_rounds} rounds")

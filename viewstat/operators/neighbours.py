@@ -17,14 +17,31 @@ only vectors with fewer than k+1 contracts anywhere near them reach it.
 from __future__ import annotations
 
 import itertools
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from viewstat.session import cut_lineage
+from viewstat.session import cut_lineage, reuse
 
-DEFAULT_LEVELS = (1 / 256, 1 / 64, 1 / 16, 1 / 4, 2.0)
+# The coarsest grid before the last level, which covers everything.
+COARSEST = 1 / 4
+
+
+def grid_levels(distinct_vectors: int, keep: int, dims: int) -> list[float]:
+    """Cell widths from fine to coarse, starting where a cell holds about ``keep`` vectors.
+
+    The vectors lie on a (dims - 1)-dimensional patch of the unit sphere, so a
+    grid of width w has about w^-(dims - 1) occupied cells.
+    """
+    target = (keep / max(distinct_vectors, 1)) ** (1.0 / max(dims - 1, 1))
+    w = 2.0 ** math.floor(math.log2(max(min(target, COARSEST), 2.0**-12)))
+    levels = []
+    while w < COARSEST:
+        levels.append(w)
+        w *= 4
+    return levels + [COARSEST, 2.0]
 
 
 def _offsets(dims: int) -> list[list[int]]:
@@ -36,7 +53,7 @@ def top_k_cosine(
     key: str,
     cols: Sequence[str],
     k: int = 5,
-    levels: Sequence[float] = DEFAULT_LEVELS,
+    levels: Sequence[float] | None = None,
 ) -> DataFrame:
     """(key, rank, neighbour, similarity): the k most similar other keys of each key.
 
@@ -55,13 +72,16 @@ def top_k_cosine(
     norm = F.sqrt(F.aggregate("v", F.lit(0.0), lambda acc, x: acc + x * x))
     groups = groups.withColumn("norm", norm).withColumn(
         "u", F.transform("v", lambda x: x / F.col("norm"))
-    ).withColumn("gid", F.monotonically_increasing_id())
-    # checkpointed: the ids must stay the same in every later pass
-    groups = cut_lineage(groups)
+    ).withColumn("gid", F.element_at("reps", 1))
+    # the smallest key of a group names it: unique and the same in every pass
+    groups = reuse(groups)
+    if levels is None:
+        levels = grid_levels(groups.count(), keep, dims)
 
     offsets = F.array(*[F.array(*[F.lit(o) for o in off]) for off in _offsets(dims)])
     pending = groups.select("gid", "v", "norm", "u")
     resolved: list[DataFrame] = []
+    kept: list[DataFrame] = []
     for li, w in enumerate(levels):
         last = li == len(levels) - 1
         cell = F.transform("u", lambda x: F.floor(x / F.lit(w)).cast("int"))
@@ -80,14 +100,16 @@ def top_k_cosine(
         cand = cand.select("gid", "sim", F.explode("reps").alias("neighbour"))
         win = Window.partitionBy("gid").orderBy(F.col("sim").desc(), F.col("neighbour"))
         best = cand.withColumn("pos", F.row_number().over(win)).where(F.col("pos") <= keep)
-        best = cut_lineage(best)
+        best = reuse(best)
+        kept.append(best)
         if last:
             resolved.append(best)
             break
         found = best.groupBy("gid").agg(F.max("pos").alias("m"))
         done = found.where(F.col("m") >= keep).select("gid")
         resolved.append(best.join(done, "gid", "left_semi"))
-        pending = cut_lineage(pending.join(done, "gid", "left_anti"))
+        pending = reuse(pending.join(done, "gid", "left_anti"))
+        kept.append(pending)
         if pending.limit(1).count() == 0:
             break
 
@@ -97,8 +119,13 @@ def top_k_cosine(
     members = base.join(groups.select("v", "gid"), "v").select("key", "gid")
     joined = members.join(tops, "gid").where(F.col("neighbour") != F.col("key"))
     win = Window.partitionBy("key").orderBy(F.col("sim").desc(), F.col("neighbour"))
-    return (
+    result = (
         joined.withColumn("rank", F.row_number().over(win))
         .where(F.col("rank") <= k)
         .select(F.col("key").alias(key), F.col("rank").cast("int"), "neighbour", F.col("sim").alias("similarity"))
     )
+    # materialise once, then release the intermediate tables kept in memory
+    result = cut_lineage(result)
+    for df in [groups, pending, *kept]:
+        df.unpersist()
+    return result

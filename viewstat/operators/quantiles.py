@@ -21,6 +21,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from viewstat.session import cut_lineage
+
 # buckets per factor of two of |value|: 64 gives ranges about 1% wide
 BUCKETS_PER_OCTAVE = 64
 
@@ -46,6 +48,8 @@ def exact_quantiles(
     counts = vals.groupBy("g", "v").agg(F.count(F.lit(1)).alias("c")).withColumn(
         "b", value_bucket(F.col("v"))
     )
+    # read twice below (bucket totals, then the target buckets): written once
+    counts = cut_lineage(counts)
     buckets = counts.groupBy("g", "b").agg(F.sum("c").alias("bc"))
     # one row per (group, bucket): bounded by the bucket count of the value range
     wb = Window.partitionBy("g").orderBy("b")

@@ -64,3 +64,15 @@ def cut_lineage(df: DataFrame) -> DataFrame:
 def bounded_rows(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> bool:
     """True when ``df`` provably has at most ``limit`` rows (one cheap count)."""
     return df.limit(limit + 1).count() <= limit
+
+
+def reuse(df: DataFrame) -> DataFrame:
+    """Keep ``df`` in executor memory (spilling to disk) for several later passes.
+
+    Only for deterministic plans: if an executor is lost, its blocks are
+    recomputed from the lineage and come out the same.  Where ids or row
+    order could change on recomputation, use :func:`cut_lineage` instead.
+    """
+    from pyspark import StorageLevel
+
+    return df.persist(StorageLevel.MEMORY_AND_DISK)
