@@ -1,7 +1,7 @@
 """Connected components of a bipartite graph (nodes linked through shared items).
 
-Min-label propagation with pointer jumping, all as DataFrame joins and
-grouped minimums:
+Min-label propagation with pointer jumping over the items shared by two or
+more nodes, all as DataFrame joins and grouped minimums:
 
 1. each item takes the smallest label of its nodes;
 2. each node takes the smallest label of its items (and keeps its own if smaller);
@@ -9,11 +9,10 @@ grouped minimums:
 
 until no label changes.  Labels only decrease and always name a node of the
 same component, so the fixpoint labels every node with the smallest node of
-its component.  Every round is deterministic, so its labels are kept in
-executor memory for the next round; every few rounds they are checkpointed to
-the shared checkpoint folder, which keeps the plan short and bounds what a
-lost executor recomputes.  Grouped minimums are combined map-side, so a hot
-item or node is cheap.
+its component.  Each round's labels are checkpointed to the shared checkpoint
+folder, which keeps the plan flat and makes a lost executor recompute at most
+one round.  Grouped minimums are combined map-side, so a hot item or node is
+cheap.
 """
 
 from __future__ import annotations
@@ -23,8 +22,6 @@ from pyspark.sql import functions as F
 
 from viewstat.session import cut_lineage, reuse
 
-CHECKPOINT_EVERY = 4
-
 
 def connected_components(
     nodes: DataFrame, edges: DataFrame, node: str = "node", item: str = "item", max_rounds: int = 200
@@ -32,32 +29,46 @@ def connected_components(
     """(node, component) where component is the smallest node of its component.
 
     ``nodes`` has column ``node`` (every node, linked or not); ``edges`` has
-    ``node`` and ``item`` (distinct pairs).
+    ``node`` and ``item``.  Only items shared by two or more nodes can link
+    anything, so the iteration runs on those edges alone and every other node
+    is its own component.
     """
     e = edges.select(F.col(node).alias("n"), F.col(item).alias("i")).distinct()
-    e = reuse(e)
-    labels = reuse(nodes.select(F.col(node).alias("n")).distinct().withColumn("l", F.col("n")))
-    for round_no in range(1, max_rounds + 1):
+    shared = e.groupBy("i").agg(F.count(F.lit(1)).alias("__k")).where(F.col("__k") >= 2).select("i")
+    e = reuse(e.join(shared, "i", "left_semi"))
+    labels = cut_lineage(e.select("n").distinct().withColumn("l", F.col("n")))
+    for _ in range(max_rounds):
         item_min = e.join(labels, "n").groupBy("i").agg(F.min("l").alias("il"))
         via_items = e.join(item_min, "i").groupBy("n").agg(F.min("il").alias("vl"))
-        step = labels.join(via_items, "n", "left").select(
-            "n", F.least(F.col("l"), F.coalesce(F.col("vl"), F.col("l"))).alias("l")
+        step = reuse(
+            labels.join(via_items, "n").select(
+                "n",
+                F.least(F.col("l"), F.col("vl")).alias("l"),
+                (F.col("vl") < F.col("l")).alias("moved"),
+            )
         )
+        # a full pass over the step, so that it is materialised before the
+        # previous labels are released; no move means a fixpoint
+        moved = step.agg(F.max(F.col("moved").cast("int"))).first()[0]
         jump = step.join(
             step.select(F.col("n").alias("l"), F.col("l").alias("ll")), "l", "left"
         ).select("n", F.least(F.col("l"), F.coalesce(F.col("ll"), F.col("l"))).alias("l"))
-        new_labels = cut_lineage(jump) if round_no % CHECKPOINT_EVERY == 0 else reuse(jump)
-        changed = (
-            new_labels.join(labels.withColumnRenamed("l", "old"), "n")
-            .where(F.col("l") != F.col("old"))
-            .limit(1)
-            .count()
-        )
+        # checkpoint every round: each round's plan refers to the previous
+        # labels several times, so without a cut the plan would grow geometrically
+        new_labels = cut_lineage(jump)
         labels.unpersist()
+        step.unpersist()
         labels = new_labels
-        if changed == 0:
-            final = cut_lineage(labels)
-            labels.unpersist()
+        if not moved:
+            linked = labels
             e.unpersist()
-            return final.select(F.col("n").alias(node), F.col("l").alias("component"))
+            alone = (
+                nodes.select(F.col(node).alias("n"))
+                .distinct()
+                .join(linked.select("n"), "n", "left_anti")
+                .withColumn("l", F.col("n"))
+            )
+            return linked.unionByName(alone).select(
+                F.col("n").alias(node), F.col("l").alias("component")
+            )
     raise RuntimeError(f"components did not converge in {max_rounds} rounds")

@@ -30,12 +30,14 @@ COARSEST = 1 / 4
 
 
 def grid_levels(distinct_vectors: int, keep: int, dims: int) -> list[float]:
-    """Cell widths from fine to coarse, starting where a cell holds about ``keep`` vectors.
+    """Cell widths from fine to coarse, each four times the previous.
 
     The vectors lie on a (dims - 1)-dimensional patch of the unit sphere, so a
-    grid of width w has about w^-(dims - 1) occupied cells.
+    grid of width w has about w^-(dims - 1) occupied cells; the first level is
+    half the width at which an even spread would put ``keep`` vectors in a
+    cell.  Every level adds a few passes, so the list stays short.
     """
-    target = (keep / max(distinct_vectors, 1)) ** (1.0 / max(dims - 1, 1))
+    target = (keep / max(distinct_vectors, 1)) ** (1.0 / max(dims - 1, 1)) / 2
     w = 2.0 ** math.floor(math.log2(max(min(target, COARSEST), 2.0**-12)))
     levels = []
     while w < COARSEST:
@@ -44,8 +46,15 @@ def grid_levels(distinct_vectors: int, keep: int, dims: int) -> list[float]:
     return levels + [COARSEST, 2.0]
 
 
-def _offsets(dims: int) -> list[list[int]]:
-    return [list(t) for t in itertools.product((-1, 0, 1), repeat=dims)]
+def _offsets(dims: int) -> list[tuple[int, ...]]:
+    return list(itertools.product((-1, 0, 1), repeat=dims))
+
+
+def _sum(cols):
+    total = cols[0]
+    for c in cols[1:]:
+        total = total + c
+    return total
 
 
 def top_k_cosine(
@@ -57,50 +66,61 @@ def top_k_cosine(
 ) -> DataFrame:
     """(key, rank, neighbour, similarity): the k most similar other keys of each key.
 
-    Similarity is the cosine of the two vectors; ties go to the smaller
-    neighbour key (binary, i.e. code-point, order).  Vectors must be non-zero.
+    Similarity is the cosine of the two vectors, dot(a, b) / (|a| |b|); ties go
+    to the smaller neighbour key (binary, i.e. code-point, order).  Vectors
+    must be non-zero.  All arithmetic is plain column expressions, so the
+    candidate scoring runs in whole-stage generated code.
     """
     dims = len(cols)
     keep = k + 1  # a key may have to skip itself
-    vec = F.array(*[F.col(c).cast("double") for c in cols])
-    base = vectors.select(F.col(key).alias("key"), vec.alias("v"))
-    # collapse identical vectors; keep only the smallest codes of each (a
+    vs = [f"v{i}" for i in range(dims)]
+    base = vectors.select(F.col(key).alias("key"), *[F.col(c).cast("double").alias(v) for c, v in zip(cols, vs)])
+    # collapse identical vectors; keep only the smallest keys of each (a
     # partial group limit, so a vector shared by millions of keys stays cheap)
-    smallest = Window.partitionBy("v").orderBy("key")
+    smallest = Window.partitionBy(*vs).orderBy("key")
     reps = base.withColumn("__p", F.row_number().over(smallest)).where(F.col("__p") <= keep)
-    groups = reps.groupBy("v").agg(F.array_sort(F.collect_list("key")).alias("reps"))
-    norm = F.sqrt(F.aggregate("v", F.lit(0.0), lambda acc, x: acc + x * x))
-    groups = groups.withColumn("norm", norm).withColumn(
-        "u", F.transform("v", lambda x: x / F.col("norm"))
-    ).withColumn("gid", F.element_at("reps", 1))
+    groups = reps.groupBy(*vs).agg(F.array_sort(F.collect_list("key")).alias("reps"))
+    norm = F.sqrt(_sum([F.col(v) * F.col(v) for v in vs]))
     # the smallest key of a group names it: unique and the same in every pass
-    groups = reuse(groups)
+    groups = reuse(groups.withColumn("norm", norm).withColumn("gid", F.element_at("reps", 1)))
     if levels is None:
         levels = grid_levels(groups.count(), keep, dims)
 
-    offsets = F.array(*[F.array(*[F.lit(o) for o in off]) for off in _offsets(dims)])
-    pending = groups.select("gid", "v", "norm", "u")
+    offsets = F.array(
+        *[F.struct(*[F.lit(o).alias(f"o{i}") for i, o in enumerate(off)]) for off in _offsets(dims)]
+    )
+    hs = [f"h{i}" for i in range(dims)]
+    cs = [f"c{i}" for i in range(dims)]
+    pending = groups.select("gid", "norm", *vs)
     resolved: list[DataFrame] = []
-    kept: list[DataFrame] = []
+    kept: list[DataFrame] = [groups]
     for li, w in enumerate(levels):
         last = li == len(levels) - 1
-        cell = F.transform("u", lambda x: F.floor(x / F.lit(w)).cast("int"))
+
+        def cells(df: DataFrame, w: float = w) -> list:
+            return [
+                F.floor(F.col(v) / F.col("norm") / F.lit(w)).cast("int").alias(c) for v, c in zip(vs, cs)
+            ]
+
         data = groups.select(
-            F.col("gid").alias("hid"), F.col("v").alias("hv"), F.col("norm").alias("hn"), "reps", cell.alias("cell")
+            F.col("gid").alias("hid"),
+            F.col("norm").alias("hn"),
+            *[F.col(v).alias(h) for v, h in zip(vs, hs)],
+            "reps",
+            *cells(groups),
+        )
+        queries = pending.select("gid", "norm", *vs, *cells(pending), F.explode(offsets).alias("o")).select(
+            "gid", "norm", *vs, *[(F.col(c) + F.col(f"o.o{i}")).alias(c) for i, c in enumerate(cs)]
         )
-        queries = pending.select("gid", "v", "norm", cell.alias("c")).select(
-            "gid", "v", "norm", F.explode(offsets).alias("off"), "c"
-        ).select("gid", "v", "norm", F.zip_with("c", "off", lambda a, b: a + b).alias("cell"))
-        cand = queries.join(data, "cell")
-        dot = F.aggregate(F.zip_with("v", "hv", lambda a, b: a * b), F.lit(0.0), lambda acc, x: acc + x)
+        cand = queries.join(data, cs)
+        dot = _sum([F.col(v) * F.col(h) for v, h in zip(vs, hs)])
         cand = cand.select("gid", "reps", (dot / (F.col("norm") * F.col("hn"))).alias("sim"))
         if not last:
             # within distance w on the unit sphere  <=>  cosine >= 1 - w^2 / 2
             cand = cand.where(F.col("sim") >= F.lit(1.0 - w * w / 2.0))
         cand = cand.select("gid", "sim", F.explode("reps").alias("neighbour"))
         win = Window.partitionBy("gid").orderBy(F.col("sim").desc(), F.col("neighbour"))
-        best = cand.withColumn("pos", F.row_number().over(win)).where(F.col("pos") <= keep)
-        best = reuse(best)
+        best = reuse(cand.withColumn("pos", F.row_number().over(win)).where(F.col("pos") <= keep))
         kept.append(best)
         if last:
             resolved.append(best)
@@ -110,13 +130,13 @@ def top_k_cosine(
         resolved.append(best.join(done, "gid", "left_semi"))
         pending = reuse(pending.join(done, "gid", "left_anti"))
         kept.append(pending)
-        if pending.limit(1).count() == 0:
+        if pending.count() == 0:
             break
 
     tops = resolved[0]
     for r in resolved[1:]:
         tops = tops.unionByName(r)
-    members = base.join(groups.select("v", "gid"), "v").select("key", "gid")
+    members = base.join(groups.select(*vs, "gid"), vs).select("key", "gid")
     joined = members.join(tops, "gid").where(F.col("neighbour") != F.col("key"))
     win = Window.partitionBy("key").orderBy(F.col("sim").desc(), F.col("neighbour"))
     result = (
@@ -126,6 +146,6 @@ def top_k_cosine(
     )
     # materialise once, then release the intermediate tables kept in memory
     result = cut_lineage(result)
-    for df in [groups, pending, *kept]:
+    for df in kept:
         df.unpersist()
     return result
