@@ -64,14 +64,25 @@ def duplicate_record_report(view_log: DataFrame) -> DataFrame:
 def resent_record_conflicts(view_log: DataFrame) -> DataFrame:
     """Envelope ids delivered more than once with different payloads.
 
-    A null payload counts as one version of its own.
+    A null payload counts as one version of its own.  Rows are first reduced
+    to one per (id, payload version), so the distinct counts per id run over
+    versions, not over every delivered copy.
     """
-    per_id = view_log.where(F.col("_id").isNotNull()).groupBy("_id").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count_distinct(F.struct(F.col("_source").alias("s"))).alias("versions"),
+    versions = (
+        view_log.where(F.col("_id").isNotNull())
+        .groupBy("_id", "_source")
+        .agg(
+            F.count(F.lit(1)).alias("n"),
+            F.min("ingest_ts").alias("lo"),
+            F.max("ingest_ts").alias("hi"),
+        )
+    )
+    per_id = versions.groupBy("_id").agg(
+        F.sum("n").alias("rows"),
+        F.count(F.lit(1)).alias("versions"),
         F.count_distinct("_source.TotalDuration").alias("durations"),
-        F.min("ingest_ts").alias("first_ingest"),
-        F.max("ingest_ts").alias("last_ingest"),
+        F.min("lo").alias("first_ingest"),
+        F.max("hi").alias("last_ingest"),
     )
     return per_id.where(F.col("versions") > 1)
 
