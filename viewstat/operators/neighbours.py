@@ -74,7 +74,9 @@ def top_k_cosine(
     dims = len(cols)
     keep = k + 1  # a key may have to skip itself
     vs = [f"v{i}" for i in range(dims)]
-    base = vectors.select(F.col(key).alias("key"), *[F.col(c).cast("double").alias(v) for c, v in zip(cols, vs)])
+    base = reuse(
+        vectors.select(F.col(key).alias("key"), *[F.col(c).cast("double").alias(v) for c, v in zip(cols, vs)])
+    )
     # collapse identical vectors; keep only the smallest keys of each (a
     # partial group limit, so a vector shared by millions of keys stays cheap)
     smallest = Window.partitionBy(*vs).orderBy("key")
@@ -93,7 +95,7 @@ def top_k_cosine(
     cs = [f"c{i}" for i in range(dims)]
     pending = groups.select("gid", "norm", *vs)
     resolved: list[DataFrame] = []
-    kept: list[DataFrame] = [groups]
+    kept: list[DataFrame] = [base, groups]
     for li, w in enumerate(levels):
         last = li == len(levels) - 1
 

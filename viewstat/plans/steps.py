@@ -56,6 +56,16 @@ def run_pivot_fixed(spark: SparkSession, data_dir: str) -> DataFrame:
     return pivot_fixed(duration_by_type(profile_events(spark, data_dir)))
 
 
+def run_fill_zero(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The wide per-contract sums before and after zero filling: nulls and NaN become 0."""
+    from viewstat.operators.aggregates import category_sums, fill_zero
+    from viewstat.functions.taxonomy import CATEGORIES
+
+    long = duration_by_type(profile_events(spark, data_dir))
+    raw = long.groupBy("Contract").agg(*category_sums(CATEGORIES, cat_col="Type", dur_col="TotalDuration"))
+    return fill_zero(raw)
+
+
 def run_pivot_dynamic(spark: SparkSession, data_dir: str) -> DataFrame:
     return pivot_dynamic(duration_by_type(profile_events(spark, data_dir)))
 
