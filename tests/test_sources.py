@@ -160,11 +160,15 @@ def test_csv_sink_round_trip_and_overwrite(spark, edge_dir, tmp_path):
     scan = json_logs.scan_date_range(spark, edge_dir, "20240101", "20240102")
     prof = contract_profile(classify_events(unnest_source(scan.frame)))
     out = str(tmp_path / "csv")
-    assert write_csv(prof, out, single_file=True).rows == 9
-    assert write_csv(prof, out, single_file=True).rows == 9
+    first = write_csv(prof, out, single_file=True)
+    second = write_csv(prof, out, single_file=True)
+    assert first.rows == second.rows == 9
+    # a re-run becomes the current result; the earlier run is left in place
+    assert second.location > first.location
+    assert os.path.isdir(first.location)
     back = read_csv(spark, out, prof.schema)
     assert _profile_rows(back) == EXPECTED
-    assert len([f for f in os.listdir(out) if f.startswith("part-")]) == 1
+    assert len([f for f in os.listdir(second.location) if f.startswith("part-")]) == 1
     assert not write_csv(prof.limit(0), out).written
     assert read_csv(spark, out, prof.schema).count() == 9
 

@@ -1,10 +1,11 @@
 """Writing profiles out.
 
-* CSV overwrites its folder on every run (a re-run replaces the result).
-  Blanks around values are kept (Spark's CSV writer trims them by default).
-  By default every task writes its own part file; ``single_file=True``
-  moves the last stage to one task for a single part file, which only suits
-  small results.
+* CSV: every run writes a new ``run-<time>-<id>`` folder under the target
+  and the latest run is the current result (:func:`read_csv` picks it), so a
+  re-run replaces the result without deleting anything.  Blanks around values
+  are kept (Spark's CSV writer trims them by default).  By default every task
+  writes its own part file; ``single_file=True`` moves the last stage to one
+  task for a single part file, which only suits small results.
 * JDBC appends (a re-run adds the rows again, as the stored profile table
   shows); the caller passes URL, table, driver and credentials.
 
@@ -15,6 +16,8 @@ is not replaced with nothing.
 
 from __future__ import annotations
 
+import datetime
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation
@@ -27,6 +30,7 @@ from viewstat.functions.taxonomy import PLAIN_NAMES
 class SinkReport:
     written: bool
     rows: int
+    location: str | None = None
 
 
 def _observed(df: DataFrame) -> tuple[DataFrame, Observation]:
@@ -34,21 +38,28 @@ def _observed(df: DataFrame) -> tuple[DataFrame, Observation]:
     return df.observe(obs, F.count(F.lit(1)).alias("rows")), obs
 
 
+def new_run_folder(path: str) -> str:
+    """A new run folder under ``path``; names sort by creation time."""
+    stamp = datetime.datetime.now(datetime.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
+    return f"{path.rstrip('/')}/run-{stamp}-{uuid.uuid4().hex[:8]}"
+
+
 def write_csv(df: DataFrame, path: str, single_file: bool = False) -> SinkReport:
-    """Overwrite ``path`` with a headed CSV of ``df``, unless ``df`` is empty."""
+    """Write ``df`` as the new current headed CSV result under ``path``, unless it is empty."""
     if df.isEmpty():
         return SinkReport(False, 0)
     out = df.repartition(1) if single_file else df
     out, obs = _observed(out)
+    target = new_run_folder(path)
     # keep blanks: contract codes may be padded, and trimming would merge them
     (
-        out.write.mode("overwrite")
+        out.write.mode("errorifexists")
         .option("header", "true")
         .option("ignoreLeadingWhiteSpace", "false")
         .option("ignoreTrailingWhiteSpace", "false")
-        .csv(path)
+        .csv(target)
     )
-    return SinkReport(True, int(obs.get["rows"]))
+    return SinkReport(True, int(obs.get["rows"]), target)
 
 
 # Spark writes an empty string as "" and a null as an empty field; reading
@@ -56,13 +67,27 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False) -> SinkReport
 _NO_NULL_MARKER = "\u0000"
 
 
+def latest_run(spark, path: str) -> str | None:
+    """The newest ``run-*`` folder under ``path`` (one listing), or None."""
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(path)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(root):
+        return None
+    runs = [st.getPath().getName() for st in fs.listStatus(root) if st.getPath().getName().startswith("run-")]
+    return f"{path.rstrip('/')}/{max(runs)}" if runs else None
+
+
 def read_csv(spark, path: str, schema) -> DataFrame:
-    """Read a folder written by :func:`write_csv` back with its schema, exactly."""
+    """Read the current result written by :func:`write_csv` with its schema, exactly."""
+    run = latest_run(spark, path)
+    if run is None:
+        return spark.createDataFrame([], schema)
     return (
         spark.read.schema(schema)
         .option("header", "true")
         .option("nullValue", _NO_NULL_MARKER)
-        .csv(path)
+        .csv(run)
     )
 
 

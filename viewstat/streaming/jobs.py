@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -46,6 +47,30 @@ def read_log_stream(
     return reader.load(source)
 
 
+def batch_folder(output: str, batch_id: int) -> str:
+    """A new folder for one attempt at one micro-batch; nothing is ever overwritten.
+
+    A batch replayed after a failure writes a second attempt next to the
+    first; readers keep one attempt per batch (the attempts hold the same rows).
+    """
+    return f"{output.rstrip('/')}/batch_id={batch_id}/attempt=a{uuid.uuid4().hex}"
+
+
+def one_attempt_per_batch(df: DataFrame) -> DataFrame:
+    """Rows of a single attempt of every batch (the table of attempts is tiny)."""
+    chosen = df.select("batch_id", "attempt").distinct().groupBy("batch_id").agg(
+        F.max("attempt").alias("attempt")
+    )
+    return df.join(chosen, ["batch_id", "attempt"], "left_semi").drop("attempt")
+
+
+def latest_batch(df: DataFrame) -> DataFrame:
+    """Rows written by the last micro-batch (a complete-mode result)."""
+    one = one_attempt_per_batch(df)
+    last = one.select(F.max("batch_id")).scalar()
+    return one.where(F.col("batch_id") == last).drop("batch_id")
+
+
 def _run(query_builder, checkpoint: str):
     q = query_builder.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     q.awaitTermination()
@@ -78,12 +103,12 @@ def run_daily_category_totals_stream(stream: DataFrame, catalog: DataFrame | Non
     agg = daily_category_totals_stream(stream, catalog)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        # complete mode hands over the whole (small) result: overwrite is idempotent
-        batch.write.mode("overwrite").parquet(paths.output)
+        # complete mode hands over the whole (small) result of every batch
+        batch.write.mode("errorifexists").parquet(batch_folder(paths.output, batch_id))
 
     _run(agg.writeStream.outputMode("complete").foreachBatch(write), paths.checkpoint)
     spark = stream.sparkSession
-    return spark.read.parquet(paths.output)
+    return latest_batch(spark.read.parquet(paths.output))
 
 
 # --- one record per envelope id ---------------------------------------------
@@ -120,16 +145,18 @@ def run_record_dedupe_stream(stream: DataFrame, paths: StreamPaths) -> tuple[Dat
     rejects = f"{paths.output}/rejects"
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.where(F.col("_id").isNull()).write.mode("overwrite").parquet(
-            f"{rejects}/batch_id={batch_id}"
+        batch.where(F.col("_id").isNull()).write.mode("errorifexists").parquet(
+            batch_folder(rejects, batch_id)
         )
-        dedupe_batch(batch, batch_id).drop("batch_id").write.mode("overwrite").parquet(
-            f"{parts}/batch_id={batch_id}"
+        dedupe_batch(batch, batch_id).drop("batch_id").write.mode("errorifexists").parquet(
+            batch_folder(parts, batch_id)
         )
 
     _run(stream.writeStream.foreachBatch(write), paths.checkpoint)
     spark = stream.sparkSession
-    return deduplicated(spark.read.parquet(parts)), spark.read.parquet(rejects)
+    kept_parts = one_attempt_per_batch(spark.read.parquet(parts))
+    kept_rejects = one_attempt_per_batch(spark.read.parquet(rejects)).drop("batch_id")
+    return deduplicated(kept_parts), kept_rejects
 
 
 def deduplicated(parts: DataFrame) -> DataFrame:
@@ -186,10 +213,10 @@ def run_hourly_late_drop_stream(
     agg = hourly_late_drop_stream(stream, catalog, lateness)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{paths.output}/batch_id={batch_id}")
+        batch.write.mode("errorifexists").parquet(batch_folder(paths.output, batch_id))
 
     _run(agg.writeStream.outputMode("append").foreachBatch(write), paths.checkpoint)
-    out = stream.sparkSession.read.parquet(paths.output)
+    out = one_attempt_per_batch(stream.sparkSession.read.parquet(paths.output))
     return out.drop("batch_id")
 
 
