@@ -119,3 +119,33 @@ def test_churn_model_beats_chance_on_held_out_contracts(spark, sf001):
     model = segments.churn_model(train)
     auc = BinaryClassificationEvaluator(labelCol="label").evaluate(model.transform(test))
     assert auc > 0.6, auc
+
+
+def test_churn_expression_equals_model_transform(spark, sf001):
+    from pyspark.ml.functions import vector_to_array
+    from pyspark.sql import functions as F
+
+    from viewstat.plans.profiles import run_contract_profile
+    from viewstat.sources.tables import read_table
+
+    data = segments.churn_features(run_contract_profile(spark, sf001), read_table(spark, sf001, "contracts"))
+    model = segments.churn_model(data)
+    both = model.transform(data).select(
+        vector_to_array("probability")[1].alias("p"), segments.churn_risk_expression(model).alias("q")
+    )
+    assert all(math.isclose(r.p, r.q, rel_tol=1e-9, abs_tol=1e-12) for r in both.collect())
+
+
+def test_segment_expression_equals_model_assignment(spark, sf001):
+    from pyspark.ml.clustering import KMeans
+    from pyspark.ml.feature import VectorAssembler
+
+    from viewstat.plans.profiles import run_contract_profile
+    from viewstat.plans.reports import category_share_vectors
+
+    shares = category_share_vectors(run_contract_profile(spark, sf001))
+    ours = {r.Contract: r.segment for r in segments.taste_segments(shares).collect()}
+    data = VectorAssembler(inputCols=segments.SHARE_COLUMNS, outputCol="features").transform(shares)
+    model = KMeans(k=6, seed=7, featuresCol="features", predictionCol="segment").fit(data)
+    theirs = {r.Contract: r.segment for r in model.transform(data).collect()}
+    assert ours == theirs
