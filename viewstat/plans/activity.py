@@ -162,7 +162,7 @@ def run_missing_log_days(
     return missing_log_days(spark, _view_log(spark, data_dir), start, end)
 
 
-# --- reference SQL ----------------------------------------------------------
+# --- result SQL (DuckDB) ----------------------------------------------------
 
 _ACTIVE = """SELECT DISTINCT _source.Contract AS Contract,
        strptime(substr(log_file, 1, 8), '%Y%m%d')::DATE AS log_date

@@ -149,7 +149,7 @@ def run_sampled_category_totals(spark: SparkSession, data_dir: str) -> DataFrame
     return sampled_category_totals(profile_events(spark, data_dir))
 
 
-# --- reference SQL ----------------------------------------------------------
+# --- result SQL (DuckDB) ----------------------------------------------------
 
 DURATION_QUANTILES_EXACT_SQL = f"""WITH ev AS ({EVENTS_SQL}),
 v AS (SELECT category, duration AS v FROM ev WHERE duration IS NOT NULL AND NOT isnan(duration)),

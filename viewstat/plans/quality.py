@@ -270,7 +270,7 @@ def run_profile_method_agreement(spark: SparkSession, data_dir: str) -> DataFram
     return profile_method_agreement(contract_profile(events), contract_profile_by_day(events))
 
 
-# --- reference SQL ----------------------------------------------------------
+# --- result SQL (DuckDB) ----------------------------------------------------
 
 from viewstat.plans.sql_fragments import DURATION_SQL, EVENTS_SQL
 

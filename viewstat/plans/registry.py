@@ -225,7 +225,7 @@ def run_shared_devices(spark: SparkSession, data_dir: str) -> DataFrame:
     return shared_devices(_payload(spark, data_dir))
 
 
-# --- reference SQL ----------------------------------------------------------
+# --- result SQL (DuckDB) ----------------------------------------------------
 
 _TOTAL = '("Truyền Hình" + "Phim Truyện" + "Giải Trí" + "Thiếu Nhi" + "Thể Thao")'
 

@@ -249,7 +249,7 @@ def run_scan_envelope(spark: SparkSession, data_dir: str) -> DataFrame:
     return scan_envelope(_view_log(spark, data_dir))
 
 
-# --- reference SQL ----------------------------------------------------------
+# --- result SQL (DuckDB) ----------------------------------------------------
 
 DAILY_CATEGORY_TOTALS_SQL = f"""WITH ev AS ({EVENTS_SQL})
 SELECT log_date, category, count(*) AS events,

@@ -1,4 +1,4 @@
-"""Shared fragments of the reference SQL (DuckDB dialect) that states what the jobs return.
+"""Shared fragments of the SQL (DuckDB dialect) that states what the jobs return.
 
 The SQL runs over the tables registered as views under their own names.
 """
