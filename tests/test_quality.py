@@ -8,6 +8,7 @@ from viewstat.functions.text import canonical_code_text
 from viewstat.plans import quality
 
 NAMES = [
+    "clean_contract_profile",
     "duration_outliers",
     "duplicate_record_report",
     "resent_record_conflicts",

@@ -16,11 +16,19 @@ from viewstat.functions.labels import customer_taste, most_watched
 from viewstat.functions.taxonomy import CATEGORIES, ERROR_LABEL, PLAIN_NAMES
 from viewstat.functions.text import canonical_code
 from viewstat.operators.aggregates import PROFILE_COLUMNS
+from viewstat.operators.events import log_events
 from viewstat.plans.profiles import (
     contract_profile,
     contract_profile_by_day,
     profile_events,
 )
+from viewstat.plans.sql_fragments import (
+    DURATION_SQL,
+    EVENTS_SQL,
+    FILLED_SUMS_SQL,
+    MOST_WATCHED_SQL,
+    TASTE_SQL,
+)
 from viewstat.session import fresh_dir
 from viewstat.sources.catalog import with_category
 from viewstat.sources.tables import payload_rows, read_table
@@ -166,8 +174,6 @@ def quarantine_and_profile(
     """Write quarantined rows to their own table and profile the clean rows."""
     clean, bad = split_quarantine(view_log)
     bad.write.mode("errorifexists").parquet(quarantine_path)
-    from viewstat.operators.events import log_events
-
     return contract_profile(log_events(clean, catalog))
 
 
@@ -257,6 +263,14 @@ def run_quarantine_bad_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def run_clean_contract_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarantine unusable lines to their own table, then profile the clean rows."""
+    path = fresh_dir(spark, "quarantine")
+    return quarantine_and_profile(
+        _view_log(spark, data_dir), read_table(spark, data_dir, "app_catalog"), path
+    )
+
+
 def run_contract_code_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     return contract_code_variants(payload_rows(_view_log(spark, data_dir)))
 
@@ -272,7 +286,6 @@ def run_profile_method_agreement(spark: SparkSession, data_dir: str) -> DataFram
 
 # --- result SQL (DuckDB) ----------------------------------------------------
 
-from viewstat.plans.sql_fragments import DURATION_SQL, EVENTS_SQL
 
 DURATION_OUTLIERS_SQL = f"""WITH ev AS ({EVENTS_SQL}),
 k AS (SELECT log_file, _id, Contract, AppName, duration,
@@ -338,3 +351,11 @@ STALE_LABEL_AUDIT_SQL = """WITH s AS (
   FROM content_stats)
 SELECT * FROM s WHERE Most_Watched IS DISTINCT FROM expected_most_watched
                    OR Customer_Taste IS DISTINCT FROM expected_taste"""
+
+# The profile of the rows that pass quarantine: a payload, a contract, and a
+# duration that is null or a number (not NaN, not junk text).
+CLEAN_CONTRACT_PROFILE_SQL = f"""WITH ev0 AS ({EVENTS_SQL}),
+ev AS (SELECT * FROM ev0 WHERE Contract IS NOT NULL
+       AND NOT (TotalDuration IS NOT NULL AND (duration IS NULL OR isnan(duration)))),
+p AS (SELECT Contract, {FILLED_SUMS_SQL}, count(Mac) AS TotalDevices FROM ev GROUP BY Contract)
+SELECT *, {MOST_WATCHED_SQL} AS Most_Watched, {TASTE_SQL} AS Customer_Taste FROM p"""
