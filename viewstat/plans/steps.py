@@ -13,21 +13,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewstat.functions.labels import customer_taste, most_watched, with_labels
+from viewstat.functions.taxonomy import CATEGORIES
 from viewstat.operators.aggregates import (
     PROFILE_COLUMNS,
+    category_sums,
     device_count,
     duration_by_type,
+    fill_zero,
     join_devices,
     merge_profiles,
     pivot_dynamic,
     pivot_fixed,
     union_profiles,
 )
+from viewstat.operators.events import classify_events
 from viewstat.plans.profiles import daily_partial_profiles, profile_events
+from viewstat.sources.tables import payload_rows, read_table
 
 
 def project_columns(classified: DataFrame) -> DataFrame:
-    """The two narrow projections the profile needs, as one frame per use."""
+    """The narrowed (Contract, Type, TotalDuration) projection the long summary starts from."""
     return classified.select("Contract", F.col("category").alias("Type"), F.col("duration").alias("TotalDuration"))
 
 
@@ -58,9 +63,6 @@ def run_pivot_fixed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_fill_zero(spark: SparkSession, data_dir: str) -> DataFrame:
     """The wide per-contract sums before and after zero filling: nulls and NaN become 0."""
-    from viewstat.operators.aggregates import category_sums, fill_zero
-    from viewstat.functions.taxonomy import CATEGORIES
-
     long = duration_by_type(profile_events(spark, data_dir))
     raw = long.groupBy("Contract").agg(*category_sums(CATEGORIES, cat_col="Type", dur_col="TotalDuration"))
     return fill_zero(raw)
@@ -91,9 +93,6 @@ def run_stepwise_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def partials_by_source(spark: SparkSession, data_dir: str) -> list[DataFrame]:
     """One partial profile per delivery source (envelope ``_index``), each its own plan."""
-    from viewstat.operators.events import classify_events
-    from viewstat.sources.tables import payload_rows, read_table
-
     vl = read_table(spark, data_dir, "view_log")
     catalog = read_table(spark, data_dir, "app_catalog")
     # a handful of source indexes: a bounded list
