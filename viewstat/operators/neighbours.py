@@ -5,19 +5,22 @@ neighbours, and within such a group only the smallest codes can ever be
 chosen (ties are broken by code).  The distinct vectors are normalised to
 unit length, where ranking by cosine equals ranking by Euclidean distance.
 
-The search then runs level by level on grids of shrinking resolution.  At a
-level with cell width w, each unresolved vector is compared only with the
-vectors in the 3^d cells around its own cell, which contain every vector
-within distance w.  A vector whose (k+1)-th best candidate lies within w is
-resolved exactly: anything outside the block is farther away.  The others
-move to the next, coarser level; the last level covers the whole space, so
-only vectors with fewer than k+1 contracts anywhere near them reach it.
+The search then runs on a ladder of grids, from fine to coarse.  At a level
+with cell width w, a vector is compared only with the vectors in the 3^d cells
+around its own cell, which contain every vector within distance w.  A vector
+whose (k+1)-th best candidate lies within w is resolved exactly: anything
+outside the block is farther away.  The others move to the next, coarser
+level; the last level covers the whole space, so only vectors with fewer than
+k+1 keys anywhere near them reach it.
+
+Each vector enters the ladder at the coarsest level where its own cell holds
+at most ``cell_bound`` vectors, so a dense region is searched on a fine grid
+and the candidate pairs per vector stay small wherever the data piles up.
 """
 
 from __future__ import annotations
 
 import itertools
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
@@ -25,25 +28,10 @@ from pyspark.sql import functions as F
 
 from viewstat.session import cut_lineage, reuse
 
-# The coarsest grid before the last level, which covers everything.
-COARSEST = 1 / 4
-
-
-def grid_levels(distinct_vectors: int, keep: int, dims: int) -> list[float]:
-    """Cell widths from fine to coarse, each four times the previous.
-
-    The vectors lie on a (dims - 1)-dimensional patch of the unit sphere, so a
-    grid of width w has about w^-(dims - 1) occupied cells; the first level is
-    half the width at which an even spread would put ``keep`` vectors in a
-    cell.  Every level adds a few passes, so the list stays short.
-    """
-    target = (keep / max(distinct_vectors, 1)) ** (1.0 / max(dims - 1, 1)) / 2
-    w = 2.0 ** math.floor(math.log2(max(min(target, COARSEST), 2.0**-12)))
-    levels = []
-    while w < COARSEST:
-        levels.append(w)
-        w *= 4
-    return levels + [COARSEST, 2.0]
+# Grid widths 2^-20, 2^-18, ..., 2^-2, then one cell covering everything.
+LADDER = tuple(2.0 ** -e for e in range(20, 1, -2)) + (2.0,)
+# A vector starts at the coarsest level where its own cell holds at most this many vectors.
+CELL_BOUND = 256
 
 
 def _offsets(dims: int) -> list[tuple[int, ...]]:
@@ -63,6 +51,7 @@ def top_k_cosine(
     cols: Sequence[str],
     k: int = 5,
     levels: Sequence[float] | None = None,
+    cell_bound: int = CELL_BOUND,
 ) -> DataFrame:
     """(key, rank, neighbour, similarity): the k most similar other keys of each key.
 
@@ -85,33 +74,56 @@ def top_k_cosine(
     norm = F.sqrt(_sum([F.col(v) * F.col(v) for v in vs]))
     # the smallest key of a group names it: unique and the same in every pass
     groups = reuse(groups.withColumn("norm", norm).withColumn("gid", F.element_at("reps", 1)))
-    if levels is None:
-        levels = grid_levels(groups.count(), keep, dims)
 
     offsets = F.array(
         *[F.struct(*[F.lit(o).alias(f"o{i}") for i, o in enumerate(off)]) for off in _offsets(dims)]
     )
     hs = [f"h{i}" for i in range(dims)]
     cs = [f"c{i}" for i in range(dims)]
-    pending = groups.select("gid", "norm", *vs)
+    ladder = list(LADDER) if levels is None else list(levels)
+
+    def cells(w: float) -> list:
+        return [F.floor(F.col(v) / F.col("norm") / F.lit(w)).cast("int").alias(c) for v, c in zip(vs, cs)]
+
+    # entry level of every vector: one grouped pass over (vector, level) pairs
+    per_level = groups.select(
+        "gid",
+        F.explode(
+            F.array(
+                *[
+                    F.struct(F.lit(li).alias("li"), *[c for c in cells(w)])
+                    for li, w in enumerate(ladder[:-1])
+                ]
+            )
+        ).alias("x"),
+    ).select("gid", "x.*")
+    pop = per_level.groupBy("li", *cs).agg(F.count(F.lit(1)).alias("pop"))
+    sparse_enough = per_level.join(pop, ["li", *cs]).where(F.col("pop") <= cell_bound)
+    entry = groups.select("gid").join(
+        sparse_enough.groupBy("gid").agg(F.max("li").alias("entry")), "gid", "left"
+    ).select("gid", F.coalesce(F.col("entry"), F.lit(0)).alias("entry"))
+    entry = reuse(entry.join(groups.select("gid", "norm", *vs), "gid"))
+    # how many vectors enter at each level: at most len(ladder) rows
+    entering = {r["entry"]: r["n"] for r in entry.groupBy("entry").agg(F.count(F.lit(1)).alias("n")).collect()}
+
+    pending = None
     resolved: list[DataFrame] = []
-    kept: list[DataFrame] = [base, groups]
-    for li, w in enumerate(levels):
-        last = li == len(levels) - 1
-
-        def cells(df: DataFrame, w: float = w) -> list:
-            return [
-                F.floor(F.col(v) / F.col("norm") / F.lit(w)).cast("int").alias(c) for v, c in zip(vs, cs)
-            ]
-
+    kept: list[DataFrame] = [base, groups, entry]
+    for li, w in enumerate(ladder):
+        last = li == len(ladder) - 1
+        if li in entering:
+            starters = entry.where(F.col("entry") == li).select("gid", "norm", *vs)
+            pending = starters if pending is None else pending.unionByName(starters)
+        if pending is None:
+            continue
         data = groups.select(
             F.col("gid").alias("hid"),
             F.col("norm").alias("hn"),
             *[F.col(v).alias(h) for v, h in zip(vs, hs)],
             "reps",
-            *cells(groups),
+            *cells(w),
         )
-        queries = pending.select("gid", "norm", *vs, *cells(pending), F.explode(offsets).alias("o")).select(
+        queries = pending.select("gid", "norm", *vs, *cells(w), F.explode(offsets).alias("o")).select(
             "gid", "norm", *vs, *[(F.col(c) + F.col(f"o.o{i}")).alias(c) for i, c in enumerate(cs)]
         )
         cand = queries.join(data, cs)
@@ -130,10 +142,13 @@ def top_k_cosine(
         found = best.groupBy("gid").agg(F.max("pos").alias("m"))
         done = found.where(F.col("m") >= keep).select("gid")
         resolved.append(best.join(done, "gid", "left_semi"))
-        pending = reuse(pending.join(done, "gid", "left_anti"))
-        kept.append(pending)
+        # checkpointed: each level refers to the previous pending set several
+        # times, so without a cut the plan would grow geometrically
+        pending = cut_lineage(pending.join(done, "gid", "left_anti"))
         if pending.count() == 0:
-            break
+            if not any(e > li for e in entering):
+                break
+            pending = None
 
     tops = resolved[0]
     for r in resolved[1:]:
