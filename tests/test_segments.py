@@ -149,3 +149,30 @@ def test_segment_expression_equals_model_assignment(spark, sf001):
     model = KMeans(k=6, seed=7, featuresCol="features", predictionCol="segment").fit(data)
     theirs = {r.Contract: r.segment for r in model.transform(data).collect()}
     assert ours == theirs
+
+
+def test_neighbours_in_a_dense_cluster_match_brute_force(spark):
+    import random
+
+    from viewstat.operators.neighbours import top_k_cosine
+
+    rng = random.Random(5)
+    rows = []
+    # made-up vectors: 300 near-identical ones, some exact repeats, and a sparse spread
+    for i in range(300):
+        rows.append((f"d{i:03d}", 1.0, 1e-4 * rng.random(), 1e-4 * rng.random(), 0.0, 0.0))
+    rows += [(f"r{i:02d}", 1.0, 1e-4, 0.0, 0.0, 0.0) for i in range(8)]
+    for i in range(120):
+        rows.append((f"s{i:03d}", *[rng.random() for _ in range(5)]))
+    df = spark.createDataFrame(rows, "k string, a double, b double, c double, d double, e double")
+    got = {}
+    for r in top_k_cosine(df, "k", ["a", "b", "c", "d", "e"], k=5, cell_bound=16).collect():
+        got.setdefault(r.k, []).append((r.rank, r.neighbour, r.similarity))
+    vecs = {r[0]: r[1:] for r in rows}
+    norms = {k: math.sqrt(sum(x * x for x in v)) for k, v in vecs.items()}
+    for a, va in vecs.items():
+        sims = sorted(
+            (-(sum(x * y for x, y in zip(va, vb)) / (norms[a] * norms[b])), b) for b, vb in vecs.items() if b != a
+        )[:5]
+        mine = sorted(got[a])
+        assert [m[1] for m in mine] == [b for _, b in sims], a
