@@ -202,3 +202,9 @@ def test_staged_json_reads_back(spark, sf0001, tmp_path):
     cat = read_table(spark, sf0001, "app_catalog")
     over_json = _profile_rows(contract_profile(classify_events(unnest_source(scan.frame), cat)))
     assert over_json == _profile_rows(run_contract_profile(spark, sf0001))
+
+
+def test_inferred_schema_gives_the_same_profile(spark, edge_dir):
+    raw = json_logs.scan_json(spark, [os.path.join(edge_dir, "20240101.json"), os.path.join(edge_dir, "20240102.json")], infer=True)
+    prof = _profile_rows(contract_profile(classify_events(unnest_source(raw))))
+    assert prof == EXPECTED
