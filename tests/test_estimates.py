@@ -95,3 +95,17 @@ def test_sampled_event_counts_within_sampling_error(spark, sf001):
         n = exact[r.category]
         se = math.sqrt(n * (1 - p) / p)
         assert abs(r.estimated_events - n) <= 5 * se + 1 / p, (r.category, r.estimated_events, n)
+
+
+def test_stored_sketches_merge_like_the_span(spark, sf001, tmp_path):
+    from viewstat.plans.profiles import profile_events
+
+    sketches = estimates.category_audience_sketches(profile_events(spark, sf001, with_date=True))
+    path = str(tmp_path / "sketches")
+    sketches.write.parquet(path)
+    merged = {r.category: r.contracts for r in estimates.merge_audience_sketches(spark.read.parquet(path)).collect()}
+    span = {
+        r.category: r.contracts
+        for r in estimates.run_approx_category_audience(spark, sf001).where("log_date IS NULL").collect()
+    }
+    assert merged == span

@@ -33,16 +33,32 @@ def approx_daily_distinct_devices(payload: DataFrame) -> DataFrame:
     )
 
 
-def approx_category_audience(classified: DataFrame) -> DataFrame:
-    """Estimated distinct contracts per (day, category), plus the whole span per category.
+def category_audience_sketches(classified: DataFrame) -> DataFrame:
+    """(log_date, category, sk): one HLL sketch of contracts per day and category.
 
-    The span rows merge the daily sketches; the log is read once.
+    The sketches are plain binary values: store them, and merge any set of days
+    or partitions later with :func:`merge_audience_sketches` without the log.
     """
-    daily = (
+    return (
         classified.where(F.col("Contract").isNotNull())
         .groupBy("log_date", "category")
         .agg(F.hll_sketch_agg("Contract", HLL_LG_K).alias("sk"))
     )
+
+
+def merge_audience_sketches(sketches: DataFrame, by: tuple[str, ...] = ("category",)) -> DataFrame:
+    """Union stored sketches over everything but ``by`` and estimate distinct contracts."""
+    return sketches.groupBy(*by).agg(
+        F.hll_sketch_estimate(F.hll_union_agg("sk")).alias("contracts")
+    )
+
+
+def approx_category_audience(classified: DataFrame) -> DataFrame:
+    """Estimated distinct contracts per (day, category), plus the whole span per category.
+
+    The span rows merge the daily sketches; the log is read once.
+    """
+    daily = category_audience_sketches(classified)
     span = daily.groupBy("category").agg(F.hll_union_agg("sk").alias("sk")).select(
         F.lit(None).cast("date").alias("log_date"), "category", "sk"
     )
