@@ -94,3 +94,15 @@ def test_hourly_stream_drops_only_late_rows(spark, sf0001, log_and_days, tmp_pat
     assert rows
     assert all(r.events <= batch[(r.hour_start, r.category)] for r in rows)
     assert sum(r.events for r in rows) < sum(batch.values())
+
+
+def test_first_records_stream_keeps_one_row_per_id(spark, log_and_days, tmp_path):
+    vl, days = log_and_days
+    src = str(tmp_path / "src")
+    _drop_days(vl, src, days)
+    stream = jobs.read_log_stream(spark, f"{src}/*/*.parquet", max_files_per_trigger=3)
+    firsts = jobs.run_first_records_stream(stream, jobs.StreamPaths.under(str(tmp_path / "f")), "7 days")
+    ids = [r["_id"] for r in firsts.select("_id").collect()]
+    expected = {r["_id"] for r in vl.where(F.col("_id").isNotNull() & F.col("ingest_ts").isNotNull()).select("_id").collect()}
+    assert len(ids) == len(set(ids))
+    assert set(ids) == expected

@@ -174,6 +174,39 @@ def deduplicated(parts: DataFrame) -> DataFrame:
     )
 
 
+def first_records_stream(stream: DataFrame, delay: str = "4 days") -> DataFrame:
+    """The first delivery of every envelope id, with state bounded by a watermark.
+
+    Re-sent records arrive within days of the original, so ids are remembered
+    only for ``delay`` of write time; the state store then drops them.  Rows
+    without an id or a write time are left out (the dedupe job rejects them).
+    """
+    rows = stream.where(F.col("_id").isNotNull() & F.col("ingest_ts").isNotNull()).withColumn(
+        "__ts", F.col("ingest_ts").cast("timestamp")
+    )
+    return (
+        rows.withWatermark("__ts", delay)
+        .dropDuplicatesWithinWatermark(["_id"])
+        .select(
+            "_id",
+            "log_file",
+            *[F.col(f"_source.{f}").alias(f) for f in ("Contract", "Mac", "AppName", "TotalDuration")],
+            "ingest_ts",
+        )
+    )
+
+
+def run_first_records_stream(stream: DataFrame, paths: StreamPaths, delay: str = "4 days") -> DataFrame:
+    """Append the first delivery of every id to the output; return what was written."""
+    firsts = first_records_stream(stream, delay)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("errorifexists").parquet(batch_folder(paths.output, batch_id))
+
+    _run(firsts.writeStream.outputMode("append").foreachBatch(write), paths.checkpoint)
+    return one_attempt_per_batch(stream.sparkSession.read.parquet(paths.output)).drop("batch_id")
+
+
 # --- hourly totals by write time, dropping records that arrive too late ------
 
 
