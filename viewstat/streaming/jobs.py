@@ -273,6 +273,11 @@ def run_streaming_record_dedupe(spark: SparkSession, data_dir: str) -> DataFrame
     return deduped
 
 
+def run_streaming_first_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    stream = read_log_stream(spark, table_stream_source(data_dir))
+    return run_first_records_stream(stream, StreamPaths.under(fresh_dir(spark, "stream-first")))
+
+
 def run_streaming_hourly_late_drop(spark: SparkSession, data_dir: str) -> DataFrame:
     stream = read_log_stream(spark, table_stream_source(data_dir))
     catalog = read_table(spark, data_dir, "app_catalog")
