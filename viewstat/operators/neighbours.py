@@ -58,7 +58,9 @@ def top_k_cosine(
     Similarity is the cosine of the two vectors, dot(a, b) / (|a| |b|); ties go
     to the smaller neighbour key (binary, i.e. code-point, order).  Vectors
     must be non-zero.  All arithmetic is plain column expressions, so the
-    candidate scoring runs in whole-stage generated code.
+    candidate scoring runs in whole-stage generated code.  ``levels`` replaces
+    the default ladder of cell widths (fine to coarse; the last width must be at
+    least 2 so that its single cell covers every vector).
     """
     dims = len(cols)
     keep = k + 1  # a key may have to skip itself
