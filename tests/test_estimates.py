@@ -62,6 +62,7 @@ def test_approx_quantiles_rank_error(spark, sf001):
 def test_exact_quantiles_on_odd_values(spark):
     from viewstat.operators.quantiles import exact_quantiles
 
+    # made-up values: negatives, zeros, repeats, a huge value and a one-value group
     data = [("a", float(x)) for x in [5, -3, 0, 0, 1e9, 2.5, 2.5, -1e-7, 7]] + [("b", 42.0)]
     data += [("c", float(i)) for i in range(1, 11)]
     df = spark.createDataFrame(data, "g string, v double")

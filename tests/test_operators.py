@@ -21,6 +21,7 @@ def test_global_rank_with_ties_across_partitions(spark):
 
 
 def test_top_k_per_group_breaks_ties_by_order(spark):
+    # made-up rows with a tie inside group a
     rows = [("a", 5.0, "x3"), ("a", 5.0, "x1"), ("a", 7.0, "x9"), ("b", 1.0, "y")]
     df = spark.createDataFrame(rows, "g string, v double, c string")
     out = top_k_per_group(df, ["g"], [F.col("v").desc(), F.col("c")], 2).collect()

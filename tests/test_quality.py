@@ -48,7 +48,7 @@ def test_canonical_code_handles_full_width_and_blanks():
 
 
 def test_method_agreement_flags_only_nan_days(spark):
-    # two days for contract A; day 1 holds a NaN movie duration, day 2 a real one
+    # made-up rows: contract A has a NaN movie duration on day 1 and a real one on day 2
     rows = [
         Row(log_file="20240301.json", Contract="A", Mac="m1", AppName="VOD", TotalDuration="NaN"),
         Row(log_file="20240302.json", Contract="A", Mac="m1", AppName="VOD", TotalDuration="10"),

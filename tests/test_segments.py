@@ -90,6 +90,7 @@ def test_similar_taste_matches_all_pairs(spark, sf001):
 def test_similar_taste_with_duplicates_and_few_rows(spark):
     from viewstat.operators.neighbours import top_k_cosine
 
+    # made-up vectors: three identical ones, one orthogonal, one in between
     rows = [("a", 1.0, 0.0), ("b", 1.0, 0.0), ("c", 1.0, 0.0), ("d", 0.0, 1.0), ("e", 0.6, 0.8)]
     df = spark.createDataFrame(rows, "k string, x double, y double")
     out = {}
