@@ -42,6 +42,7 @@ def test_code_variants_match_brute_force(spark, sf001):
 
 
 def test_canonical_code_handles_full_width_and_blanks():
+    # made-up contract codes
     assert canonical_code_text("ＫＥＴ０１ ") == "KET01"
     assert canonical_code_text("  ket01") == "KET01"
     assert canonical_code_text(None) is None

@@ -176,6 +176,7 @@ def test_csv_sink_round_trip_and_overwrite(spark, edge_dir, tmp_path):
 def test_csv_keeps_blanks_empty_strings_and_nulls(spark, tmp_path):
     from viewstat.sinks.files import read_csv, write_csv
 
+    # made-up values: empty, null, padded, and with a quote and a comma
     df = spark.createDataFrame([("", 1), (None, 2), (" a ", 3), ('q"uo,te', 4)], "c string, n int")
     out = str(tmp_path / "odd")
     write_csv(df, out)
