@@ -32,3 +32,18 @@ def test_top_k_limits_each_group_before_the_shuffle(spark, sf001):
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
     assert "WindowGroupLimit" in plan and "Partial" in plan
+
+
+def test_registry_joins_shuffle_only_pre_aggregated_log_rows(spark, sf001):
+    from viewstat.plans import registry
+
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        for job in (registry.run_orphan_contract_viewing, registry.run_shared_devices, registry.run_unregistered_devices):
+            lines = _plan(job(spark, sf001)).splitlines()
+            scan = next(i for i, line in enumerate(lines) if "FileScan parquet" in line and "_source" in line)
+            # the nearest exchange above the log scan sits on a partial aggregate
+            exchange = max(i for i, line in enumerate(lines[:scan]) if "Exchange hashpartitioning" in line)
+            assert any("partial_" in line for line in lines[exchange:scan]), job.__name__
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
