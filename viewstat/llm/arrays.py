@@ -89,45 +89,41 @@ def slices(batches: Iterator[pa.RecordBatch], column: str, most: int = 4 * STEP)
             at = to
 
 
-def words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(start, end, hash) of every word; hashes ignore the case of A to Z.
+def span_hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray, codes: np.ndarray) -> np.ndarray:
+    """Hash of each ``data[start:end]``; spans are in order and don't overlap.
 
-    Words never reach over the end of a text.
+    A span's hash is the difference of two running sums over powers of a base,
+    moved back to the first power.
     """
     up, down = _step_powers()
-    n = len(data)
-    marks = np.unique(offsets[:-1])
-    starts, ends, at_start, at_end, scale = [], [], [], [], []
-    carry, before = _U(0), False
-    for lo in range(0, n, STEP):
+    points = np.stack([start, end], axis=1).ravel()
+    sums = np.empty(len(points), dtype=_U)
+    carry = _U(0)
+    for lo in range(0, len(data) + 1, STEP):
         part = data[lo : lo + STEP]
-        m = len(part)
-        inside = IN_WORD[part]
-        previous = np.empty(m, dtype=bool)
-        previous[0] = before
-        previous[1:] = inside[:-1]
-        new_text = np.zeros(m, dtype=bool)
-        new_text[marks[np.searchsorted(marks, lo) : np.searchsorted(marks, lo + m)] - lo] = True
-        total = np.empty(m + 1, dtype=_U)
+        total = np.empty(len(part) + 1, dtype=_U)
         total[0] = 0
-        far = _U(pow(_BASE, lo, 1 << 64))
-        np.cumsum(_FOLDED[part] * up[:m], out=total[1:])
-        total = total * far + carry
-        first = np.flatnonzero(inside & (~previous | new_text))
-        last = np.flatnonzero(previous & (~inside | new_text))
-        starts.append(first + lo)
-        ends.append(last + lo)
-        at_start.append(total[first])
-        at_end.append(total[last])
-        scale.append(down[first] * _U(pow(_INVERSE, lo, 1 << 64)))
-        carry, before = total[m], bool(inside[-1])
-    if before:
-        ends.append(np.array([n]))
-        at_end.append(np.array([carry], dtype=_U))
-    if not starts:
-        return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, _U)
-    start, end = np.concatenate(starts), np.concatenate(ends)
-    return start, end, mix((np.concatenate(at_end) - np.concatenate(at_start)) * np.concatenate(scale))
+        np.cumsum(codes[part] * up[: len(part)], out=total[1:])
+        total = total * _U(pow(_BASE, lo, 1 << 64)) + carry
+        a, b = np.searchsorted(points, [lo, lo + STEP])
+        sums[a:b] = total[points[a:b] - lo]
+        carry = total[-1]
+    far = np.array([pow(_INVERSE, i * STEP, 1 << 64) for i in range(len(data) // STEP + 1)], dtype=_U)
+    return mix((sums[1::2] - sums[::2]) * down[start % STEP] * far[start // STEP])
+
+
+def words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(start, end, hash) of every word; hashes ignore the case of A to Z.
+
+    Words never reach over the end of a text.
+    """
+    inside = np.zeros(len(data) + 2, dtype=bool)
+    inside[1:-1] = IN_WORD[data]
+    new_text = np.zeros(len(data) + 1, dtype=bool)
+    new_text[offsets] = True
+    start = np.flatnonzero(inside[1:] & (~inside[:-1] | new_text))
+    end = np.flatnonzero(inside[:-1] & (~inside[1:] | new_text))
+    return start, end, span_hashes(data, start, end, _FOLDED)
 
 
 def runs(data: np.ndarray, length: int) -> np.ndarray:
@@ -154,60 +150,71 @@ def runs(data: np.ndarray, length: int) -> np.ndarray:
     return mix(whole.copy())
 
 
+def window_runs(data: np.ndarray, offsets: np.ndarray, k: int, window: int) -> Iterator[tuple]:
+    """Which ``k``-gram is the smallest of each window of ``window`` grams, step by step.
+
+    Gives for each step its start, its bytes, its grams with their positions, how
+    many of them it is to decide on, and (first, last, gram): windows that start
+    from ``first`` to ``last`` have the smallest ``gram``, the rightmost of equal
+    ones. Windows never reach over the end of a text.
+
+    A gram is a 44-bit hash with its position in the step, counted down, in the
+    low 20 bits, so one minimum finds both.
+    """
+    sizes = np.diff(offsets)
+    full = sizes >= k + window - 1
+    begin, final = offsets[:-1][full], (offsets[1:] - k - window + 1)[full]
+    low = _U(STEP - 1)
+    reach = STEP - k - window + 1
+    for lo in range(0, len(data) - k + 1, reach):
+        part = data[lo : lo + STEP - 1]
+        grams = runs(part, k)
+        grams &= ~low
+        grams |= low - np.arange(len(grams), dtype=_U)
+        n = min(len(grams), reach)
+        a, b = np.searchsorted(final, lo), np.searchsorted(begin, lo + n)
+        edge = np.zeros(n + 1, dtype=np.int64)
+        np.add.at(edge, np.maximum(begin[a:b] - lo, 0), 1)
+        np.add.at(edge, np.minimum(final[a:b] - lo + 1, n), -1)
+        starts = np.flatnonzero(np.cumsum(edge[:n]))
+        if not len(starts):
+            yield lo, part, grams, n, starts, starts, grams[:0]
+            continue
+        least, width = grams, 1
+        while 2 * width <= window:
+            least = np.minimum(least[:-width], least[width:])
+            width *= 2
+        if width < window:
+            least = np.minimum(least[: width - window], least[window - width :])
+        least = least[starts]
+        new = np.flatnonzero(np.concatenate([[True], least[1:] != least[:-1]]))
+        last = starts[np.concatenate([new[1:], [len(starts)]]) - 1]
+        yield lo, part, grams, n, starts[new], last, least[new]
+
+
 def minimizers(data: np.ndarray, offsets: np.ndarray, k: int, window: int) -> tuple[np.ndarray, np.ndarray]:
     """(position, 44-bit hash) of the smallest ``k``-gram of each window of ``window`` grams.
 
-    Of equal hashes the rightmost is chosen. A text with fewer grams is one
-    window, and a text of fewer than ``k`` bytes one gram; an empty text has
-    none. Two texts that share ``k + window - 1`` bytes share a choice there.
-
-    A hash and its position share 64 bits, with the position counted down, so
-    one minimum finds both.
+    A text with fewer grams is one window, and a text of fewer than ``k`` bytes
+    one gram; an empty text has none. Two texts that share ``k + window - 1``
+    bytes share a choice there.
     """
     sizes = np.diff(offsets)
-    has = sizes >= k
-    first, grams = offsets[:-1][has], sizes[has] - k + 1
-    full = grams >= window
-    begin, final = first[full], (first + grams)[full] - window
-    small, stop = first[~full], (first + grams)[~full]
+    small = (sizes >= k) & (sizes < k + window - 1)
+    first, stop = offsets[:-1][small], (offsets[1:] - k + 1)[small]
     low = _U(STEP - 1)
     places, hashes = [], []
-    reach = STEP - k - window + 2
-    for lo in range(0, len(data) - k + 1, reach):
-        grammed = runs(data[lo : lo + STEP - 1], k)
-        grammed &= ~low
-        grammed |= low - np.arange(len(grammed), dtype=_U)
-        n = min(len(grammed), reach)
-        # texts of one window
-        a, b = np.searchsorted(small, [lo, lo + n])
+    for lo, _, grams, n, _, _, chosen in window_runs(data, offsets, k, window):
+        a, b = np.searchsorted(first, [lo, lo + n])
         if b > a:
-            ends = np.stack([small[a:b], stop[a:b]], axis=1).ravel() - lo
-            chosen = [np.minimum.reduceat(np.append(grammed, low), ends)[::2]]
-        else:
-            chosen = []
-        # all others: which windows lie in one text, and their minima by doubling
-        near = (final >= lo) & (begin < lo + n)
-        if near.any():
-            edge = np.zeros(n + 1, dtype=np.int64)
-            np.add.at(edge, np.maximum(begin[near] - lo, 0), 1)
-            np.add.at(edge, np.minimum(final[near] - lo + 1, n), -1)
-            least, width = grammed, 1
-            while 2 * width <= window:
-                least = np.minimum(least[:-width], least[width:])
-                width *= 2
-            if width < window:
-                least = np.minimum(least[: width - window], least[window - width :])
-            least = least[:n]
-            chosen.append(least[np.cumsum(edge[: len(least)]) > 0])
-        for code in chosen:
-            if len(code):
-                code = code[np.concatenate([[True], code[1:] != code[:-1]])]
-                places.append((low - (code & low)).astype(np.int64) + lo)
-                hashes.append(code >> _U(20))
-    for at, size in zip(offsets[:-1][~has], sizes[~has]):
-        if size:
-            places.append(np.array([at]))
-            hashes.append(mix(np.array([hash_bytes(data[at : at + size].tobytes())], dtype=_U)) >> _U(20))
+            ends = np.stack([first[a:b], stop[a:b]], axis=1).ravel() - lo
+            chosen = np.concatenate([chosen, np.minimum.reduceat(np.append(grams, low), ends)[::2]])
+        places.append((low - (chosen & low)).astype(np.int64) + lo)
+        hashes.append(chosen >> _U(20))
+    tiny = (sizes > 0) & (sizes < k)
+    for at, size in zip(offsets[:-1][tiny], sizes[tiny]):
+        places.append(np.array([at]))
+        hashes.append(mix(np.array([hash_bytes(data[at : at + size].tobytes())], dtype=_U)) >> _U(20))
     if not places:
         return np.zeros(0, np.int64), np.zeros(0, _U)
     place, found = np.concatenate(places), np.concatenate(hashes)
@@ -221,6 +228,12 @@ def hash_bytes(text: bytes) -> int:
     return int.from_bytes(hashlib.blake2b(text, digest_size=8).digest(), "little")
 
 
+def ranges(start: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """All positions of the given ranges, one range after the other."""
+    shift = np.cumsum(size) - size
+    return np.arange(int(size.sum())) + np.repeat(start - shift, size)
+
+
 def grouped(offsets: np.ndarray, places: np.ndarray) -> np.ndarray:
     """Offsets that split sorted ``places`` by text."""
     return np.searchsorted(places, offsets).astype(np.int64)
