@@ -4,7 +4,8 @@ A byte goes if a string of ``LENGTH`` bytes covers it that also starts in a
 document with a smaller id. All strings of that length are compared, overlapping
 ones too, by sorting suffixes; yet no sort sees more than a few megabytes:
 
-1. Documents are dealt to blocks. The smallest ``K``-gram of each string is its
+1. A document with exactly the text of an earlier one goes as a whole. The others
+   are dealt to blocks. The smallest ``K``-gram of each string is its
    anchor; equal strings have equal anchors. Blocks learn which of their anchors
    other documents have, too.
 2. Only the stretches with such anchors are sent on, each different stretch once
@@ -30,6 +31,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -37,7 +39,7 @@ from pyspark.sql import types as T
 from viewstat.llm.arrays import mix, ranges, runs, stream, window_runs
 
 LENGTH = 50
-K = 24
+K = 32
 BLOCK_BYTES = 12 << 20
 #: Suffixes that are sorted together, about.
 SORTED_BYTES = 2 << 20
@@ -53,13 +55,15 @@ def common_strings(text: np.ndarray, length: int = LENGTH) -> tuple[np.ndarray,
     """
     n = len(text)
     place = np.arange(n)
-    rank = np.zeros(n, dtype=np.int64)
-    for i in range(8):
-        rank = rank << 8 | text[(place + i) % n]
+    more = np.resize(text, n + 8).astype(np.int64)
+    rank = more[:n].copy()
+    for i in range(1, 8):
+        rank <<= 8
+        rank |= more[i : n + i]
     rank = rank.view(_U)
     width = 8
     while True:
-        order = np.argsort(rank, kind="stable")
+        order = np.argsort(rank)
         ordered = rank[order]
         dense = np.empty(n, dtype=np.int64)
         dense[order] = np.cumsum(np.concatenate([[0], ordered[1:] != ordered[:-1]]))
@@ -96,6 +100,13 @@ def _stretches(data: np.ndarray, offsets: np.ndarray, length: int) -> Iterator[t
             yield gram >> _U(20), key, first + lo, last + lo
 
 
+def _copies(docs: DataFrame, key: str, text: str, length: int) -> DataFrame:
+    """(``copy``): ids of documents whose whole text an earlier one has."""
+    texts = docs.where((F.octet_length(text) >= length) & F.col(key).isNotNull()).select(F.col(key).cast("bigint").alias("copy"), F.unhex(F.md5(text)).alias("code"))
+    first = texts.groupBy("code").agg(F.min("copy").alias("least"), F.max("copy").alias("most")).where("least < most")
+    return texts.join(first, "code").where("copy > least").select("copy").distinct()
+
+
 def _block(table: pa.Table, key: str, text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     data, offsets = stream(table.column(text))
     return data, offsets, np.asarray(table.column(key).combine_chunks().fill_null(_LAST))
@@ -119,20 +130,25 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", len
     """``docs`` without ``text``, but with kept (its remaining bytes), n_bytes, n_removed and n_spans."""
     parts = 1 + int((docs.agg(F.sum(F.octet_length(text))).first()[0] or 0) / BLOCK_BYTES)
     docs = docs.drop("kept", "n_bytes", "n_removed", "n_spans", "__block")
-    dealt = docs.withColumn("__block", F.pmod(F.xxhash64(key), F.lit(parts)).cast("int"))
+    dealt = docs.withColumn("__block", F.pmod(F.xxhash64(F.col(key).cast("bigint")), F.lit(parts)).cast("int"))
     names = [f.name for f in docs.schema.fields if f.name != text]
 
     def bucket(anchor: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         return (anchor % _U(parts)).astype(np.int64), (anchor // _U(parts)).astype(np.uint32)
 
-    def anchors(table: pa.Table) -> pa.Table:
-        data, offsets, _ = _block(table, key, text)
+    def without_copies(table: pa.Table, others: pa.Table) -> pa.Table:
+        return table.filter(pc.invert(pc.is_in(table.column(key), others.column("copy").combine_chunks().drop_null())))
+
+    def anchors(table: pa.Table, others: pa.Table) -> pa.Table:
+        if not table.num_rows:
+            return pa.table({"bucket": pa.array([], pa.int32()), "block": pa.array([], pa.int32()), "anchors": pa.array([], pa.binary())})
+        block = table.column("__block")[0].as_py()
+        data, offsets, _ = _block(without_copies(table, others), key, text)
         found = [np.unique(a) for a, _, _, _ in _stretches(data, offsets, length)]
         to, rest = bucket(np.unique(np.concatenate(found)) if found else np.zeros(0, _U))
         order = np.argsort(to, kind="stable")
         to, rest = to[order], rest[order]
         starts = np.flatnonzero(np.concatenate([[True], to[1:] != to[:-1]])) if len(to) else np.zeros(0, np.int64)
-        block = table.column("__block")[0].as_py()
         return pa.table(
             {
                 "bucket": pa.array(to[starts].astype(np.int32)),
@@ -147,12 +163,14 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", len
         _, which, count = np.unique(rest, return_inverse=True, return_counts=True)
         common = count[which] > 1
         ends = np.concatenate([[0], np.cumsum(common)])[starts]
-        return pa.table({"block": table.column("block"), "bucket": table.column("bucket"), "anchors": _packed(rest[common], ends)})
+        return pa.table({"block": table.column("block"), "bucket": table.column("bucket"), "anchors": _packed(rest[common], ends), "copy": pa.nulls(table.num_rows, pa.int64())})
 
     def stretches(table: pa.Table, others: pa.Table) -> pa.Table:
         if not table.num_rows:
             return pa.table({"bucket": pa.array([], pa.int32()), "block": pa.array([], pa.int32()), "key": pa.array([], pa.int64()), "anchor": pa.array([], pa.int64()), "bytes": pa.array([], pa.binary()), "least": pa.array([], pa.int64()), "most": pa.array([], pa.int64())})
-        data, offsets, ids = _block(table, key, text)
+        block = table.column("__block")[0].as_py()
+        data, offsets, ids = _block(without_copies(table, others), key, text)
+        others = others.filter(pc.is_valid(others.column("bucket")))
         rest, starts = _unpacked(others.column("anchors"))
         known = np.sort(np.repeat(np.asarray(others.column("bucket")).astype(np.int64), np.diff(starts)) << 32 | rest)
         found = []
@@ -179,7 +197,7 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", len
         return pa.table(
             {
                 "bucket": pa.array(to[one].astype(np.int32)),
-                "block": pa.array(np.full(len(one), table.column("__block")[0].as_py(), np.int32)),
+                "block": pa.array(np.full(len(one), block, np.int32)),
                 "key": pa.array(code[one].astype(_U).view(np.int64)),
                 "anchor": pa.array(anchor[one].astype(np.int64)),
                 "bytes": pa.Array.from_buffers(pa.binary(), len(one), [None, pa.py_buffer(text_ends.tobytes()), pa.py_buffer(data.tobytes())]),
@@ -236,6 +254,8 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", len
         if not table.num_rows:
             table = table.slice(0, 0)
         data, offsets, ids = _block(table, key, text)
+        copied = np.asarray(pc.is_in(table.column(key), found.column("copy").combine_chunks().drop_null()))
+        found = found.filter(pc.is_valid(found.column("key")))
         code, at, n, least = (np.asarray(found.column(c)) for c in ("key", "at", "n", "least"))
         order = np.argsort(code, kind="stable")
         code, at, n, least = code[order], at[order], n[order], least[order]
@@ -249,6 +269,8 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", len
                 later = ids[_owner(offsets, start)] > least[pick]
                 np.add.at(edge, start[later], 1)
                 np.add.at(edge, (start + n[pick] + length - 1)[later], -1)
+        np.add.at(edge, offsets[:-1][copied], 1)
+        np.add.at(edge, offsets[1:][copied], -1)
         gone = np.cumsum(edge[:-1]) > 0
         total = np.concatenate([[0], np.cumsum(gone)])[offsets]
         begins = gone.copy()
@@ -262,9 +284,12 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", len
         return pa.table(columns, names=[f.name for f in kept_schema.fields])
 
     narrow = dealt.select(key, text, "__block")
-    common = narrow.groupBy("__block").applyInArrow(anchors, "bucket int, block int, anchors binary").groupBy("bucket").applyInArrow(shared, "block int, bucket int, anchors binary")
+    copies = _copies(docs, key, text, length).select(F.pmod(F.xxhash64("copy"), F.lit(parts)).cast("int").alias("block"), "copy")
+    whole = copies.groupBy("block")
+    sent = narrow.groupBy("__block").cogroup(whole).applyInArrow(anchors, "bucket int, block int, anchors binary")
+    common = sent.groupBy("bucket").applyInArrow(shared, "block int, bucket int, anchors binary, copy bigint").unionByName(copies, allowMissingColumns=True)
     sent = narrow.groupBy("__block").cogroup(common.groupBy("block")).applyInArrow(stretches, "bucket int, block int, key bigint, anchor bigint, bytes binary, least bigint, most bigint")
-    found = sent.groupBy("bucket").applyInArrow(owners, "block int, key bigint, at int, n int, least bigint")
+    found = sent.groupBy("bucket").applyInArrow(owners, "block int, key bigint, at int, n int, least bigint").unionByName(copies, allowMissingColumns=True)
     return dealt.groupBy("__block").cogroup(found.groupBy("block")).applyInArrow(cut, kept_schema)
 
 
