@@ -144,7 +144,7 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", len
             return pa.table({"bucket": pa.array([], pa.int32()), "block": pa.array([], pa.int32()), "anchors": pa.array([], pa.binary())})
         block = table.column("__block")[0].as_py()
         data, offsets, _ = _block(without_copies(table, others), key, text)
-        found = [np.unique(a) for a, _, _, _ in _stretches(data, offsets, length)]
+        found = [np.unique(gram >> _U(20)) for *_, gram in window_runs(data, offsets, K, length - K + 1)]
         to, rest = bucket(np.unique(np.concatenate(found)) if found else np.zeros(0, _U))
         order = np.argsort(to, kind="stable")
         to, rest = to[order], rest[order]
@@ -223,15 +223,20 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", len
             doc = np.full(len(one), _LAST)
             np.minimum.at(doc, which, least[rows])
             start, size = offsets[rows[one]], np.diff(offsets)[rows[one]]
-            order, group = common_strings(data[ranges(start, size)], length)
-            begin = np.cumsum(size) - size
             strings = size - length + 1
-            by_place = np.full(len(order), _LAST)
-            by_place[ranges(begin, strings)] = np.repeat(doc, strings)
-            new = np.flatnonzero(np.concatenate([[True], group[1:] != group[:-1]]))
-            smallest = np.minimum.reduceat(by_place[order], new)
-            by_place[order] = smallest[group]
-            found = by_place[ranges(begin, strings)]
+            found = np.repeat(doc, strings)
+            # a stretch that is the only one of its anchor has no string in common with others
+            _, of, count = np.unique(anchor[rows[one]], return_inverse=True, return_counts=True)
+            mixed = count[of] > 1
+            if mixed.any():
+                order, group = common_strings(data[ranges(start[mixed], size[mixed])], length)
+                by_place = np.full(len(order), _LAST)
+                strings_at = ranges(np.cumsum(size[mixed]) - size[mixed], strings[mixed])
+                by_place[strings_at] = np.repeat(doc[mixed], strings[mixed])
+                new = np.flatnonzero(np.concatenate([[True], group[1:] != group[:-1]]))
+                smallest = np.minimum.reduceat(by_place[order], new)
+                by_place[order] = smallest[group]
+                found[np.repeat(mixed, strings)] = by_place[strings_at]
             owner = np.repeat(np.arange(len(one)), strings)
             turn = np.flatnonzero(np.concatenate([[True], (found[1:] != found[:-1]) | (owner[1:] != owner[:-1])]))
             count = np.diff(np.append(turn, len(found)))
