@@ -24,7 +24,7 @@ from viewstat.session import cut_lineage, reuse
 
 
 def connected_components(
-    nodes: DataFrame, edges: DataFrame, node: str = "node", item: str = "item", max_rounds: int = 200
+    nodes: DataFrame, edges: DataFrame, node: str = "node", item: str = "item"
 ) -> DataFrame:
     """(node, component) where component is the smallest node of its component.
 
@@ -37,7 +37,7 @@ def connected_components(
     shared = e.groupBy("i").agg(F.count(F.lit(1)).alias("__k")).where(F.col("__k") >= 2).select("i")
     e = reuse(e.join(shared, "i", "left_semi"))
     labels = cut_lineage(e.select("n").distinct().withColumn("l", F.col("n")))
-    for _ in range(max_rounds):
+    while True:
         item_min = e.join(labels, "n").groupBy("i").agg(F.min("l").alias("il"))
         via_items = e.join(item_min, "i").groupBy("n").agg(F.min("il").alias("vl"))
         step = reuse(
@@ -71,4 +71,3 @@ def connected_components(
             return linked.unionByName(alone).select(
                 F.col("n").alias(node), F.col("l").alias("component")
             )
-    raise RuntimeError(f"components did not converge in {max_rounds} rounds")
