@@ -41,7 +41,7 @@ FREQUENT = 20
 DIGITS = 3
 #: A mixture without repeats is this much larger, so that nearly pure documents are still used in full.
 ROOM = 1.05
-ROUNDS = 40
+ROUNDS = 25
 TOLERANCE = 5e-3
 
 #: Share of the tokens of each domain in the mixture.
@@ -133,7 +133,7 @@ def fit_domains(labelled: DataFrame, text: str = "text", domain: str = "domain")
     present = F.transform(F.sequence(F.lit(1), F.lit(len(chosen))), lambda i: F.array_contains("__rows", i).cast("double"))
     label = F.array_position(F.lit(list(names)), F.col("__domain")) - 1
     data = rows.withColumn("__rows", _rows(tuple(place))).select(label.cast("double").alias("label"), array_to_vector(present).alias("features"))
-    fitted = LogisticRegression(family="multinomial", regParam=0.003, maxIter=50).fit(data)
+    fitted = LogisticRegression(family="multinomial", regParam=0.003, maxIter=25).fit(data)
     rows.unpersist()
     weights = fitted.coefficientMatrix.toArray().tolist()
     return DomainModel(names, tuple(fitted.interceptVector.toArray().tolist()), tuple(place), tuple((0.0, *w) for w in weights))
@@ -246,7 +246,9 @@ def mix(
     counted = reuse(found.groupBy("membership").agg(F.sum("n_tokens").alias("n_tokens")))
     residuals = fit_rates(counted, model.names, targets or TARGETS, repeat)
     counted.unpersist()
-    return found.withColumn("rate", rate(residuals)["rate"]), model
+    # a filter on the rate would otherwise be moved below it, with a copy of all that leads to it
+    unmoved = F.rand(0) * 0
+    return found.withColumn("rate", rate(residuals)["rate"] + unmoved), model
 
 
 def label_domains(labels: DataFrame) -> DataFrame:

@@ -126,8 +126,12 @@ def _unpacked(values: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data.tobytes(), np.uint32), offsets // 4
 
 
-def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", length: int = LENGTH) -> DataFrame:
-    """``docs`` without ``text``, but with kept (its remaining bytes), n_bytes, n_removed and n_spans."""
+def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", length: int = LENGTH, characters: bool = False) -> DataFrame:
+    """``docs`` without ``text``, but with kept (its remaining bytes), n_bytes, n_removed and n_spans.
+
+    With ``characters`` a character goes if any of its bytes does, so that what is
+    left is valid text.
+    """
     parts = 1 + int((docs.agg(F.sum(F.octet_length(text))).first()[0] or 0) / BLOCK_BYTES)
     docs = docs.drop("kept", "n_bytes", "n_removed", "n_spans", "__block")
     dealt = docs.withColumn("__block", F.pmod(F.xxhash64(F.col(key).cast("bigint")), F.lit(parts)).cast("int"))
@@ -277,6 +281,9 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", len
         np.add.at(edge, offsets[:-1][copied], 1)
         np.add.at(edge, offsets[1:][copied], -1)
         gone = np.cumsum(edge[:-1]) > 0
+        if characters and len(gone):
+            of = np.cumsum((data & 0xC0) != 0x80) - 1
+            gone = (np.bincount(of, gone) > 0)[of]
         total = np.concatenate([[0], np.cumsum(gone)])[offsets]
         begins = gone.copy()
         begins[1:] &= ~gone[:-1]
