@@ -14,9 +14,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A decimal number: sign, digits with an optional point, optional exponent.
-NUMBER_PATTERN = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
-# The same, with surrounding white space allowed (Spark's cast trims it).
-PADDED_NUMBER_PATTERN = r"^\s*[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?\s*$"
+NUMBER_PATTERN = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?\z"
+# White space of any script, line separators included.
+BLANK = r"[\s\p{Z}\x{85}]"
 
 
 def _as_column(c: Column | str) -> Column:
@@ -25,7 +25,7 @@ def _as_column(c: Column | str) -> Column:
 
 def strip_blanks(c: Column | str) -> Column:
     """Remove leading and trailing white space (not only the space character)."""
-    return F.regexp_replace(_as_column(c), r"^\s+|\s+$", "")
+    return F.regexp_replace(_as_column(c), rf"^{BLANK}+|{BLANK}+\z", "")
 
 
 def parse_duration(c: Column | str = "TotalDuration", strict: bool = False) -> Column:
@@ -37,10 +37,12 @@ def parse_duration(c: Column | str = "TotalDuration", strict: bool = False) -> C
     raw = _as_column(c)
     if strict:
         return raw.cast("double")
-    # one regular expression on the common path; the NaN check runs only
-    # for text that is not a number
-    return F.when(raw.rlike(PADDED_NUMBER_PATTERN), raw.cast("double")).when(
-        strip_blanks(raw) == F.lit("NaN"), F.lit(float("nan"))
+    # text is stripped only if it is not a number as it stands
+    bare = strip_blanks(raw)
+    return (
+        F.when(raw.rlike(NUMBER_PATTERN), raw.try_cast("double"))
+        .when(bare.rlike(NUMBER_PATTERN), bare.try_cast("double"))
+        .when(bare == F.lit("NaN"), F.lit(float("nan")))
     )
 
 

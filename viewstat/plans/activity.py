@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from viewstat.functions.dates import log_date
 from viewstat.plans.profiles import daily_partial_profiles, profile_events
 from viewstat.plans.sql_fragments import EVENTS_SQL, FILLED_SUMS_SQL, TASTE_SQL
-from viewstat.sources.json_logs import date_range_names
+from viewstat.sources.json_logs import daily_files
 from viewstat.sources.tables import payload_rows, read_table
 
 
@@ -118,7 +118,7 @@ def missing_log_days(
 
     Raises ``ValueError`` for an invalid date or a start after the end.
     """
-    n_days = len(date_range_names(start_yyyymmdd, end_yyyymmdd))
+    n_days = len(daily_files(start_yyyymmdd, end_yyyymmdd))
     start = F.to_date(F.lit(start_yyyymmdd), "yyyyMMdd")
     calendar = spark.range(n_days).select(
         F.date_add(start, F.col("id").cast("int")).alias("log_date")

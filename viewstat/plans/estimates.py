@@ -9,7 +9,7 @@ keys cost nothing extra.  Exact quantiles use the bucketed three-pass method.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewstat.functions.dates import log_date
@@ -25,11 +25,16 @@ QUANTILES = (0.5, 0.9, 0.99)
 QUANTILE_NAMES = ("p50", "p90", "p99")
 
 
+def _told_apart(name: str) -> Column:
+    """The value with a mark before it: sketches leave out the empty string."""
+    return F.concat(F.lit("="), F.col(name))
+
+
 def approx_daily_distinct_devices(payload: DataFrame) -> DataFrame:
     """Estimated distinct devices and contracts per log day."""
     return payload.groupBy(log_date("log_file").alias("log_date")).agg(
-        F.hll_sketch_estimate(F.hll_sketch_agg("Mac", HLL_LG_K)).alias("devices"),
-        F.hll_sketch_estimate(F.hll_sketch_agg("Contract", HLL_LG_K)).alias("contracts"),
+        F.hll_sketch_estimate(F.hll_sketch_agg(_told_apart("Mac"), HLL_LG_K)).alias("devices"),
+        F.hll_sketch_estimate(F.hll_sketch_agg(_told_apart("Contract"), HLL_LG_K)).alias("contracts"),
     )
 
 
@@ -42,7 +47,7 @@ def category_audience_sketches(classified: DataFrame) -> DataFrame:
     return (
         classified.where(F.col("Contract").isNotNull())
         .groupBy("log_date", "category")
-        .agg(F.hll_sketch_agg("Contract", HLL_LG_K).alias("sk"))
+        .agg(F.hll_sketch_agg(_told_apart("Contract"), HLL_LG_K).alias("sk"))
     )
 
 

@@ -154,7 +154,7 @@ def category_cooccurrence(profile: DataFrame) -> DataFrame:
         "both",
         F.try_divide(F.col("both").cast("double"), F.nullif(n, F.lit(0.0))).alias("support"),
         confidence.alias("confidence"),
-        F.try_divide(confidence, F.nullif(b_rate, F.lit(0.0))).alias("lift"),
+        F.try_divide(F.nullif(confidence, F.lit(0.0)), F.nullif(b_rate, F.lit(0.0))).alias("lift"),
     )
 
 
@@ -304,7 +304,7 @@ bo AS (SELECT l1.category AS a, l2.category AS b, count(*) AS both
 SELECT pairs.a, pairs.b, COALESCE(bo.both, 0) AS both,
        COALESCE(bo.both, 0) / NULLIF(n.n, 0) AS support,
        COALESCE(bo.both, 0) / NULLIF(wa.w, 0) AS confidence,
-       (COALESCE(bo.both, 0) / NULLIF(wa.w, 0)) / NULLIF(wb.w / NULLIF(n.n, 0), 0) AS lift
+       (NULLIF(bo.both, 0) / NULLIF(wa.w, 0)) / NULLIF(wb.w / NULLIF(n.n, 0), 0) AS lift
 FROM pairs CROSS JOIN n
 LEFT JOIN bo ON bo.a = pairs.a AND bo.b = pairs.b
 LEFT JOIN w wa ON wa.category = pairs.a

@@ -1,4 +1,4 @@
-"""Session-level helpers: the shared work folder and size bounds for broadcasts."""
+"""Session-level helpers: the shared work folder, checkpoints and reuse."""
 
 from __future__ import annotations
 
@@ -8,10 +8,6 @@ import uuid
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
-# A side of a join is broadcast only when a count proves it has at most this
-# many rows; above it the join is left to a shuffle (and AQE).
-BROADCAST_ROW_LIMIT = 200_000
-
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
@@ -62,11 +58,6 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def bounded_rows(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> bool:
-    """True when ``df`` provably has at most ``limit`` rows (one cheap count)."""
-    return df.limit(limit + 1).count() <= limit
-
-
 def reuse(df: DataFrame) -> DataFrame:
     """Keep ``df`` in executor memory (spilling to disk) for several later passes.
 

@@ -9,7 +9,7 @@ from viewstat.sources.json_logs import (
     scan_file_list,
     scan_skip_missing,
     unnest_source,
-    date_range_names,
+    daily_files,
     ScanResult,
 )
 from viewstat.sources.catalog import with_category, fixed_taxonomy_category
@@ -25,7 +25,7 @@ __all__ = [
     "scan_file_list",
     "scan_skip_missing",
     "unnest_source",
-    "date_range_names",
+    "daily_files",
     "ScanResult",
     "with_category",
     "fixed_taxonomy_category",

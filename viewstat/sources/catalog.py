@@ -8,8 +8,7 @@ row is ever dropped by the mapping.
 The catalog is a small dimension table.  By default the join is left to
 Spark's planner, which broadcasts it when its size estimate is below
 ``spark.sql.autoBroadcastJoinThreshold`` and shuffles otherwise (AQE re-checks
-with the real size at run time).  ``broadcast_limit`` instead counts the rows
-and forces the broadcast only when the count proves the catalog small.
+with the real size at run time).
 Without a catalog, the fixed taxonomy is used as a literal expression.
 """
 
@@ -19,7 +18,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from viewstat.functions.taxonomy import CATEGORY_CODES, ERROR_LABEL
-from viewstat.session import bounded_rows
 
 
 def fixed_taxonomy_category(app: Column | str = "AppName") -> Column:
@@ -37,7 +35,6 @@ def with_category(
     catalog: DataFrame | None = None,
     app_col: str = "AppName",
     out: str = "category",
-    broadcast_limit: int | None = None,
 ) -> DataFrame:
     """Append column ``out`` with the content category of ``app_col``."""
     if catalog is None:
@@ -45,8 +42,6 @@ def with_category(
     codes = catalog.select(
         F.col("app_code").alias("__app_code"), F.col("category").alias("__category")
     ).where(F.col("__app_code").isNotNull())
-    if broadcast_limit is not None and bounded_rows(codes, broadcast_limit):
-        codes = F.broadcast(codes)
     joined = df.join(codes, F.col(app_col) == F.col("__app_code"), "left")
     return joined.withColumn(out, F.coalesce(F.col("__category"), F.lit(ERROR_LABEL))).drop(
         "__app_code", "__category"

@@ -13,6 +13,7 @@ glob listing, read the survivors in one job, and report what was missing.
 from __future__ import annotations
 
 import datetime as dt
+import re
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -101,42 +102,40 @@ def _hadoop_fs(spark: SparkSession, path: str):
     return jpath.getFileSystem(conf), jvm
 
 
-def existing_names(spark: SparkSession, root: str, names: list[str]) -> set[str]:
-    """The subset of ``names`` present under ``root`` (files or folders), one listing."""
-    if not names:
-        return set()
-    root = root.rstrip("/")
-    fs, jvm = _hadoop_fs(spark, root)
-    pattern = jvm.org.apache.hadoop.fs.Path(f"{root}/{{{','.join(sorted(set(names)))}}}")
-    statuses = fs.globStatus(pattern)
-    if statuses is None:
-        return set()
-    return {s.getPath().getName() for s in statuses}
+def existing_paths(spark: SparkSession, paths: list[str]) -> set[str]:
+    """Those of ``paths`` that exist (files or folders), with one listing for each folder."""
+    folders: dict[str, set[str]] = {}
+    for path in paths:
+        folder, slash, name = path.rstrip("/").rpartition("/")
+        folders.setdefault(folder + slash, set()).add(name)
+    found = set()
+    for folder, names in folders.items():
+        fs, jvm = _hadoop_fs(spark, folder or ".")
+        listed = fs.globStatus(jvm.org.apache.hadoop.fs.Path(f"{folder}{{{','.join(sorted(names))}}}"))
+        found |= {folder + status.getPath().getName() for status in listed or []}
+    return {path for path in paths if path.rstrip("/") in found}
 
 
-def date_range_names(start_yyyymmdd: str, end_yyyymmdd: str) -> list[str]:
-    """Daily file names from start to end, both inclusive.
+def _day(text: str) -> dt.date:
+    if not re.fullmatch("[0-9]{8}", text):
+        raise ValueError(f"not a day written as yyyymmdd: {text!r}")
+    return dt.date(int(text[:4]), int(text[4:6]), int(text[6:]))
 
-    Raises ``ValueError`` for an unparsable date or a start after the end.
-    """
-    start = dt.datetime.strptime(start_yyyymmdd, "%Y%m%d").date()
-    end = dt.datetime.strptime(end_yyyymmdd, "%Y%m%d").date()
-    if start > end:
-        raise ValueError(f"start {start_yyyymmdd} is after end {end_yyyymmdd}")
-    days = (end - start).days + 1
-    return [(start + dt.timedelta(days=i)).strftime("%Y%m%d") + ".json" for i in range(days)]
+
+def daily_files(first: str, last: str) -> list[str]:
+    """Names of the daily files of a period, its ``first`` and ``last`` day (yyyymmdd) included."""
+    begin, finish = _day(first).toordinal(), _day(last).toordinal()
+    if finish < begin:
+        raise ValueError(f"the period ends on {last}, before it begins on {first}")
+    return [f"{dt.date.fromordinal(n):%Y%m%d}.json" for n in range(begin, finish + 1)]
 
 
 def _scan_names(
     spark: SparkSession, root: str, names: list[str], schema: T.StructType
 ) -> ScanResult:
-    present = existing_names(spark, root, names)
-    found = [n for n in names if n in present]
-    missing = [n for n in names if n not in present]
-    if not found:
-        return ScanResult(empty_scan(spark), names, [], missing)
-    paths = [f"{root.rstrip('/')}/{n}" for n in found]
-    return ScanResult(scan_json(spark, paths, schema), names, found, missing)
+    scan = scan_skip_missing(spark, [f"{root.rstrip('/')}/{n}" for n in names], schema)
+    cut = len(root.rstrip("/")) + 1
+    return ScanResult(scan.frame, names, [p[cut:] for p in scan.found], [p[cut:] for p in scan.missing])
 
 
 def scan_date_range(
@@ -147,7 +146,7 @@ def scan_date_range(
     schema: T.StructType = LOG_SCHEMA,
 ) -> ScanResult:
     """Read the daily logs of a date range; absent days are reported, not fatal."""
-    return _scan_names(spark, root, date_range_names(start_yyyymmdd, end_yyyymmdd), schema)
+    return _scan_names(spark, root, daily_files(start_yyyymmdd, end_yyyymmdd), schema)
 
 
 def parse_file_list(text: str | list[str]) -> list[str]:
@@ -174,15 +173,9 @@ def scan_skip_missing(
     spark: SparkSession, paths: list[str], schema: T.StructType = LOG_SCHEMA
 ) -> ScanResult:
     """Read the given paths that exist and report the rest."""
-    by_parent: dict[str, list[str]] = {}
-    for p in paths:
-        parent, _, name = p.rstrip("/").rpartition("/")
-        by_parent.setdefault(parent, []).append(name)
-    present: set[str] = set()
-    for parent, names in by_parent.items():
-        present |= {f"{parent}/{n}" for n in existing_names(spark, parent, names)}
-    found = [p for p in paths if p.rstrip("/") in present]
-    missing = [p for p in paths if p.rstrip("/") not in present]
+    present = existing_paths(spark, paths)
+    found = [p for p in paths if p in present]
+    missing = [p for p in paths if p not in present]
     if not found:
         return ScanResult(empty_scan(spark), list(paths), [], missing)
     return ScanResult(scan_json(spark, found, schema), list(paths), found, missing)
