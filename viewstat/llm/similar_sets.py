@@ -146,14 +146,26 @@ def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
             node, n = np.array(found, dtype=np.int64).reshape(-1, 2).T
             yield pa.RecordBatch.from_arrays([batch.column("__key"), pa.array(node), pa.array(n)], ["__key", "node", "n"])
 
+    def rarest(s: np.ndarray) -> np.ndarray:
+        """The shingles of which similar sets share one."""
+        first = len(s) - -(-PERCENT * len(s) // 100) + 1
+        order = levels.value[(s >> _U(44)).astype(np.int64)].astype(_U) << _U(56) | s >> _U(8)
+        return s[np.argsort(order)[:first]] if first < len(s) else s
+
+    def tokens(batches):
+        for batch in slices(batches, text):
+            found = [rarest(s) if len(s) else s for s in shingle_sets(batch.column(text))]
+            doc = np.repeat(np.arange(len(found)), [len(s) for s in found])
+            short = (np.concatenate(found).view(np.int64) >> 32).astype(np.int32) if found else np.zeros(0, np.int32)
+            yield pa.RecordBatch.from_arrays([pa.array(short), batch.column("__key").fill_null(-1).take(pa.array(doc))], ["short", "doc"])
+
     def index(batches):
         for batch in slices(batches, text):
             out = {"token": ([], np.int64), "node": ([], np.int64), "n": ([], np.int32), "at": ([], np.int32)}
             for s in shingle_sets(batch.column(text)):
                 if n := len(s):
-                    first = n - -(-PERCENT * n // 100) + 1
-                    order = levels.value[(s >> _U(44)).astype(np.int64)].astype(_U) << _U(56) | s >> _U(8)
-                    chosen = s[np.argsort(order)[:first]] if first < n else s
+                    chosen = rarest(s)
+                    first = len(chosen)
                     for name, x in (("token", chosen.view(np.int64)), ("node", np.full(first, node_of(s))), ("n", np.full(first, n)), ("at", np.arange(first))):
                         out[name][0].append(x)
             yield _table(out)
@@ -169,8 +181,9 @@ def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
 
     described = stored(docs.mapInArrow(describe, "__key bigint, node bigint, n bigint"), "sets")
     entries = docs.select(text).mapInArrow(index, "token bigint, node bigint, n int, at int").withColumn("band", F.floor(F.log(F.col("n")) / F.log(F.lit(100 / PERCENT))).cast("int"))
-    shared = entries.groupBy("token").agg(F.min("node").alias("least"), F.max("node").alias("most")).where("least < most").select("token")
-    listed = stored(entries.join(shared, "token").distinct(), "lists")
+    # which shingles two documents have is found by short hashes, which may keep a few too many
+    shared = docs.mapInArrow(tokens, "short int, doc bigint").groupBy("short").agg(F.min("doc").alias("least"), F.max("doc").alias("most")).where("least < most").select("short")
+    listed = stored(entries.join(shared, F.shiftright("token", 32).cast("int") == F.col("short")).drop("short").distinct(), "lists")
 
     # all sets against one pivot in each block of a list
     pivot = listed.groupBy("token", "band").agg(F.min(F.struct("node", "n", "at")).alias("b"))
