@@ -27,6 +27,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -154,10 +155,13 @@ def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
 
     def tokens(batches):
         for batch in slices(batches, text):
-            found = [rarest(s) if len(s) else s for s in shingle_sets(batch.column(text))]
-            doc = np.repeat(np.arange(len(found)), [len(s) for s in found])
-            short = (np.concatenate(found).view(np.int64) >> 32).astype(np.int32) if found else np.zeros(0, np.int32)
-            yield pa.RecordBatch.from_arrays([pa.array(short), batch.column("__key").fill_null(-1).take(pa.array(doc))], ["short", "doc"])
+            out = {"short": ([], np.int32), "node": ([], np.int64)}
+            for s in shingle_sets(batch.column(text)):
+                if len(s):
+                    chosen = rarest(s)
+                    out["short"][0].append(chosen.view(np.int64) >> 32)
+                    out["node"][0].append(np.full(len(chosen), node_of(s)))
+            yield _table(out)
 
     def index(batches):
         for batch in slices(batches, text):
@@ -172,7 +176,10 @@ def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
 
     def sets(batches):
         for batch in slices(batches, text):
-            yield pa.RecordBatch.from_arrays([batch.column("node"), pa.array([s.tobytes() for s in shingle_sets(batch.column(text))], pa.binary())], ["node", "shingles"])
+            found = [(node_of(s), s.tobytes()) for s in shingle_sets(batch.column(text))]
+            own = pa.array([node for node, _ in found], pa.int64())
+            # of several texts with one key, the one that is meant
+            yield pa.RecordBatch.from_arrays([own, pa.array([s for _, s in found], pa.binary())], ["node", "shingles"]).filter(pc.equal(own, batch.column("node")))
 
     def stored(table: DataFrame, name: str) -> DataFrame:
         path = fresh_dir(spark, name)
@@ -181,8 +188,8 @@ def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
 
     described = stored(docs.mapInArrow(describe, "__key bigint, node bigint, n bigint"), "sets")
     entries = docs.select(text).mapInArrow(index, "token bigint, node bigint, n int, at int").withColumn("band", F.floor(F.log(F.col("n")) / F.log(F.lit(100 / PERCENT))).cast("int"))
-    # which shingles two documents have is found by short hashes, which may keep a few too many
-    shared = docs.mapInArrow(tokens, "short int, doc bigint").groupBy("short").agg(F.min("doc").alias("least"), F.max("doc").alias("most")).where("least < most").select("short")
+    # which shingles two different sets have is found by short hashes, which may keep a few too many
+    shared = docs.select(text).mapInArrow(tokens, "short int, node bigint").groupBy("short").agg(F.min("node").alias("least"), F.max("node").alias("most")).where("least < most").select("short")
     listed = stored(entries.join(shared, F.shiftright("token", 32).cast("int") == F.col("short")).drop("short").distinct(), "lists")
 
     # all sets against one pivot in each block of a list
@@ -191,9 +198,15 @@ def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     tried = stored(near.where((F.col("a.node") != F.col("b.node")) & _can_match("a", "b")).select(F.col("a.node").alias("a"), F.col("b.node").alias("b")).distinct(), "pivots")
     known = listed.select("node").distinct()
     first = described.where("node != 0").groupBy("node").agg(F.min("__key").alias("__key"))
-    wanted = first.join(known, "node", "left_semi")
-    shingles = stored(docs.join(wanted, "__key").select("node", text).mapInArrow(sets, "node bigint, shingles binary"), "shingles")
-    links = stored(_verified(tried, shingles), "links")
+
+    def verified(pairs: DataFrame) -> DataFrame:
+        """The links among ``pairs``; only sets that occur in a pair are built and moved."""
+        ends = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+        wanted = first.join(ends, "node", "left_semi")
+        shingles = docs.join(wanted, "__key").select("node", text).mapInArrow(sets, "node bigint, shingles binary")
+        return stored(_verified(pairs, stored(shingles, "shingles")), "links")
+
+    links = verified(tried)
     parts = _groups(known, links)
 
     # what is left: sets of different groups
@@ -203,7 +216,7 @@ def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     other = split.select("token", F.explode(F.array(F.col("band"), F.col("band") + 1)).alias("band"), (F.col("band")).alias("own"), F.col("a").alias("b"))
     rest = split.join(other, ["token", "band"]).where((F.col("a.part") != F.col("b.part")) & ((F.col("own") != F.col("band")) | (F.col("a.node") < F.col("b.node"))) & _can_match("a", "b"))
     pairs = rest.select(F.least("a.node", "b.node").alias("a"), F.greatest("a.node", "b.node").alias("b")).distinct()
-    more = stored(_verified(pairs, shingles), "links")
+    more = verified(stored(pairs, "pairs"))
     parts = _groups(known, links.unionByName(more))
 
     found = described.join(parts, "node", "left").withColumn("part", F.coalesce("part", "node"))
