@@ -101,8 +101,26 @@ def test_first_records_stream_keeps_one_row_per_id(spark, log_and_days, tmp_path
     src = str(tmp_path / "src")
     _drop_days(vl, src, days)
     stream = jobs.read_log_stream(spark, f"{src}/*/*.parquet", max_files_per_trigger=3)
-    firsts = jobs.run_first_records_stream(stream, jobs.StreamPaths.under(str(tmp_path / "f")), "7 days")
+    firsts = jobs.run_first_records_stream(stream, jobs.StreamPaths.under(str(tmp_path / "f")))
     ids = [r["_id"] for r in firsts.select("_id").collect()]
-    expected = {r["_id"] for r in vl.where(F.col("_id").isNotNull() & F.col("ingest_ts").isNotNull()).select("_id").collect()}
+    expected = {r["_id"] for r in vl.where(F.col("_id").isNotNull()).select("_id").collect()}
     assert len(ids) == len(set(ids))
     assert set(ids) == expected
+    earliest = vl.where("_id IS NOT NULL").groupBy("_id").agg(F.min("ingest_ts").alias("ts"))
+    assert {r["_id"]: r.ingest_ts for r in firsts.collect()} == {r["_id"]: r.ts for r in earliest.collect()}
+
+
+def test_hours_still_open_are_in_the_result(spark, sf0001, log_and_days, tmp_path):
+    vl, _ = log_and_days
+    vl.write.parquet(str(tmp_path / "src"))
+    stream = jobs.read_log_stream(spark, str(tmp_path / "src"))
+    got = jobs.run_hourly_late_drop_stream(stream, read_table(spark, sf0001, "app_catalog"), jobs.StreamPaths.under(str(tmp_path / "h")))
+    last = vl.where("_source IS NOT NULL").select(F.date_trunc("hour", F.max("ingest_ts"))).first()[0]
+    assert got.select(F.max("hour_start")).first()[0] == last
+
+
+def test_an_attempt_that_was_cut_off_is_not_read(spark, tmp_path):
+    out = str(tmp_path / "out")
+    spark.range(10).write.parquet(f"{out}/batch_id=0/attempt=a1")
+    spark.range(3).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{out}/batch_id=0/attempt=b2")
+    assert jobs.read_batches(spark, out).count() == 10

@@ -91,6 +91,8 @@ def pivot_dynamic(
     """
     if categories is None:
         categories = present_categories(long_summary, "Type")
+    if not categories:
+        return long_summary.select("Contract").distinct()
     wide = long_summary.groupBy("Contract").agg(
         *category_sums(categories, cat_col="Type", dur_col="TotalDuration")
     )

@@ -152,6 +152,12 @@ def top_k_cosine(
                 break
             pending = None
 
+    if not resolved:
+        for df in kept:
+            df.unpersist()
+        return base.limit(0).select(
+            F.col("key").alias(key), F.lit(0).alias("rank"), F.col("key").alias("neighbour"), F.lit(0.0).alias("similarity")
+        )
     tops = resolved[0]
     for r in resolved[1:]:
         tops = tops.unionByName(r)

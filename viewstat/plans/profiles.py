@@ -60,11 +60,14 @@ def contract_profile(classified: DataFrame, distinct_devices: bool = False) -> D
     return with_labels(fill_zero(wide)).select(*[F.col(f"`{c}`") for c in PROFILE_COLUMNS])
 
 
-def daily_partial_profiles(classified: DataFrame, part_col: str = "log_file") -> DataFrame:
-    """One profile per (part, contract): zero-filled sums, device events and labels."""
+def daily_partial_profiles(classified: DataFrame, *part_cols: str) -> DataFrame:
+    """One profile per part and contract: zero-filled sums, device events and labels.
+
+    A part is a daily file unless other columns are named.
+    """
     wide = (
         classified.where(F.col("Contract").isNotNull())
-        .groupBy(part_col, "Contract")
+        .groupBy(*(part_cols or ("log_file",)), "Contract")
         .agg(*category_sums(), F.count("Mac").alias("TotalDevices"))
     )
     return with_labels(fill_zero(wide))

@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 
 from viewstat.session import fresh_dir
 from viewstat.sources.json_logs import PAYLOAD_SCHEMA, scan_json
-from viewstat.sources.tables import PAYLOAD_FIELDS, read_table
+from viewstat.sources.tables import PAYLOAD_FIELDS, payload_rows, read_table
 
 
 def stage_daily_json(view_log: DataFrame, out_dir: str) -> list[str]:
@@ -28,7 +28,8 @@ def stage_daily_json(view_log: DataFrame, out_dir: str) -> list[str]:
     rows = view_log.where(F.col("_source").isNotNull()).select(
         "log_file", F.struct(*[F.col(f"_source.{f}").alias(f) for f in PAYLOAD_FIELDS]).alias("_source")
     )
-    rows.write.mode("errorifexists").partitionBy("log_file").json(out_dir)
+    # a day's rows meet in a few tasks, so that its folder holds a few files of good size
+    rows.hint("rebalance", "log_file").write.mode("errorifexists").partitionBy("log_file").json(out_dir)
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     root = jvm.org.apache.hadoop.fs.Path(out_dir)
@@ -52,7 +53,9 @@ def read_staged(spark: SparkSession, out_dir: str) -> DataFrame:
 
 def run_stage_daily_json(spark: SparkSession, data_dir: str) -> DataFrame:
     out = fresh_dir(spark, "daily-json")
-    stage_daily_json(read_table(spark, data_dir, "view_log"), out)
+    view_log = read_table(spark, data_dir, "view_log")
+    if not stage_daily_json(view_log, out):
+        return payload_rows(view_log)
     return read_staged(spark, out)
 
 

@@ -24,7 +24,6 @@ from viewstat.operators.aggregates import (
     merge_profiles,
     pivot_dynamic,
     pivot_fixed,
-    union_profiles,
 )
 from viewstat.operators.events import classify_events
 from viewstat.plans.profiles import daily_partial_profiles, profile_events
@@ -49,11 +48,8 @@ def run_project_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_rename_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Aggregate outputs under their profile names: TotalDevices and TotalDuration."""
-    ev = profile_events(spark, data_dir)
-    return device_count(ev).join(
-        duration_by_type(ev).groupBy("Contract").agg(F.sum("TotalDuration").alias("TotalDuration")),
-        "Contract",
-        "full_outer",
+    return profile_events(spark, data_dir).groupBy("Contract").agg(
+        F.count("Mac").alias("TotalDevices"), F.sum("duration").alias("TotalDuration")
     )
 
 
@@ -91,23 +87,15 @@ def run_stepwise_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return stepwise_profile(profile_events(spark, data_dir))
 
 
-def partials_by_source(spark: SparkSession, data_dir: str) -> list[DataFrame]:
-    """One partial profile per delivery source (envelope ``_index``), each its own plan."""
-    vl = read_table(spark, data_dir, "view_log")
-    catalog = read_table(spark, data_dir, "app_catalog")
-    # a handful of source indexes: a bounded list
-    sources = [r[0] for r in vl.select("_index").distinct().collect()]
-    parts = []
-    for src in sources:
-        rows = payload_rows(vl.where(F.col("_index").eqNullSafe(F.lit(src))))
-        part = daily_partial_profiles(classify_events(rows, catalog), "log_file")
-        parts.append(part.drop("log_file", "Most_Watched", "Customer_Taste"))
-    return parts
-
-
 def run_union_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """UNION ALL of the partial profiles of every delivery source, duplicates kept."""
-    return union_profiles(partials_by_source(spark, data_dir))
+    """The partial profiles of every delivery source (envelope ``_index``) and day, duplicates kept.
+
+    One grouped pass over the log gives the rows that a union of one profile
+    per source and day would have.
+    """
+    rows = payload_rows(read_table(spark, data_dir, "view_log"), "_index")
+    parts = daily_partial_profiles(classify_events(rows, read_table(spark, data_dir, "app_catalog")), "_index", "log_file")
+    return parts.drop("_index", "log_file", "Most_Watched", "Customer_Taste")
 
 
 def run_merge_profiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -67,15 +67,20 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False) -> SinkReport
 _NO_NULL_MARKER = "\u0000"
 
 
+def finished_writes(spark, pattern: str) -> list[str]:
+    """The folders matching ``pattern`` whose write came to its end (one listing).
+
+    Spark adds ``_SUCCESS`` as the last file of a write; a folder without it was cut off.
+    """
+    marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{pattern}/_SUCCESS")
+    found = marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(marker)
+    return sorted(status.getPath().getParent().toString() for status in found or [])
+
+
 def latest_run(spark, path: str) -> str | None:
-    """The newest ``run-*`` folder under ``path`` (one listing), or None."""
-    jvm = spark.sparkContext._jvm
-    root = jvm.org.apache.hadoop.fs.Path(path)
-    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(root):
-        return None
-    runs = [st.getPath().getName() for st in fs.listStatus(root) if st.getPath().getName().startswith("run-")]
-    return f"{path.rstrip('/')}/{max(runs)}" if runs else None
+    """The newest finished ``run-*`` folder under ``path``, or None."""
+    runs = finished_writes(spark, f"{path.rstrip('/')}/run-*")
+    return runs[-1] if runs else None
 
 
 def read_csv(spark, path: str, schema) -> DataFrame:

@@ -13,6 +13,7 @@ from viewstat.functions.dates import log_date
 from viewstat.functions.durations import parse_duration, usable_duration
 from viewstat.plans.sql_fragments import EVENTS_SQL, USABLE
 from viewstat.session import fresh_dir
+from viewstat.sinks.files import finished_writes
 from viewstat.sources.catalog import with_category
 from viewstat.sources.json_logs import LOG_SCHEMA
 from viewstat.sources.tables import read_table
@@ -51,24 +52,21 @@ def batch_folder(output: str, batch_id: int) -> str:
     """A new folder for one attempt at one micro-batch; nothing is ever overwritten.
 
     A batch replayed after a failure writes a second attempt next to the
-    first; readers keep one attempt per batch (the attempts hold the same rows).
+    first; readers take one finished attempt per batch (they hold the same rows).
     """
     return f"{output.rstrip('/')}/batch_id={batch_id}/attempt=a{uuid.uuid4().hex}"
 
 
-def one_attempt_per_batch(df: DataFrame) -> DataFrame:
-    """Rows of a single attempt of every batch (the table of attempts is tiny)."""
-    chosen = df.select("batch_id", "attempt").distinct().groupBy("batch_id").agg(
-        F.max("attempt").alias("attempt")
-    )
-    return df.join(chosen, ["batch_id", "attempt"], "left_semi").drop("attempt")
+def read_batches(spark: SparkSession, output: str) -> DataFrame:
+    """Rows of one finished attempt at every micro-batch, with their ``batch_id``."""
+    chosen = {folder.rsplit("/", 2)[-2]: folder for folder in finished_writes(spark, f"{output.rstrip('/')}/batch_id=*/attempt=*")}
+    return spark.read.option("basePath", output).parquet(*chosen.values()).drop("attempt")
 
 
-def latest_batch(df: DataFrame) -> DataFrame:
+def latest_batch(batches: DataFrame) -> DataFrame:
     """Rows written by the last micro-batch (a complete-mode result)."""
-    one = one_attempt_per_batch(df)
-    last = one.select(F.max("batch_id")).scalar()
-    return one.where(F.col("batch_id") == last).drop("batch_id")
+    last = batches.select(F.max("batch_id")).scalar()
+    return batches.where(F.col("batch_id") == last).drop("batch_id")
 
 
 def _run(query_builder, checkpoint: str):
@@ -108,7 +106,7 @@ def run_daily_category_totals_stream(stream: DataFrame, catalog: DataFrame | Non
 
     _run(agg.writeStream.outputMode("complete").foreachBatch(write), paths.checkpoint)
     spark = stream.sparkSession
-    return latest_batch(spark.read.parquet(paths.output))
+    return latest_batch(read_batches(spark, paths.output))
 
 
 # --- one record per envelope id ---------------------------------------------
@@ -154,9 +152,7 @@ def run_record_dedupe_stream(stream: DataFrame, paths: StreamPaths) -> tuple[Dat
 
     _run(stream.writeStream.foreachBatch(write), paths.checkpoint)
     spark = stream.sparkSession
-    kept_parts = one_attempt_per_batch(spark.read.parquet(parts))
-    kept_rejects = one_attempt_per_batch(spark.read.parquet(rejects)).drop("batch_id")
-    return deduplicated(kept_parts), kept_rejects
+    return deduplicated(read_batches(spark, parts)), read_batches(spark, rejects).drop("batch_id")
 
 
 def deduplicated(parts: DataFrame) -> DataFrame:
@@ -174,37 +170,33 @@ def deduplicated(parts: DataFrame) -> DataFrame:
     )
 
 
-def first_records_stream(stream: DataFrame, delay: str = "4 days") -> DataFrame:
-    """The first delivery of every envelope id, with state bounded by a watermark.
+def first_deliveries(rows: DataFrame) -> DataFrame:
+    """(_id, first): the delivery of every envelope id that was written first.
 
-    Re-sent records arrive within days of the original, so ids are remembered
-    only for ``delay`` of write time; the state store then drops them.  Rows
-    without an id or a write time are left out (the dedupe job rejects them).
+    Deliveries without a write time come after those with one; equal times are
+    told apart by the record itself, so the choice does not depend on row order.
     """
-    rows = stream.where(F.col("_id").isNotNull() & F.col("ingest_ts").isNotNull()).withColumn(
-        "__ts", F.col("ingest_ts").cast("timestamp")
-    )
-    return (
-        rows.withWatermark("__ts", delay)
-        .dropDuplicatesWithinWatermark(["_id"])
-        .select(
-            "_id",
-            "log_file",
-            *[F.col(f"_source.{f}").alias(f) for f in ("Contract", "Mac", "AppName", "TotalDuration")],
-            "ingest_ts",
-        )
-    )
+    return rows.groupBy("_id").agg(F.min("first").alias("first"))
 
 
-def run_first_records_stream(stream: DataFrame, paths: StreamPaths, delay: str = "4 days") -> DataFrame:
-    """Append the first delivery of every id to the output; return what was written."""
-    firsts = first_records_stream(stream, delay)
+def run_first_records_stream(stream: DataFrame, paths: StreamPaths) -> DataFrame:
+    """The first delivery of every envelope id, however late it arrives.
+
+    Each micro-batch writes its own first deliveries; reading merges them.  The
+    stream keeps no state, and no id with a delivery is lost.  Rows without an
+    id are left to the dedupe job, which rejects them.
+    """
+    fields = [F.col(f"_source.{f}").alias(f) for f in ("Contract", "Mac", "AppName", "TotalDuration")]
+    delivery = F.struct(F.col("ingest_ts").isNull().alias("untimed"), "ingest_ts", "log_file", *fields)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("errorifexists").parquet(batch_folder(paths.output, batch_id))
+        rows = batch.where(F.col("_id").isNotNull()).select("_id", delivery.alias("first"))
+        first_deliveries(rows).write.mode("errorifexists").parquet(batch_folder(paths.output, batch_id))
 
-    _run(firsts.writeStream.outputMode("append").foreachBatch(write), paths.checkpoint)
-    return one_attempt_per_batch(stream.sparkSession.read.parquet(paths.output)).drop("batch_id")
+    _run(stream.writeStream.foreachBatch(write), paths.checkpoint)
+    return first_deliveries(read_batches(stream.sparkSession, paths.output)).select(
+        "_id", *[f"first.{c}" for c in ("log_file", "Contract", "Mac", "AppName", "TotalDuration", "ingest_ts")]
+    )
 
 
 # --- hourly totals by write time, dropping records that arrive too late ------
@@ -216,7 +208,7 @@ def hourly_late_drop_stream(
     """Event-time windows of one hour on ``ingest_ts`` with a watermark.
 
     A record whose hour closed more than ``lateness`` before the latest
-    ``ingest_ts`` seen is dropped; each hour is emitted once, when it closes.
+    ``ingest_ts`` seen is dropped.
     """
     rows = stream.where(F.col("_source").isNotNull() & F.col("ingest_ts").isNotNull()).select(
         F.col("ingest_ts").cast("timestamp").alias("ts"),
@@ -243,14 +235,18 @@ def hourly_late_drop_stream(
 def run_hourly_late_drop_stream(
     stream: DataFrame, catalog: DataFrame | None, paths: StreamPaths, lateness: str = "2 hours"
 ) -> DataFrame:
+    """Run to the end of the available input; return all hours, those still open included.
+
+    Every micro-batch writes the hours that it changed, and the last value counts.
+    """
     agg = hourly_late_drop_stream(stream, catalog, lateness)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("errorifexists").parquet(batch_folder(paths.output, batch_id))
 
-    _run(agg.writeStream.outputMode("append").foreachBatch(write), paths.checkpoint)
-    out = one_attempt_per_batch(stream.sparkSession.read.parquet(paths.output))
-    return out.drop("batch_id")
+    _run(agg.writeStream.outputMode("update").foreachBatch(write), paths.checkpoint)
+    last = F.max_by(F.struct("events", "total_duration"), "batch_id").alias("last")
+    return read_batches(stream.sparkSession, paths.output).groupBy("hour_start", "category").agg(last).select("hour_start", "category", "last.*")
 
 
 # --- jobs over the tables -------------------------------------------------
