@@ -10,9 +10,12 @@ link between different texts is lost:
 * The list of a shingle is split into blocks by set size, and within them the
   positions of a shared shingle bound the overlap. Blocks and pairs that can't
   reach the threshold are skipped.
-* In each block all sets are first compared with one pivot. A set linked to it
-  takes over its group, and then only sets of different groups are compared. A
+* In each block one set is the pivot. Every set is first compared with the smallest
+  of its pivots, and takes over the group of one it is linked to; then sets are
+  compared with pivots of other groups, and last with all sets of other groups. A
   large group of copies so costs one comparison for each member, not for each pair.
+* Sets have a sketch of ``4 * 64`` bits that gives a lower bound of how many shingles
+  two sets don't share. Pairs beyond what the threshold allows are never compared.
 
 Words are runs of characters other than blank, tab, line feed, vertical tab, form
 feed and return; A to Z count as a to z. Defined results: a text with fewer than
@@ -72,6 +75,16 @@ def node_of(shingles: np.ndarray) -> int:
     return int(mix(np.array([shingles.sum(dtype=_U) + _U(len(shingles))], dtype=_U)).view(np.int64)[0]) or 1
 
 
+def sketch(shingles: np.ndarray) -> np.ndarray:
+    """Whether the number of shingles with each of 256 codes is odd, as four numbers.
+
+    A shingle that only one of two sets has changes one bit, so two sketches
+    differ in no more bits than there are such shingles.
+    """
+    odd = np.bincount((shingles & _U(255)).astype(np.int64), minlength=256) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def _table(columns: dict[str, tuple[list, type]]) -> pa.RecordBatch:
     joined = {k: np.concatenate(v) if v else np.zeros(0) for k, (v, _) in columns.items()}
     return pa.RecordBatch.from_arrays([pa.array(joined[k].astype(t)) for k, (_, t) in columns.items()], list(columns))
@@ -110,6 +123,12 @@ def _can_match(a: str, b: str) -> Column:
     return _sizes_match(n, m) & (100 * shared >= PERCENT * (n + m - shared))
 
 
+def _sketches_match(a: str, b: str) -> Column:
+    """Whether the sketches leave room for enough common shingles."""
+    differ = sum((F.bit_count(F.col(f"{a}.s{i}").bitwiseXOR(F.col(f"{b}.s{i}"))) for i in range(4)), F.lit(0))
+    return (100 + PERCENT) * differ <= (100 - PERCENT) * (F.col(f"{a}.n") + F.col(f"{b}.n"))
+
+
 def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """Of the pairs (a, b) those whose sets are similar enough."""
     both = pairs.join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("x")), "a").join(sets.select(F.col("node").alias("b"), F.col("shingles").alias("y")), "b")
@@ -143,9 +162,9 @@ def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
 
     def describe(batches):
         for batch in slices(batches, text):
-            found = [(node_of(s), len(s)) for s in shingle_sets(batch.column(text))]
-            node, n = np.array(found, dtype=np.int64).reshape(-1, 2).T
-            yield pa.RecordBatch.from_arrays([batch.column("__key"), pa.array(node), pa.array(n)], ["__key", "node", "n"])
+            found = [(node_of(s), len(s), *sketch(s)) for s in shingle_sets(batch.column(text))]
+            numbers = np.array(found, dtype=np.int64).reshape(-1, 6).T
+            yield pa.RecordBatch.from_arrays([batch.column("__key"), *map(pa.array, numbers)], ["__key", "node", "n", "s0", "s1", "s2", "s3"])
 
     def rarest(s: np.ndarray) -> np.ndarray:
         """The shingles of which similar sets share one."""
@@ -186,35 +205,41 @@ def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
         table.write.parquet(path)
         return spark.read.parquet(path)
 
-    described = stored(docs.mapInArrow(describe, "__key bigint, node bigint, n bigint"), "sets")
+    described = stored(docs.mapInArrow(describe, "__key bigint, node bigint, n bigint, s0 bigint, s1 bigint, s2 bigint, s3 bigint"), "sets")
     entries = docs.select(text).mapInArrow(index, "token bigint, node bigint, n int, at int").withColumn("band", F.floor(F.log(F.col("n")) / F.log(F.lit(100 / PERCENT))).cast("int"))
     # which shingles two different sets have is found by short hashes, which may keep a few too many
     shared = docs.select(text).mapInArrow(tokens, "short int, node bigint").groupBy("short").agg(F.min("node").alias("least"), F.max("node").alias("most")).where("least < most").select("short")
     listed = stored(entries.join(shared, F.shiftright("token", 32).cast("int") == F.col("short")).drop("short").distinct(), "lists")
 
-    # all sets against one pivot in each block of a list
+    first = described.where("node != 0").groupBy("node").agg(F.min("__key").alias("__key"), *[F.first(c).alias(c) for c in ("n", "s0", "s1", "s2", "s3")])
+
+    # all sets against the pivots of their blocks, the smallest one first
     pivot = listed.groupBy("token", "band").agg(F.min(F.struct("node", "n", "at")).alias("b"))
     near = listed.select("token", "band", F.struct("node", "n", "at").alias("a")).join(pivot, ["token", "band"])
-    tried = stored(near.where((F.col("a.node") != F.col("b.node")) & _can_match("a", "b")).select(F.col("a.node").alias("a"), F.col("b.node").alias("b")).distinct(), "pivots")
+    tried = near.where((F.col("a.node") != F.col("b.node")) & _can_match("a", "b")).select(F.col("a.node").alias("a"), F.col("b.node").alias("b")).distinct()
+    x, y = (first.select(F.col("node").alias(end), F.struct("n", "s0", "s1", "s2", "s3").alias(name)) for end, name in (("a", "x"), ("b", "y")))
+    tried = stored(tried.join(x, "a").join(y, "b").where(_sketches_match("x", "y")).select("a", "b"), "pivots")
     known = listed.select("node").distinct()
-    first = described.where("node != 0").groupBy("node").agg(F.min("__key").alias("__key"))
 
     def verified(pairs: DataFrame) -> DataFrame:
         """The links among ``pairs``; only sets that occur in a pair are built and moved."""
         ends = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-        wanted = first.join(ends, "node", "left_semi")
+        wanted = first.join(ends, "node", "left_semi").select("node", "__key")
         shingles = docs.join(wanted, "__key").select("node", text).mapInArrow(sets, "node bigint, shingles binary")
         return stored(_verified(pairs, stored(shingles, "shingles")), "links")
 
-    links = verified(tried)
+    links = verified(tried.groupBy("a").agg(F.min("b").alias("b")))
+    parts = _groups(known, links)
+    apart = tried.join(parts.select(F.col("node").alias("a"), F.col("part").alias("p")), "a").join(parts.select(F.col("node").alias("b"), F.col("part").alias("q")), "b").where("p != q")
+    links = links.unionByName(verified(stored(apart.select("a", "b"), "pairs")))
     parts = _groups(known, links)
 
     # what is left: sets of different groups
     split = listed.join(parts, "node")
     open_lists = split.groupBy("token").agg(F.min("part").alias("p"), F.max("part").alias("q")).where("p < q").select("token")
-    split = split.join(open_lists, "token").select("token", "band", F.struct("node", "n", "at", "part").alias("a"))
+    split = split.join(open_lists, "token").join(first.drop("__key", "n"), "node").select("token", "band", F.struct("node", "n", "at", "part", "s0", "s1", "s2", "s3").alias("a"))
     other = split.select("token", F.explode(F.array(F.col("band"), F.col("band") + 1)).alias("band"), (F.col("band")).alias("own"), F.col("a").alias("b"))
-    rest = split.join(other, ["token", "band"]).where((F.col("a.part") != F.col("b.part")) & ((F.col("own") != F.col("band")) | (F.col("a.node") < F.col("b.node"))) & _can_match("a", "b"))
+    rest = split.join(other, ["token", "band"]).where((F.col("a.part") != F.col("b.part")) & ((F.col("own") != F.col("band")) | (F.col("a.node") < F.col("b.node"))) & _can_match("a", "b") & _sketches_match("a", "b"))
     pairs = rest.select(F.least("a.node", "b.node").alias("a"), F.greatest("a.node", "b.node").alias("b")).distinct()
     more = verified(stored(pairs, "pairs"))
     parts = _groups(known, links.unionByName(more))
