@@ -115,7 +115,7 @@ def test_churn_model_beats_chance_on_held_out_contracts(spark, sf001):
     from viewstat.plans.profiles import run_contract_profile
     from viewstat.sources.tables import read_table
 
-    data = segments.churn_features(run_contract_profile(spark, sf001), read_table(spark, sf001, "contracts"))
+    data = segments.churn_features(run_contract_profile(spark, sf001), read_table(spark, sf001, "contracts")).where("label IS NOT NULL")
     train, test = data.randomSplit([0.7, 0.3], seed=11)
     model = segments.churn_model(train)
     auc = BinaryClassificationEvaluator(labelCol="label").evaluate(model.transform(test))
