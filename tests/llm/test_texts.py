@@ -10,6 +10,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from corpus_pipeline import mixed_domains
 from viewstat.llm import chat, fingerprints, language_model, languages, mixing, pieces, quality_rules, repeats, similar_sets, url_lists
 from viewstat.llm.arrays import minimizers, runs, stream
 
@@ -158,6 +159,27 @@ def test_mixture_meets_its_targets(spark):
     assert {r.rate for r in alone.collect()} == {1.0}
 
 
+def test_rare_toxic_text_costs_no_clean_documents(spark, tmp_path):
+    # invented words stand for clean, poor and toxic text
+    kinds = ["toxic" if i % 200 == 0 else "poor" if i % 100 == 1 else "good" for i in range(6000)]
+    words = {"good": "alpha beta gamma", "poor": "click here now", "toxic": "delta omega sigma"}
+    docs = spark.createDataFrame([(i, f"{words[k]} " * (5 + i % 3) + str(i)) for i, k in enumerate(kinds)], "doc_id long, text string")
+    marks = spark.createDataFrame([(i, int(k == "good"), int(k == "toxic")) for i, k in enumerate(kinds)], "doc_id long, quality int, toxic int")
+    marks.write.parquet(f"{tmp_path}/labels.parquet")
+    kept = Counter(kinds[r.doc_id] for r in mixed_domains(spark, docs, str(tmp_path)).collect())
+    assert kept["good"] == kinds.count("good")
+    assert kept["toxic"] <= 0.01 * kept.total() and kept["poor"] <= 0.04 * kept.total()
+
+
+def test_mixture_limits():
+    limited = [False, True, True]
+    (good, _), poor, toxic = mixing.goals([985.0, 10.0, 5.0], [0.95, 0.04, 0.01], limited)
+    assert good >= 985 and poor[0] == 10 < poor[1] and toxic[0] == 5 < toxic[1]
+    ends = mixing.goals([770.0, 110.0, 120.0], [0.95, 0.04, 0.01], limited)
+    assert [low / sum(x for x, _ in ends) for low, _ in ends] == pytest.approx([0.95, 0.04, 0.01])
+    assert mixing.goals([0.0, 0.0, 5.0], [0.95, 0.04, 0.01], limited)[2][0] >= 5
+
+
 def test_chat_layouts_come_back(spark):
     text = "</s>[INST] <|end|>\n <\\|turn|> ok [/INST]"  # made up to look like the marks of a template
     rows = spark.createDataFrame([(1, 1, "assistant", text, 0), (1, 0, "user", None, 0)], "id long, turn long, role string, text string, extra long")

@@ -3,7 +3,9 @@
 A table of labels teaches a classifier, which gives each document a probability
 of belonging to each domain. Projected gradient descent then finds a rate of use
 for every document, never below 0, so that the expected tokens of each domain
-match the target weights. Everything is a DataFrame expression; what reaches the
+match the target weights. The shares of ``LIMITED`` domains are upper limits:
+where their text is rarer, all of it is used and the mixture gets no smaller for
+it. Everything is a DataFrame expression; what reaches the
 driver are sums with a few numbers for each domain.
 
 Rates follow from the residuals so far: the rate of a document is a fold over
@@ -46,6 +48,8 @@ TOLERANCE = 5e-3
 
 #: Share of the tokens of each domain in the mixture.
 TARGETS = {"good": 0.95, "poor": 0.04, "toxic": 0.01}
+#: Domains that nobody wants more of: their share may fall short of the target.
+LIMITED = ("poor", "toxic")
 
 
 @dataclass(frozen=True)
@@ -186,13 +190,39 @@ def rate(residuals: list[list[float]]) -> Column:
     return F.aggregate(_array(residuals, "array<array<double>>"), F.struct(F.lit(1.0).alias("rate"), F.lit(1.0).alias("ahead")), move)
 
 
-def fit_rates(documents: DataFrame, names: tuple[str, ...], targets: dict[str, float], repeat: bool = False) -> list[list[float]]:
+def goals(have: list[float], share: list[float], limited: list[bool], repeat: bool = False) -> list[tuple[float, float]]:
+    """The fewest and the most tokens of each domain in the mixture, from its tokens in the corpus.
+
+    The mixture is as large as the corpus with ``repeat``, or else as large as it
+    can be without using a wanted domain more than once. A limited domain with
+    fewer tokens than its share lies between these and the share. Without tokens
+    of a wanted domain, limited ones count as wanted.
+    """
+    if not any(h and s for h, s, few in zip(have, share, limited) if not few):
+        limited = [False] * len(have)
+    wanted = [s if h and not few else 0.0 for h, s, few in zip(have, share, limited)]
+    if not sum(wanted):
+        return [(h, h) for h in have]
+
+    def rare(size: float) -> float:
+        return sum(min(h, s * size) for h, s, few in zip(have, share, limited) if few)
+
+    if repeat:
+        size = sum(have)
+        unit = (size - rare(size)) / sum(wanted)
+    else:
+        unit = ROOM * min(h / w for h, w in zip(have, wanted) if w)
+        size = unit * sum(share)
+        for _ in range(ROUNDS):  # limited domains that fall short make the whole smaller, and so the limits
+            size = unit * sum(wanted) + rare(size)
+    return [(min(h, s * size), s * size) if few else (unit * w, unit * w) for h, s, w, few in zip(have, share, wanted, limited)]
+
+
+def fit_rates(documents: DataFrame, names: tuple[str, ...], targets: dict[str, float], repeat: bool = False, limited: tuple[str, ...] = LIMITED) -> list[list[float]]:
     """Residuals of every round, from ``n_tokens`` and ``membership``; :func:`rate` turns them into rates.
 
     The squared error is weighted with one over a domain's tokens. With the
     documents weighted by their tokens, a step of length 1 then always descends.
-    The mixture is as large as the corpus with ``repeat``, or else as large as it
-    can be without using a domain more than once.
     """
 
     def totals(of: str) -> list[float]:
@@ -205,10 +235,10 @@ def fit_rates(documents: DataFrame, names: tuple[str, ...], targets: dict[str, f
     if not whole or not sum(have):
         return []
     share = [targets.get(n, 0.0) / whole for n in names]
-    size = sum(have) if repeat else ROOM * min(h / s for h, s in zip(have, share) if s and h)
+    ends = goals(have, share, [n in limited for n in names], repeat)
     for k in range(ROUNDS):
         used = totals("ahead")
-        step = [(u - size * s) / h if h else 0.0 for u, s, h in zip(used, share, have)]
+        step = [(u - min(max(u, low), high)) / h if h else 0.0 for u, (low, high), h in zip(used, ends, have)]
         if max(map(abs, step)) < TOLERANCE:
             break
         residuals.append([*step, k / (k + 3)])
@@ -228,10 +258,19 @@ def draw(table: DataFrame, key: str = "doc_id", repeat: bool = False) -> DataFra
 
 
 def mix(
-    documents: DataFrame, labels: DataFrame, targets: dict[str, float] | None = None, key: str = "doc_id", text: str = "text", repeat: bool = False, keep_text: bool = True
+    documents: DataFrame,
+    labels: DataFrame,
+    targets: dict[str, float] | None = None,
+    key: str = "doc_id",
+    text: str = "text",
+    repeat: bool = False,
+    keep_text: bool = True,
+    limited: tuple[str, ...] = LIMITED,
 ) -> tuple[DataFrame, DomainModel]:
     """``documents`` with n_tokens, membership and rate; ``labels`` has ``key`` and ``domain``.
 
+    The targets of ``limited`` domains are upper limits.
+
     Without ``keep_text`` the result has no text, and the memberships are worked
     out once and kept in the executors' storage.
     """
@@ -244,7 +283,7 @@ def mix(
     if not keep_text:
         found = reuse(found.drop(text))
     counted = reuse(found.groupBy("membership").agg(F.sum("n_tokens").alias("n_tokens")))
-    residuals = fit_rates(counted, model.names, targets or TARGETS, repeat)
+    residuals = fit_rates(counted, model.names, targets or TARGETS, repeat, limited)
     counted.unpersist()
     # a filter on the rate would otherwise be moved below it, with a copy of all that leads to it
     unmoved = F.rand(0) * 0
