@@ -63,6 +63,33 @@ def test_repeats_match_all_strings(docs, nothing, monkeypatch):
     assert repeats.remove_repeats(nothing).count() == 0
 
 
+def strings_removed(texts, length=50):
+    first, left = {}, {}
+    for i, text in enumerate(texts):
+        gone = bytearray(len(text))
+        for at in range(len(text) - length + 1):
+            if first.setdefault(text[at : at + length], i) < i:
+                gone[at : at + length] = b"\1" * length
+        left[i] = "".join(c for c, g in zip(text, gone) if not g)
+    return left
+
+
+def test_repeats_across_steps_match_all_strings(spark):
+    # random letters stand for texts with passages in common; some texts are whole copies
+    rng = np.random.default_rng(3)
+    passages = ["".join(rng.choice(list("abcdefgh "), n)) for n in range(50, 70)]
+    texts = []
+    for i in range(240):
+        fill = ["".join(rng.choice(list("abcdefgh "), n)) for n in rng.integers(0, 40, 3)]
+        texts.append(texts[int(rng.integers(i))] if i % 5 == 4 else fill[0] + passages[rng.integers(20)] + fill[1] + passages[rng.integers(20)] + fill[2])
+    rows = [(i, t) for i, t in enumerate(texts)]
+    expected = strings_removed(texts)
+    for seed in range(2):
+        docs = spark.createDataFrame([rows[i] for i in np.random.default_rng(seed).permutation(len(rows))], "doc_id long, text string")
+        found = repeats.remove_repeats(docs, step=150).collect()
+        assert {r.doc_id: bytes(r.kept).decode() for r in found} == expected
+
+
 def test_winnowing_matches_every_window():
     rng = np.random.default_rng(1)
     texts = ["".join(rng.choice(list("ab "), n)) for n in (0, 1, 4, 5, 9, 12, 40, 300)]

@@ -150,7 +150,7 @@ def runs(data: np.ndarray, length: int) -> np.ndarray:
     return mix(whole.copy())
 
 
-def window_runs(data: np.ndarray, offsets: np.ndarray, k: int, window: int) -> Iterator[tuple]:
+def window_runs(data: np.ndarray, offsets: np.ndarray, k: int, window: int, step: int = STEP) -> Iterator[tuple]:
     """Which ``k``-gram is the smallest of each window of ``window`` grams, step by step.
 
     Gives for each step its start, its bytes, its grams with their positions, how
@@ -159,15 +159,17 @@ def window_runs(data: np.ndarray, offsets: np.ndarray, k: int, window: int) -> I
     ones. Windows never reach over the end of a text.
 
     A gram is a 44-bit hash with its position in the step, counted down, in the
-    low 20 bits, so one minimum finds both.
+    low 20 bits, so one minimum finds both. A step has fewer than ``step`` bytes,
+    ``STEP`` at most; windows with the same gram on both sides of its end are
+    given in two parts.
     """
     sizes = np.diff(offsets)
     full = sizes >= k + window - 1
     begin, final = offsets[:-1][full], (offsets[1:] - k - window + 1)[full]
     low = _U(STEP - 1)
-    reach = STEP - k - window + 1
+    reach = step - k - window + 1
     for lo in range(0, len(data) - k + 1, reach):
-        part = data[lo : lo + STEP - 1]
+        part = data[lo : lo + step - 1]
         grams = runs(part, k)
         grams &= ~low
         grams |= low - np.arange(len(grams), dtype=_U)

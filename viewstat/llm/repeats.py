@@ -36,7 +36,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from viewstat.llm.arrays import mix, ranges, runs, stream, window_runs
+from viewstat.llm.arrays import STEP, mix, ranges, runs, stream, window_runs
 
 LENGTH = 50
 K = 32
@@ -87,17 +87,35 @@ def common_strings(text: np.ndarray, length: int = LENGTH) -> tuple[np.ndarray,
     return order, np.cumsum(new) - 1
 
 
-def _stretches(data: np.ndarray, offsets: np.ndarray, length: int) -> Iterator[tuple[np.ndarray, ...]]:
+def _stretches(data: np.ndarray, offsets: np.ndarray, length: int, step: int) -> Iterator[tuple[np.ndarray, ...]]:
     """(anchor, key, first, last) for runs of strings with the same anchor, step by step.
 
     The strings start from ``first`` to ``last``. The key is a hash of all bytes
     of the stretch: of its first and its last string, which overlap.
+
+    A run that reaches over the end of a step is put together first, so a text has
+    the same stretches wherever it lies in ``data``.
     """
-    for lo, part, _, _, first, last, gram in window_runs(data, offsets, K, length - K + 1):
-        if len(first):
-            whole = runs(part, length)
-            key = mix(whole[first] * _U(0x9E3779B97F4A7C15) + whole[last] + (last - first).astype(_U))
-            yield gram >> _U(20), key, first + lo, last + lo
+
+    def keyed(anchor, _, first, last, head, tail):
+        return anchor, mix(head * _U(0x9E3779B97F4A7C15) + tail + (last - first).astype(_U)), first, last
+
+    held = None
+    for lo, part, _, _, first, last, gram in window_runs(data, offsets, K, length - K + 1, step):
+        if not len(first):
+            continue
+        whole = runs(part, length)
+        place = lo - (gram & _U(STEP - 1)).astype(np.int64)
+        found = [gram >> _U(20), place, first + lo, last + lo, whole[first], whole[last]]
+        if held and held[1][0] == place[0]:
+            found[2][0], found[4][0] = held[2][0], held[4][0]
+        elif held:
+            found = [np.concatenate(x) for x in zip(held, found)]
+        held = [x[-1:] for x in found]
+        if len(found[0]) > 1:
+            yield keyed(*[x[:-1] for x in found])
+    if held:
+        yield keyed(*held)
 
 
 def _copies(docs: DataFrame, key: str, text: str, length: int) -> DataFrame:
@@ -126,11 +144,11 @@ def _unpacked(values: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data.tobytes(), np.uint32), offsets // 4
 
 
-def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", length: int = LENGTH, characters: bool = False) -> DataFrame:
+def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", length: int = LENGTH, characters: bool = False, step: int = STEP) -> DataFrame:
     """``docs`` without ``text``, but with kept (its remaining bytes), n_bytes, n_removed and n_spans.
 
     With ``characters`` a character goes if any of its bytes does, so that what is
-    left is valid text.
+    left is valid text. Blocks hash ``step`` bytes at a time.
     """
     parts = 1 + int((docs.agg(F.sum(F.octet_length(text))).first()[0] or 0) / BLOCK_BYTES)
     docs = docs.drop("kept", "n_bytes", "n_removed", "n_spans", "__block")
@@ -148,7 +166,7 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", len
             return pa.table({"bucket": pa.array([], pa.int32()), "block": pa.array([], pa.int32()), "anchors": pa.array([], pa.binary())})
         block = table.column("__block")[0].as_py()
         data, offsets, _ = _block(without_copies(table, others), key, text)
-        found = [np.unique(gram >> _U(20)) for *_, gram in window_runs(data, offsets, K, length - K + 1)]
+        found = [np.unique(gram >> _U(20)) for *_, gram in window_runs(data, offsets, K, length - K + 1, step)]
         to, rest = bucket(np.unique(np.concatenate(found)) if found else np.zeros(0, _U))
         order = np.argsort(to, kind="stable")
         to, rest = to[order], rest[order]
@@ -178,7 +196,7 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", len
         rest, starts = _unpacked(others.column("anchors"))
         known = np.sort(np.repeat(np.asarray(others.column("bucket")).astype(np.int64), np.diff(starts)) << 32 | rest)
         found = []
-        for anchor, code, first, last in _stretches(data, offsets, length):
+        for anchor, code, first, last in _stretches(data, offsets, length, step):
             to, rest = bucket(anchor)
             found.append((anchor, code, first, last, ids[_owner(offsets, first)], to, _member(to << 32 | rest, known)))
         columns = [np.concatenate(x) for x in zip(*found)] if found else [np.zeros(0, np.int64)] * 7
@@ -270,7 +288,7 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", len
         code, at, n, least = code[order], at[order], n[order], least[order]
         edge = np.zeros(len(data) + 1, dtype=np.int32)
         if len(code):
-            for _, own, first, _ in _stretches(data, offsets, length):
+            for _, own, first, _ in _stretches(data, offsets, length, step):
                 own = own.view(np.int64)
                 a, b = np.searchsorted(code, own, side="left"), np.searchsorted(code, own, side="right")
                 pick = ranges(a, b - a)
