@@ -172,6 +172,16 @@ def test_languages_are_told_apart(spark, docs, nothing, sf0001):
     assert languages.identify(nothing, model).count() == 0
 
 
+def test_unlearned_languages_are_rejected(spark, sf0001):
+    table = spark.read.parquet(f"{sf0001}/documents.parquet").select("doc_id", "text", "lang")
+    short = spark.createDataFrame([(-1, "A.", "en"), (-2, "B.", "es"), (-3, "C.", "fr")], table.schema)  # made up: texts without a trigram
+    test = F.col("doc_id") % 3 == 0
+    model = languages.fit_languages(table.where(~test & (F.col("lang") != "de")).union(short))
+    found = languages.identify(table.where(test | (F.col("lang") == "de")), model)
+    accepted = dict(found.groupBy(F.col("lang") == "de").agg(F.avg(F.col("accepted").cast("double"))).collect())
+    assert accepted[True] < 0.05 and accepted[False] > 0.95
+
+
 def test_mixture_meets_its_targets(spark):
     # invented word lists stand for two domains
     rows = [(i, ("alpha beta gamma " if i % 4 else "delta omega sigma ") * (5 + i % 3)) for i in range(400)]
