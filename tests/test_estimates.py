@@ -76,11 +76,12 @@ def test_exact_quantiles_on_odd_values(spark):
 
 
 def test_sampled_totals_are_exact_at_full_fraction(spark, sf001):
-    from viewstat.plans.profiles import profile_events
+    from viewstat.sources.tables import payload_rows, read_table
 
     _, exact = duck_rows(sf001, estimates.CATEGORY_USABLE_TOTALS_SQL)
     exact = {r[0]: r for r in exact}
-    full = estimates.sampled_category_totals(profile_events(spark, sf001), fraction=1.0).collect()
+    log, catalog = (read_table(spark, sf001, name) for name in ("view_log", "app_catalog"))
+    full = estimates.sampled_category_totals(payload_rows(log), catalog, fraction=1.0).collect()
     assert {r.category for r in full} == set(exact)
     for r in full:
         assert r.estimated_events == exact[r.category][1]

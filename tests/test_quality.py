@@ -63,6 +63,15 @@ def test_method_agreement_flags_only_nan_days(spark):
     assert [(r.Contract, r.differs) for r in out] == [("A", "Phim Truyện,Most_Watched,Customer_Taste")]
 
 
+def test_quarantine_by_hand(spark):
+    # made-up lines: one of each kind, in the order in which reasons count
+    payload = "struct<Contract:string,Mac:string,AppName:string,TotalDuration:string>"
+    rows = [("f", "1", None, "{x"), ("f", "2", None, None), ("f", "3", (None, "m", "VOD", "x"), None), ("f", "4", ("C", "m", "VOD", "1,5"), None), ("f", "5", ("C", None, None, None), None)]
+    clean, bad = quality.split_quarantine(spark.createDataFrame(rows, f"log_file string, _id string, _source {payload}, _corrupt_record string"))
+    assert sorted(tuple(r) for r in bad.collect()) == [("f", "1", "malformed", "{x"), ("f", "2", "no_payload", None), ("f", "3", "no_contract", None), ("f", "4", "bad_duration", None)]
+    assert [r["_id"] for r in clean.collect()] == ["5"]
+
+
 def test_quarantine_job_writes_table_and_profiles_clean_rows(spark, sf001, tmp_path):
     from viewstat.sources.tables import read_table
 

@@ -46,6 +46,17 @@ def test_households_match_union_find(spark, sf001):
     assert any(size > 1 for _, size in got.values())
 
 
+def test_a_model_can_be_scored_after_a_csv_write(spark, sf0001, tmp_path):
+    from viewstat.plans.profiles import run_contract_profile
+    from viewstat.sinks import write_csv
+    from viewstat.sources.tables import read_table
+
+    profile = run_contract_profile(spark, sf0001)
+    assert write_csv(profile, str(tmp_path / "csv")).written
+    features = segments.churn_features(profile, read_table(spark, sf0001, "contracts"))
+    assert segments.churn_model(features).transform(features).count() == features.count()
+
+
 def _shares(sf001):
     sql = f"""WITH p AS ({CONTRACT_PROFILE_SQL}),
     t AS (SELECT *, "Truyền Hình" + "Phim Truyện" + "Giải Trí" + "Thiếu Nhi" + "Thể Thao" AS total FROM p

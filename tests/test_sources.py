@@ -173,11 +173,35 @@ def test_csv_sink_round_trip_and_overwrite(spark, edge_dir, tmp_path):
     assert read_csv(spark, out, prof.schema).count() == 9
 
 
+def test_an_empty_log_folder_gives_a_typed_empty_table(spark, tmp_path):
+    found = json_logs.scan_json(spark, f"{tmp_path}/*.json")
+    assert found.columns == ["log_file", *json_logs.LOG_SCHEMA.names] and found.count() == 0
+    with pytest.raises(Exception):
+        json_logs.scan_json(spark, f"{tmp_path}/20240101.json").count()
+
+
+def test_a_csv_write_evaluates_its_input_once(spark, tmp_path):
+    from viewstat.sinks.files import read_csv, write_csv
+
+    seen = spark.sparkContext.accumulator(0)
+
+    def count(rows):
+        for row in rows:
+            seen.add(1)
+            yield row
+
+    table = spark.createDataFrame(spark.range(50).rdd.mapPartitions(count), "id long")
+    out = str(tmp_path / "once")
+    assert write_csv(table, out).rows == 50 and seen.value == 50
+    assert not write_csv(table.where("id < 0"), out).written
+    assert len(os.listdir(out)) == 1 and read_csv(spark, out, table.schema).count() == 50
+
+
 def test_csv_keeps_blanks_empty_strings_and_nulls(spark, tmp_path):
     from viewstat.sinks.files import read_csv, write_csv
 
-    # made-up values: empty, null, padded, and with a quote and a comma
-    df = spark.createDataFrame([("", 1), (None, 2), (" a ", 3), ('q"uo,te', 4)], "c string, n int")
+    # made-up values: empty, null, padded, with a quote and a comma, and with a line end
+    df = spark.createDataFrame([("", 1), (None, 2), (" a ", 3), ('q"uo,te', 4), ("two\nlines", 5)], "c string, n int")
     out = str(tmp_path / "odd")
     write_csv(df, out)
     assert sorted(read_csv(spark, out, df.schema).collect(), key=lambda r: r.n) == sorted(df.collect(), key=lambda r: r.n)

@@ -96,6 +96,20 @@ def test_hourly_stream_drops_only_late_rows(spark, sf0001, log_and_days, tmp_pat
     assert sum(r.events for r in rows) < sum(batch.values())
 
 
+def test_late_records_are_dropped_in_a_single_batch(spark, tmp_path):
+    # made-up records: (file, write time); the limit is two hours before the file's day
+    times = [("20240302.json", "2024-03-02 00:10"), ("20240302.json", "2024-03-01 22:00"), ("20240302.json", "2024-03-01 21:59"), ("20240301.json", "2024-03-01 21:59"), ("odd", "2024-03-01 21:00")]
+    rows = spark.createDataFrame(times, "log_file string, t string").selectExpr(
+        "log_file", "'i' AS _index", "'t' AS _type", "t AS _id", "named_struct('Contract', 'C', 'Mac', 'm', 'AppName', 'VOD', 'TotalDuration', '5') AS _source",
+        "CAST(t AS timestamp_ntz) AS ingest_ts", "CAST(NULL AS string) AS _corrupt_record",
+    )
+    rows.coalesce(1).write.parquet(str(tmp_path / "src"))
+    got = jobs.run_hourly_late_drop_stream(jobs.read_log_stream(spark, str(tmp_path / "src")), None, jobs.StreamPaths.under(str(tmp_path / "h")))
+    assert sorted((str(r.hour_start), r.events, r.total_duration) for r in got.collect()) == [
+        ("2024-03-01 21:00:00", 2, 10.0), ("2024-03-01 22:00:00", 1, 5.0), ("2024-03-02 00:00:00", 1, 5.0)
+    ]
+
+
 def test_first_records_stream_keeps_one_row_per_id(spark, log_and_days, tmp_path):
     vl, days = log_and_days
     src = str(tmp_path / "src")

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from viewstat.functions.dates import log_date
 from viewstat.functions.durations import usable_duration
+from viewstat.operators.events import classify_events
 from viewstat.operators.quantiles import exact_quantiles
 from viewstat.plans.profiles import profile_events
 from viewstat.plans.sql_fragments import EVENTS_SQL, USABLE
@@ -116,18 +117,18 @@ def heavy_hitter_contracts(payload: DataFrame, threshold: float = 0.01) -> DataF
 
 
 def sampled_category_totals(
-    classified: DataFrame, fraction: float = 0.1, seed: int = 17
+    payload: DataFrame, catalog: DataFrame | None, fraction: float = 0.1, seed: int = 17
 ) -> DataFrame:
     """Category totals estimated from a Bernoulli sample of log lines.
 
-    Each sampled line stands for 1/fraction lines.  ``total_duration_se`` is
-    the standard error of the estimated total under Bernoulli sampling:
-    sqrt((1 - p) / p^2 * sum of squared sampled values).
+    The sample is drawn first, so only its lines are classified and have their
+    duration parsed.  Each sampled line stands for 1/fraction lines.
+    ``total_duration_se`` is the standard error of the estimated total under
+    Bernoulli sampling: sqrt((1 - p) / p^2 * sum of squared sampled values).
     """
     p = float(fraction)
-    s = classified.sample(withReplacement=False, fraction=p, seed=seed).withColumn(
-        "v", usable_duration(F.col("duration"))
-    )
+    drawn = payload.select("AppName", "TotalDuration").sample(withReplacement=False, fraction=p, seed=seed)
+    s = classify_events(drawn, catalog).withColumn("v", usable_duration(F.col("duration")))
     per_cat = s.groupBy("category").agg(
         F.count(F.lit(1)).alias("sampled_rows"),
         F.coalesce(F.sum("v"), F.lit(0.0)).alias("sv"),
@@ -167,7 +168,7 @@ def run_heavy_hitter_contracts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_sampled_category_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sampled_category_totals(profile_events(spark, data_dir))
+    return sampled_category_totals(payload_rows(read_table(spark, data_dir, "view_log")), read_table(spark, data_dir, "app_catalog"))
 
 
 # --- result SQL (DuckDB) ----------------------------------------------------

@@ -171,7 +171,7 @@ def split_quarantine(view_log: DataFrame) -> tuple[DataFrame, DataFrame]:
 def quarantine_and_profile(
     view_log: DataFrame, catalog: DataFrame | None, quarantine_path: str
 ) -> DataFrame:
-    """Write quarantined rows to their own table and profile the clean rows."""
+    """Write quarantined rows to their own new table and profile the clean rows."""
     clean, bad = split_quarantine(view_log)
     bad.write.mode("errorifexists").parquet(quarantine_path)
     return contract_profile(log_events(clean, catalog))
@@ -256,11 +256,11 @@ def run_log_file_quality_report(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def run_quarantine_bad_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Writes the quarantine table under the shared work folder and reads it back."""
-    _, bad = split_quarantine(_view_log(spark, data_dir))
+    """The quarantine table; it and the profile of the clean rows are written under the shared work folder."""
     path = fresh_dir(spark, "quarantine")
-    bad.write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
+    profile = quarantine_and_profile(_view_log(spark, data_dir), read_table(spark, data_dir, "app_catalog"), f"{path}/rejected")
+    profile.write.parquet(f"{path}/profile")
+    return spark.read.parquet(f"{path}/rejected")
 
 
 def run_clean_contract_profile(spark: SparkSession, data_dir: str) -> DataFrame:

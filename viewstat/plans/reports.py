@@ -20,7 +20,8 @@ from viewstat.operators.ranking import global_rank, top_k_per_group
 from viewstat.plans.profiles import CONTRACT_PROFILE_SQL, profile_events, run_contract_profile
 from viewstat.plans.sql_fragments import EVENTS_SQL, USABLE
 from viewstat.sources.catalog import with_category
-from viewstat.sources.tables import payload_rows, read_table
+from viewstat.sources.json_logs import VIEW_LOG_SCHEMA
+from viewstat.sources.tables import PAYLOAD_FIELDS, payload_rows, read_table
 
 
 def _total_duration() -> F.Column:
@@ -172,7 +173,7 @@ def cast_duration(payload: DataFrame) -> DataFrame:
 
 def scan_envelope(view_log: DataFrame) -> DataFrame:
     """Every log row with the payload fields promoted and the envelope dropped."""
-    return view_log.select("log_file", "_source.*")
+    return view_log.select("log_file", *[F.col(f"_source.{f}").alias(f) for f in PAYLOAD_FIELDS])
 
 
 # --- jobs over the tables -------------------------------------------------
@@ -243,7 +244,7 @@ def run_run_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_scan_envelope(spark: SparkSession, data_dir: str) -> DataFrame:
-    return scan_envelope(_view_log(spark, data_dir))
+    return scan_envelope(read_table(spark, data_dir, "view_log", VIEW_LOG_SCHEMA))
 
 
 # --- result SQL (DuckDB) ----------------------------------------------------

@@ -9,9 +9,8 @@
 * JDBC appends (a re-run adds the rows again, as the stored profile table
   shows); the caller passes URL, table, driver and credentials.
 
-Both record the number of rows written with ``DataFrame.observe`` during the
-write itself, and both skip an empty result so that an earlier good output
-is not replaced with nothing.
+Both evaluate their input once, return the number of rows written, and leave an
+earlier good output in place when there is nothing to write.
 """
 
 from __future__ import annotations
@@ -20,10 +19,10 @@ import datetime
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from viewstat.functions.taxonomy import PLAIN_NAMES
+from viewstat.session import cut_lineage
 
 
 @dataclass
@@ -33,23 +32,27 @@ class SinkReport:
     location: str | None = None
 
 
-def _observed(df: DataFrame) -> tuple[DataFrame, Observation]:
-    obs = Observation("sink")
-    return df.observe(obs, F.count(F.lit(1)).alias("rows")), obs
-
-
 def new_run_folder(path: str) -> str:
     """A new run folder under ``path``; names sort by creation time."""
     stamp = datetime.datetime.now(datetime.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
     return f"{path.rstrip('/')}/run-{stamp}-{uuid.uuid4().hex[:8]}"
 
 
+def hadoop_path(spark, path: str):
+    """The Hadoop path of ``path`` and its file system."""
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return place, place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
 def write_csv(df: DataFrame, path: str, single_file: bool = False) -> SinkReport:
-    """Write ``df`` as the new current headed CSV result under ``path``, unless it is empty."""
-    if df.isEmpty():
-        return SinkReport(False, 0)
+    """Write ``df`` as the new current headed CSV result under ``path``, unless it is empty.
+
+    ``df`` is evaluated once. The rows are counted in the written files, and only
+    a run that has some gets the marker by which readers know a finished run; the
+    folder of an empty run is removed again.
+    """
+    spark = df.sparkSession
     out = df.repartition(1) if single_file else df
-    out, obs = _observed(out)
     target = new_run_folder(path)
     # keep blanks: contract codes may be padded, and trimming would merge them
     (
@@ -57,9 +60,17 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False) -> SinkReport
         .option("header", "true")
         .option("ignoreLeadingWhiteSpace", "false")
         .option("ignoreTrailingWhiteSpace", "false")
+        .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
         .csv(target)
     )
-    return SinkReport(True, int(obs.get["rows"]), target)
+    rows = _read_run(spark, target, df.schema).count()
+    folder, fs = hadoop_path(spark, target)
+    if not rows:
+        fs.delete(folder, True)
+        return SinkReport(False, 0)
+    marker, _ = hadoop_path(spark, f"{target}/_SUCCESS")
+    fs.create(marker, False).close()
+    return SinkReport(True, rows, target)
 
 
 # Spark writes an empty string as "" and a null as an empty field; reading
@@ -67,14 +78,24 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False) -> SinkReport
 _NO_NULL_MARKER = "\u0000"
 
 
+def _read_run(spark, folder: str, schema) -> DataFrame:
+    # a quoted value may hold line ends, so each part file is read as a whole
+    return (
+        spark.read.schema(schema)
+        .option("header", "true")
+        .option("multiLine", "true")
+        .option("nullValue", _NO_NULL_MARKER)
+        .csv(folder)
+    )
+
+
 def finished_writes(spark, pattern: str) -> list[str]:
     """The folders matching ``pattern`` whose write came to its end (one listing).
 
-    Spark adds ``_SUCCESS`` as the last file of a write; a folder without it was cut off.
+    ``_SUCCESS`` is the last file of a write; a folder without it was cut off.
     """
-    marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{pattern}/_SUCCESS")
-    found = marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(marker)
-    return sorted(status.getPath().getParent().toString() for status in found or [])
+    marker, fs = hadoop_path(spark, f"{pattern}/_SUCCESS")
+    return sorted(status.getPath().getParent().toString() for status in fs.globStatus(marker) or [])
 
 
 def latest_run(spark, path: str) -> str | None:
@@ -88,12 +109,7 @@ def read_csv(spark, path: str, schema) -> DataFrame:
     run = latest_run(spark, path)
     if run is None:
         return spark.createDataFrame([], schema)
-    return (
-        spark.read.schema(schema)
-        .option("header", "true")
-        .option("nullValue", _NO_NULL_MARKER)
-        .csv(run)
-    )
+    return _read_run(spark, run, schema)
 
 
 def plain_column_names(profile: DataFrame) -> DataFrame:
@@ -114,9 +130,10 @@ def write_jdbc(
     plain_names: bool = False,
 ) -> SinkReport:
     """Append ``df`` to a JDBC table (``properties`` holds user, password, driver)."""
-    if df.isEmpty():
+    # the checkpoint is what gets written: counting it costs no second evaluation
+    out = cut_lineage(plain_column_names(df) if plain_names else df)
+    rows = out.count()
+    if not rows:
         return SinkReport(False, 0)
-    out = plain_column_names(df) if plain_names else df
-    out, obs = _observed(out)
     out.write.jdbc(url=url, table=table, mode=mode, properties=properties)
-    return SinkReport(True, int(obs.get["rows"]))
+    return SinkReport(True, rows)

@@ -42,8 +42,8 @@ LOG_SCHEMA = T.StructType(
     ]
 )
 
-# Columns of a scan result: the day's file name, then the log schema.
-SCAN_SCHEMA = T.StructType([T.StructField("log_file", T.StringType())] + LOG_SCHEMA.fields)
+# The log as a table: the same lines with the name of their daily file.
+VIEW_LOG_SCHEMA = T.StructType([T.StructField("log_file", T.StringType()), *LOG_SCHEMA.fields])
 
 
 @dataclass
@@ -68,9 +68,15 @@ def scan_json(
 ) -> DataFrame:
     """Read JSON-lines files (or day folders) with ``log_file`` taken from each path.
 
-    ``infer=True`` falls back to schema inference (one extra pass), matching
-    a plain ``spark.read.json``.
+    A pattern that matches no file selects nothing, so a log without any daily
+    file gives an empty table with the usual columns; a plain path that does not
+    exist is an error (see :func:`scan_skip_missing`).  ``infer=True`` falls back
+    to schema inference (one extra pass), matching a plain ``spark.read.json``.
     """
+    wanted = [paths] if isinstance(paths, str) else list(paths)
+    paths = [p for p in wanted if not re.search(r"[*?{\[]", p) or matches(spark, p)]
+    if not paths:
+        return empty_scan(spark, schema)
     reader = spark.read.option("mode", "PERMISSIVE").option(
         "columnNameOfCorruptRecord", "_corrupt_record"
     )
@@ -91,8 +97,9 @@ def unnest_source(df: DataFrame, keep: tuple[str, ...] = ("log_file",)) -> DataF
     return df.select(*kept, "_source.*")
 
 
-def empty_scan(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame([], SCAN_SCHEMA)
+def empty_scan(spark: SparkSession, schema: T.StructType = LOG_SCHEMA) -> DataFrame:
+    """A scan without rows: the day's file name, then the columns of ``schema``."""
+    return spark.createDataFrame([], T.StructType([T.StructField("log_file", T.StringType()), *schema.fields]))
 
 
 def _hadoop_fs(spark: SparkSession, path: str):
@@ -102,6 +109,12 @@ def _hadoop_fs(spark: SparkSession, path: str):
     return jpath.getFileSystem(conf), jvm
 
 
+def matches(spark: SparkSession, pattern: str) -> bool:
+    """Whether any file or folder fits ``pattern``."""
+    fs, jvm = _hadoop_fs(spark, pattern)
+    return bool(fs.globStatus(jvm.org.apache.hadoop.fs.Path(pattern)))
+
+
 def existing_paths(spark: SparkSession, paths: list[str]) -> set[str]:
     """Those of ``paths`` that exist (files or folders), with one listing for each folder."""
     folders: dict[str, set[str]] = {}
@@ -177,5 +190,5 @@ def scan_skip_missing(
     found = [p for p in paths if p in present]
     missing = [p for p in paths if p not in present]
     if not found:
-        return ScanResult(empty_scan(spark), list(paths), [], missing)
+        return ScanResult(empty_scan(spark, schema), list(paths), [], missing)
     return ScanResult(scan_json(spark, found, schema), list(paths), found, missing)

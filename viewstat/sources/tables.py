@@ -10,13 +10,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 PAYLOAD_FIELDS = ("Contract", "Mac", "AppName", "TotalDuration")
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read table ``name`` stored as ``<data_dir>/<name>.parquet``."""
-    return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+def read_table(spark: SparkSession, data_dir: str, name: str, schema: StructType | None = None) -> DataFrame:
+    """Read table ``name`` stored as ``<data_dir>/<name>.parquet``.
+
+    With a ``schema`` the result has exactly its columns, whatever the files hold.
+    """
+    reader = spark.read.schema(schema) if schema else spark.read
+    return reader.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
 def payload_rows(view_log: DataFrame, *extra: str) -> DataFrame:

@@ -5,9 +5,8 @@ from __future__ import annotations
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from viewstat.functions.dates import log_date
 from viewstat.functions.durations import parse_duration, usable_duration
@@ -15,15 +14,9 @@ from viewstat.plans.sql_fragments import EVENTS_SQL, USABLE
 from viewstat.session import fresh_dir
 from viewstat.sinks.files import finished_writes
 from viewstat.sources.catalog import with_category
-from viewstat.sources.json_logs import LOG_SCHEMA
+from viewstat.sources.json_logs import VIEW_LOG_SCHEMA
 from viewstat.sources.tables import read_table
 
-VIEW_LOG_SCHEMA = T.StructType(
-    [T.StructField("log_file", T.StringType())]
-    + [f for f in LOG_SCHEMA.fields if f.name in ("_index", "_type", "_id", "_source", "_corrupt_record")]
-    + [T.StructField("ingest_ts", T.TimestampNTZType())]
-)
-
 
 @dataclass
 class StreamPaths:
@@ -202,33 +195,33 @@ def run_first_records_stream(stream: DataFrame, paths: StreamPaths) -> DataFrame
 # --- hourly totals by write time, dropping records that arrive too late ------
 
 
+def arrived_in_time(lateness: str) -> Column:
+    """Whether a record was written no more than ``lateness`` before the day of its file began.
+
+    A record reaches the job with a daily file, so that day tells how far behind
+    it is.  The rule needs no other record: the same ones are dropped however the
+    files are dealt to batches.  A file name without a day makes nothing late.
+    """
+    opened = log_date("log_file").cast("timestamp_ntz")
+    return F.coalesce(F.col("ingest_ts") >= opened - F.expr(f"INTERVAL '{lateness}'"), F.lit(True))
+
+
 def hourly_late_drop_stream(
     stream: DataFrame, catalog: DataFrame | None, lateness: str = "2 hours"
 ) -> DataFrame:
-    """Event-time windows of one hour on ``ingest_ts`` with a watermark.
+    """Events and viewing time per hour of writing and category, without late records.
 
-    A record whose hour closed more than ``lateness`` before the latest
-    ``ingest_ts`` seen is dropped.
+    The state holds one row for each hour and category, however many records an
+    hour has.  Records without a write time belong to no hour and are left out.
     """
-    rows = stream.where(F.col("_source").isNotNull() & F.col("ingest_ts").isNotNull()).select(
-        F.col("ingest_ts").cast("timestamp").alias("ts"),
-        F.col("_source.AppName").alias("AppName"),
-        parse_duration(F.col("_source.TotalDuration")).alias("duration"),
+    in_time = F.col("_source").isNotNull() & F.col("ingest_ts").isNotNull() & arrived_in_time(lateness)
+    rows = stream.where(in_time).select(
+        "ingest_ts", F.col("_source.AppName").alias("AppName"), parse_duration(F.col("_source.TotalDuration")).alias("duration")
     )
-    rows = with_category(rows, catalog)
-    return (
-        rows.withWatermark("ts", lateness)
-        .groupBy(F.window("ts", "1 hour").alias("w"), "category")
-        .agg(
-            F.count(F.lit(1)).alias("events"),
-            F.coalesce(F.sum(usable_duration(F.col("duration"))), F.lit(0.0)).alias("total_duration"),
-        )
-        .select(
-            F.col("w.start").cast("timestamp_ntz").alias("hour_start"),
-            "category",
-            "events",
-            "total_duration",
-        )
+    hour = F.window("ingest_ts", "1 hour")["start"].alias("hour_start")
+    return with_category(rows, catalog).groupBy(hour, "category").agg(
+        F.count(F.lit(1)).alias("events"),
+        F.coalesce(F.sum(usable_duration(F.col("duration"))), F.lit(0.0)).alias("total_duration"),
     )
 
 
