@@ -48,6 +48,6 @@ def global_rank(
     local = Window.partitionBy(part).orderBy(*order)
     fn = F.rank() if dense_ties else F.row_number()
     ranked = sorted_df.join(F.broadcast(offsets), part).withColumn(
-        out, (F.col("__offset") + fn.over(local)).cast("int")
+        out, F.col("__offset") + fn.over(local)
     )
     return ranked.drop(part, "__offset")

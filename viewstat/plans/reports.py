@@ -60,7 +60,7 @@ def app_usage_ranking(events: DataFrame, catalog: DataFrame) -> DataFrame:
     )
     apps = with_category(apps, catalog)
     ranked = global_rank(apps, [F.col("total_duration").desc()])
-    return ranked.select("AppName", "category", "events", "total_duration", "contracts", "rank")
+    return ranked.select("AppName", "category", "events", "total_duration", "contracts", F.col("rank").cast("int").alias("rank"))
 
 
 def unpivot_profile(profile: DataFrame) -> DataFrame:
