@@ -31,7 +31,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from viewstat.llm.arrays import mix, slices, stream, words
@@ -42,6 +42,10 @@ N = 5
 PERCENT = 80
 #: Shingles are counted in so many buckets; the order may use counts that are too high.
 COUNTERS = 1 << 20
+#: A task remembers so many sets that it has listed.
+DONE = 1 << 20
+#: Keys of texts to read again are sent to every executor if there are at most so many, 16 bytes each.
+FEW = 1 << 20
 _U = np.uint64
 _STEP = 0x9E3779B97F4A7C15
 
@@ -90,24 +94,42 @@ def _table(columns: dict[str, tuple[list, type]]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(joined[k].astype(t)) for k, (_, t) in columns.items()], list(columns))
 
 
-def shingle_levels(docs: DataFrame, text: str = "text") -> np.ndarray:
-    """How common the shingles of each bucket are, as the logarithm of their count over all documents."""
+#: One pass gives two kinds of rows: what is known of each text, and counts of the shingles of a task.
+READ = "part int, counts binary, __key bigint, node bigint, n bigint, s0 bigint, s1 bigint, s2 bigint, s3 bigint"
+
+
+def read_sets(docs: DataFrame, text: str = "text") -> DataFrame:
+    """For each text the number of its set, its size and its sketch; and how common shingles are."""
     part = COUNTERS // 64
+    schema = pa.schema([(c.split()[0], {"int": pa.int32(), "binary": pa.binary()}.get(c.split()[1], pa.int64())) for c in READ.split(", ")])
 
-    def count(batches):
+    def read(batches):
         total = np.zeros(COUNTERS, dtype=np.uint32)
         for batch in slices(batches, text):
-            found = [s >> _U(44) for s in shingle_sets(batch.column(text))]
+            found, seen = [], []
+            for s in shingle_sets(batch.column(text)):
+                found.append((node_of(s), len(s), *sketch(s)))
+                seen.append(s >> _U(44))
             if found:
-                total += np.bincount(np.concatenate(found).astype(np.int64), minlength=COUNTERS).astype(np.uint32)
-        yield pa.RecordBatch.from_arrays([pa.array(range(64), pa.int32()), pa.array([total[i * part : (i + 1) * part].tobytes() for i in range(64)])], ["part", "counts"])
+                total += np.bincount(np.concatenate(seen).astype(np.int64), minlength=COUNTERS).astype(np.uint32)
+            none = [pa.nulls(batch.num_rows, pa.int32()), pa.nulls(batch.num_rows, pa.binary())]
+            numbers = np.array(found, dtype=np.int64).reshape(-1, 6).T
+            yield pa.RecordBatch.from_arrays([*none, batch.column("__key"), *map(pa.array, numbers)], schema=schema)
+        counts = [pa.array(range(64), pa.int32()), pa.array([total[i * part : (i + 1) * part].tobytes() for i in range(64)])]
+        yield pa.RecordBatch.from_arrays([*counts, *[pa.nulls(64, pa.int64())] * 7], schema=schema)
+
+    return docs.mapInArrow(read, READ)
+
+
+def shingle_levels(read: DataFrame) -> np.ndarray:
+    """How common the shingles of each bucket are, as the logarithm of their count over all documents."""
 
     def add(table: pa.Table) -> pa.Table:
         total = sum(np.frombuffer(x.as_py(), np.uint32).astype(np.uint64) for x in table.column("counts"))
         level = np.log2(total + 1).astype(np.uint8)
         return pa.table({"part": table.column("part")[:1], "levels": pa.array([level.tobytes()])})
 
-    counts = docs.select(text).mapInArrow(count, "part int, counts binary")
+    counts = read.where("part IS NOT NULL").select("part", "counts")
     found = sorted(counts.groupBy("part").applyInArrow(add, "part int, levels binary").collect())
     return np.frombuffer(b"".join(bytes(x.levels) for x in found), np.uint8) if found else np.zeros(COUNTERS, np.uint8)
 
@@ -131,7 +153,8 @@ def _sketches_match(a: str, b: str) -> Column:
 
 def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """Of the pairs (a, b) those whose sets are similar enough."""
-    both = pairs.join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("x")), "a").join(sets.select(F.col("node").alias("b"), F.col("shingles").alias("y")), "b")
+    one = sets.select(F.col("node").alias("a"), F.col("shingles").alias("x")).join(pairs, "a")
+    other = sets.select(F.col("node").alias("b"), F.col("shingles").alias("y")).join(pairs.select("b").distinct(), "b", "left_semi")
 
     def compare(batches):
         for batch in batches:
@@ -145,26 +168,28 @@ def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
                 good[k] = 100 * shared >= PERCENT * (len(merged) - shared)
             yield batch.select(["a", "b"]).filter(pa.array(good))
 
-    return both.select("a", "b", "x", "y").mapInArrow(compare, "a bigint, b bigint")
+    return one.join(other, "b").select("a", "b", "x", "y").mapInArrow(compare, "a bigint, b bigint")
 
 
-def _groups(nodes: DataFrame, links: DataFrame) -> DataFrame:
-    """(node, part): nodes joined by links have the same part."""
+def _groups(links: DataFrame) -> DataFrame:
+    """(node, part) for every node with a link: nodes joined by links have the same part."""
     edges = links.select(F.col("a").alias("node"), F.col("b").alias("item")).unionByName(links.select(F.col("b").alias("node"), F.col("b").alias("item")))
-    return connected_components(nodes, edges).select("node", F.col("component").alias("part"))
+    return connected_components(edges.select("node"), edges).select("node", F.col("component").alias("part"))
 
 
 def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """(``key``, n_shingles, component_id): the smallest key that links lead to."""
     spark = docs.sparkSession
     docs = docs.select(F.col(key).cast("bigint").alias("__key"), text)
-    levels = spark.sparkContext.broadcast(shingle_levels(docs, text))  # COUNTERS bytes
 
-    def describe(batches):
-        for batch in slices(batches, text):
-            found = [(node_of(s), len(s), *sketch(s)) for s in shingle_sets(batch.column(text))]
-            numbers = np.array(found, dtype=np.int64).reshape(-1, 6).T
-            yield pa.RecordBatch.from_arrays([batch.column("__key"), *map(pa.array, numbers)], ["__key", "node", "n", "s0", "s1", "s2", "s3"])
+    def stored(table: DataFrame, name: str) -> DataFrame:
+        path = fresh_dir(spark, name)
+        table.write.parquet(path)
+        return spark.read.parquet(path)
+
+    read = stored(read_sets(docs, text), "sets")
+    described = read.where("part IS NULL").drop("part", "counts")
+    levels = spark.sparkContext.broadcast(shingle_levels(read))  # COUNTERS bytes
 
     def rarest(s: np.ndarray) -> np.ndarray:
         """The shingles of which similar sets share one."""
@@ -172,25 +197,21 @@ def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
         order = levels.value[(s >> _U(44)).astype(np.int64)].astype(_U) << _U(56) | s >> _U(8)
         return s[np.argsort(order)[:first]] if first < len(s) else s
 
-    def tokens(batches):
-        for batch in slices(batches, text):
-            out = {"short": ([], np.int32), "node": ([], np.int64)}
-            for s in shingle_sets(batch.column(text)):
-                if len(s):
-                    chosen = rarest(s)
-                    out["short"][0].append(chosen.view(np.int64) >> 32)
-                    out["node"][0].append(np.full(len(chosen), node_of(s)))
-            yield _table(out)
-
     def index(batches):
+        done: set[int] = set()
         for batch in slices(batches, text):
             out = {"token": ([], np.int64), "node": ([], np.int64), "n": ([], np.int32), "at": ([], np.int32)}
             for s in shingle_sets(batch.column(text)):
-                if n := len(s):
-                    chosen = rarest(s)
-                    first = len(chosen)
-                    for name, x in (("token", chosen.view(np.int64)), ("node", np.full(first, node_of(s))), ("n", np.full(first, n)), ("at", np.arange(first))):
-                        out[name][0].append(x)
+                node = node_of(s)
+                # a task lists equal sets once, however many copies it reads
+                if node == 0 or node in done:
+                    continue
+                done = done if len(done) < DONE else set()
+                done.add(node)
+                chosen = rarest(s)
+                first = len(chosen)
+                for name, x in (("token", chosen.view(np.int64)), ("node", np.full(first, node)), ("n", np.full(first, len(s))), ("at", np.arange(first))):
+                    out[name][0].append(x)
             yield _table(out)
 
     def sets(batches):
@@ -200,18 +221,15 @@ def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
             # of several texts with one key, the one that is meant
             yield pa.RecordBatch.from_arrays([own, pa.array([s for _, s in found], pa.binary())], ["node", "shingles"]).filter(pc.equal(own, batch.column("node")))
 
-    def stored(table: DataFrame, name: str) -> DataFrame:
-        path = fresh_dir(spark, name)
-        table.write.parquet(path)
-        return spark.read.parquet(path)
-
-    described = stored(docs.mapInArrow(describe, "__key bigint, node bigint, n bigint, s0 bigint, s1 bigint, s2 bigint, s3 bigint"), "sets")
-    entries = docs.select(text).mapInArrow(index, "token bigint, node bigint, n int, at int").withColumn("band", F.floor(F.log(F.col("n")) / F.log(F.lit(100 / PERCENT))).cast("int"))
-    # which shingles two different sets have is found by short hashes, which may keep a few too many
-    shared = docs.select(text).mapInArrow(tokens, "short int, node bigint").groupBy("short").agg(F.min("node").alias("least"), F.max("node").alias("most")).where("least < most").select("short")
-    listed = stored(entries.join(shared, F.shiftright("token", 32).cast("int") == F.col("short")).drop("short").distinct(), "lists")
+    entries = docs.select(text).mapInArrow(index, "token bigint, node bigint, n int, at int")
+    everywhere = Window.partitionBy("token")
+    shared = entries.withColumns({"least": F.min("node").over(everywhere), "most": F.max("node").over(everywhere)}).where("least < most").drop("least", "most")
+    band = F.floor(F.log(F.col("n")) / F.log(F.lit(100 / PERCENT))).cast("int")
+    listed = stored(shared.distinct().withColumn("band", band), "lists")
+    levels.unpersist()
 
     first = described.where("node != 0").groupBy("node").agg(F.min("__key").alias("__key"), *[F.first(c).alias(c) for c in ("n", "s0", "s1", "s2", "s3")])
+    first = stored(first.join(listed.select("node").distinct(), "node", "left_semi"), "known")
 
     # all sets against the pivots of their blocks, the smallest one first
     pivot = listed.groupBy("token", "band").agg(F.min(F.struct("node", "n", "at")).alias("b"))
@@ -219,30 +237,38 @@ def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     tried = near.where((F.col("a.node") != F.col("b.node")) & _can_match("a", "b")).select(F.col("a.node").alias("a"), F.col("b.node").alias("b")).distinct()
     x, y = (first.select(F.col("node").alias(end), F.struct("n", "s0", "s1", "s2", "s3").alias(name)) for end, name in (("a", "x"), ("b", "y")))
     tried = stored(tried.join(x, "a").join(y, "b").where(_sketches_match("x", "y")).select("a", "b"), "pivots")
-    known = listed.select("node").distinct()
 
     def verified(pairs: DataFrame) -> DataFrame:
         """The links among ``pairs``; only sets that occur in a pair are built and moved."""
         ends = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-        wanted = first.join(ends, "node", "left_semi").select("node", "__key")
+        wanted = stored(first.join(ends, "node", "left_semi").select("node", "__key"), "wanted")
+        if wanted.count() <= FEW:
+            wanted = F.broadcast(wanted)
         shingles = docs.join(wanted, "__key").select("node", text).mapInArrow(sets, "node bigint, shingles binary")
         return stored(_verified(pairs, stored(shingles, "shingles")), "links")
 
-    links = verified(tried.groupBy("a").agg(F.min("b").alias("b")))
-    parts = _groups(known, links)
-    apart = tried.join(parts.select(F.col("node").alias("a"), F.col("part").alias("p")), "a").join(parts.select(F.col("node").alias("b"), F.col("part").alias("q")), "b").where("p != q")
+    def placed(pairs: DataFrame, parts: DataFrame) -> DataFrame:
+        """``pairs`` with the groups ``p`` and ``q`` of their ends; a set without links is its own group."""
+        for end, name in (("a", "p"), ("b", "q")):
+            pairs = pairs.join(parts.select(F.col("node").alias(end), F.col("part").alias(name)), end, "left").withColumn(name, F.coalesce(name, end))
+        return pairs
+
+    links = verified(stored(tried.groupBy("a").agg(F.min("b").alias("b")), "pairs"))
+    parts = stored(_groups(links), "groups")
+    apart = placed(tried.join(links, ["a", "b"], "left_anti"), parts).where("p != q")
     links = links.unionByName(verified(stored(apart.select("a", "b"), "pairs")))
-    parts = _groups(known, links)
+    parts = stored(_groups(links), "groups")
 
     # what is left: sets of different groups
-    split = listed.join(parts, "node")
+    split = listed.join(parts, "node", "left").withColumn("part", F.coalesce("part", "node"))
     open_lists = split.groupBy("token").agg(F.min("part").alias("p"), F.max("part").alias("q")).where("p < q").select("token")
     split = split.join(open_lists, "token").join(first.drop("__key", "n"), "node").select("token", "band", F.struct("node", "n", "at", "part", "s0", "s1", "s2", "s3").alias("a"))
     other = split.select("token", F.explode(F.array(F.col("band"), F.col("band") + 1)).alias("band"), (F.col("band")).alias("own"), F.col("a").alias("b"))
     rest = split.join(other, ["token", "band"]).where((F.col("a.part") != F.col("b.part")) & ((F.col("own") != F.col("band")) | (F.col("a.node") < F.col("b.node"))) & _can_match("a", "b") & _sketches_match("a", "b"))
     pairs = rest.select(F.least("a.node", "b.node").alias("a"), F.greatest("a.node", "b.node").alias("b")).distinct()
     more = verified(stored(pairs, "pairs"))
-    parts = _groups(known, links.unionByName(more))
+    if not more.isEmpty():
+        parts = stored(_groups(links.unionByName(more)), "groups")
 
     found = described.join(parts, "node", "left").withColumn("part", F.coalesce("part", "node"))
     least = found.where("node != 0").groupBy("part").agg(F.min("__key").alias("component_id"))
