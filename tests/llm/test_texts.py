@@ -196,6 +196,18 @@ def test_mixture_meets_its_targets(spark):
     assert {r.rate for r in alone.collect()} == {1.0}
 
 
+def test_ten_labels_are_enough_for_words_of_their_own(spark):
+    # invented words stand for two domains, one of them rare
+    rare = [i % 60 == 0 for i in range(600)]
+    docs = spark.createDataFrame([(i, ("omega " if r else "alpha ") * 3 + f"beta gamma{i % 7}") for i, r in enumerate(rare)] + [(600, None), (601, "")], "doc_id long, text string")
+    labels = docs.where("doc_id < 600").select("doc_id", F.when(F.col("doc_id") % 60 == 0, "rare").otherwise("common").alias("domain"))
+    mixed, model = mixing.mix(docs, labels)
+    found = {r.doc_id: r.membership[1] for r in mixed.collect()}
+    assert model.names == ("common", "rare")
+    assert all((found[i] > 0.5) == r for i, r in enumerate(rare))
+    assert found[600] == found[601] == pytest.approx(10 / 600, abs=1e-3)
+
+
 def test_rare_toxic_text_costs_no_clean_documents(spark, tmp_path):
     # invented words stand for clean, poor and toxic text
     kinds = ["toxic" if i % 200 == 0 else "poor" if i % 100 == 1 else "good" for i in range(6000)]

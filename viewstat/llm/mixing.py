@@ -26,19 +26,20 @@ import math
 from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewstat.session import reuse
 
-#: Documents with labels that the classifier learns from, at most about so many.
+#: Documents with labels that the classifier learns from, at most about so many, the same number for each domain.
 SAMPLE = 10_000
 BUCKETS = 1 << 16
 #: So many features count: those whose share in a domain is most standard errors from their overall share.
 FEATURES = 300
-#: And only if so many texts of one domain have them.
-FREQUENT = 20
+#: And only if so large a share of one domain's texts has them, and ``FEW`` texts at least.
+FREQUENT = 0.005
+FEW = 3
 #: Memberships are rounded, so that documents with the same one count together.
 DIGITS = 3
 #: A mixture without repeats is this much larger, so that nearly pure documents are still used in full.
@@ -54,14 +55,16 @@ LIMITED = ("poor", "toxic")
 
 @dataclass(frozen=True)
 class DomainModel:
-    """``place[b]`` is the row of ``weights`` for feature ``b``; row 0 has no weight.
+    """``weights`` has a row for each domain: 0, then what each of ``features`` adds to its score.
 
-    ``bases`` holds the score of each domain for a text without any feature.
+    ``bases`` holds the score of each domain for a text without any feature, and
+    ``shares`` how common the domain is.
     """
 
     names: tuple[str, ...]
+    shares: tuple[float, ...]
     bases: tuple[float, ...]
-    place: tuple[int, ...]
+    features: tuple[int, ...]
     weights: tuple[tuple[float, ...], ...]
 
 
@@ -107,45 +110,49 @@ def _with_features(table: DataFrame, text: str) -> DataFrame:
     )
 
 
-def fit_domains(labelled: DataFrame, text: str = "text", domain: str = "domain") -> DomainModel:
+def fit_domains(labelled: DataFrame, text: str = "text", domain: str = "domain", sizes_of_all: dict[str, int] | None = None) -> DomainModel:
     """Logistic regression over the features that tell domains apart best, from rows with a text and a domain.
 
-    Repeated texts of a domain count once.
+    Repeated texts of a domain count once. ``sizes_of_all`` tells how many labels
+    each domain has, if ``labelled`` holds more of some domains than of others.
     """
     known = labelled.where(F.col(domain).isNotNull()).select(F.col(domain).alias("__domain"), text).distinct()
     rows = reuse(_with_features(known, text).select("__domain", "__found"))
-    found = rows.select("__domain", F.explode(F.array_append("__found", F.lit(-1))).alias("feature")).groupBy("__domain", "feature").count().collect()
-    sizes = {name: n for name, feature, n in found if feature < 0}
-    names, total = tuple(sorted(sizes)), sum(sizes.values())
-    counts: dict[int, dict[str, int]] = {}
-    for name, feature, n in found:
-        if feature >= 0:
-            counts.setdefault(feature, {})[name] = n
+    sizes = dict(sorted(rows.groupBy("__domain").count().collect()))
+    names, total = tuple(sizes), sum(sizes.values())
+    of_each = [F.count(F.when(F.col("__domain") == n, 1)).alias(f"n{i}") for i, n in enumerate(names)]
+    often = F.lit(False)
+    for i, size in enumerate(sizes.values()):
+        often |= F.col(f"n{i}") >= max(FEW, FREQUENT * size)
+    found = rows.select("__domain", F.explode("__found").alias("feature")).groupBy("feature").agg(F.lit(0), *of_each).where(often).collect()
+    counts = {feature: of_domains for feature, _, *of_domains in found}
 
     def distance(feature: int) -> float:
-        share = sum(counts[feature].values()) / total
-        return max(abs(counts[feature].get(n, 0) - sizes[n] * share) / math.sqrt(sizes[n] * share) for n in names)
+        share = sum(counts[feature]) / total
+        return max(abs(n - size * share) / math.sqrt(size * share) for n, size in zip(counts[feature], sizes.values()))
 
-    often = [f for f in sorted(counts) if max(counts[f].values()) >= FREQUENT]
-    chosen = sorted(often, key=distance, reverse=True)[:FEATURES]
+    chosen = sorted(sorted(counts), key=distance, reverse=True)[:FEATURES]
+    whole = {n: (sizes_of_all or sizes)[n] for n in names}
+    shares = tuple(size / sum(whole.values()) for size in whole.values())
     if len(names) < 2 or not chosen:
         rows.unpersist()
-        return DomainModel(names, tuple(math.log(sizes[n] / total) for n in names), (0,) * (BUCKETS + 30), ((0.0,),) * len(names))
-    place = [0] * (BUCKETS + 30)
-    for i, feature in enumerate(chosen):
-        place[feature] = i + 1
-    present = F.transform(F.sequence(F.lit(1), F.lit(len(chosen))), lambda i: F.array_contains("__rows", i).cast("double"))
+        return DomainModel(names, shares, tuple(map(math.log, shares)), (), ((0.0,),) * len(names))
     label = F.array_position(F.lit(list(names)), F.col("__domain")) - 1
-    data = rows.withColumn("__rows", _rows(tuple(place))).select(label.cast("double").alias("label"), array_to_vector(present).alias("features"))
+    terms = rows.select(label.cast("double").alias("label"), F.col("__found").cast("array<string>").alias("terms"))
+    vectors = CountVectorizerModel.from_vocabulary([str(f) for f in chosen], "terms", "features").setBinary(True)
+    data = reuse(vectors.transform(terms).select("label", "features"))
     fitted = LogisticRegression(family="multinomial", regParam=0.003, maxIter=25).fit(data)
+    data.unpersist()
     rows.unpersist()
     weights = fitted.coefficientMatrix.toArray().tolist()
-    return DomainModel(names, tuple(fitted.interceptVector.toArray().tolist()), tuple(place), tuple((0.0, *w) for w in weights))
+    # the sample may have other shares than the labels, which moves every score of a domain alike
+    bases = [b + math.log(share * total / sizes[n]) for b, share, n in zip(fitted.interceptVector.toArray().tolist(), shares, names)]
+    return DomainModel(names, shares, tuple(bases), tuple(chosen), tuple((0.0, *w) for w in weights))
 
 
-def _rows(place: tuple[int, ...]) -> Column:
-    table = _array(place, "array<int>")
-    return F.filter(F.transform("__found", lambda f: F.get(table, f)), lambda row: row > 0)
+def _rows(features: tuple[int, ...]) -> Column:
+    known = _array(features, "array<int>")
+    return F.transform(F.array_intersect("__found", known), lambda f: F.array_position(known, f).cast("int"))
 
 
 def _vote(base: float, weights: tuple[float, ...]) -> Column:
@@ -162,9 +169,10 @@ def add_membership(table: DataFrame, model: DomainModel, text: str = "text") ->
     shares = F.transform("__votes", lambda v: F.exp(v - F.array_max("__votes")))
     whole = F.aggregate("__shares", F.lit(0.0), lambda a, x: a + x)
     return (
-        table.withColumn("__rows", _rows(model.place))
+        table.withColumn("__rows", _rows(model.features))
         .withColumn("__votes", votes)
         .withColumn("__shares", shares)
+        .withColumn("__shares", F.when(F.col("n_tokens") > 0, F.col("__shares")).otherwise(_array(model.shares, "array<double>")))
         .withColumn("membership", F.transform("__shares", lambda s: F.round(s / whole, DIGITS)))
         .drop("__n", "__found", "__rows", "__votes", "__shares")
     )
@@ -275,10 +283,13 @@ def mix(
     out once and kept in the executors' storage.
     """
     known = labels.where("domain IS NOT NULL").select(F.col(key).alias("__key"), F.col("domain").alias("__domain"))
-    share = min(1.0, SAMPLE / max(1, known.count()))
-    few = known.where(F.pmod(F.xxhash64("__key"), F.lit(1_000_000)) < share * 1_000_000)
+    sizes = dict(known.groupBy("__domain").count().collect())  # a row for each domain
+    part = F.lit(1_000_000)
+    for name, size in sizes.items():
+        part = F.when(F.col("__domain") == name, min(1_000_000, SAMPLE * 1_000_000 // (len(sizes) * size))).otherwise(part)
+    few = known.where(F.pmod(F.xxhash64("__key"), F.lit(1_000_000)) < part)
     learned = documents.select(key, text).join(F.broadcast(few), F.col(key) == F.col("__key"))  # at most about SAMPLE rows
-    model = fit_domains(learned, text, "__domain")
+    model = fit_domains(learned, text, "__domain", sizes)
     found = add_membership(documents, model, text)
     if not keep_text:
         found = reuse(found.drop(text))
