@@ -14,7 +14,7 @@ link between different texts is lost:
   of its pivots, and takes over the group of one it is linked to; then sets are
   compared with pivots of other groups, and last with all sets of other groups. A
   large group of copies so costs one comparison for each member, not for each pair.
-* Sets have a sketch of ``4 * 64`` bits that gives a lower bound of how many shingles
+* Sets have sketches, of 256 and of ``WIDE`` bits, that give a lower bound of how many shingles
   two sets don't share. Pairs beyond what the threshold allows are never compared.
 
 Words are runs of characters other than blank, tab, line feed, vertical tab, form
@@ -42,6 +42,8 @@ N = 5
 PERCENT = 80
 #: Shingles are counted in so many buckets; the order may use counts that are too high.
 COUNTERS = 1 << 20
+#: Bits of the sketches that decide which pairs are compared in full.
+WIDE = 2048
 #: A task remembers so many sets that it has listed.
 DONE = 1 << 20
 #: Keys of texts to read again are sent to every executor if there are at most so many, 16 bytes each.
@@ -79,13 +81,13 @@ def node_of(shingles: np.ndarray) -> int:
     return int(mix(np.array([shingles.sum(dtype=_U) + _U(len(shingles))], dtype=_U)).view(np.int64)[0]) or 1
 
 
-def sketch(shingles: np.ndarray) -> np.ndarray:
-    """Whether the number of shingles with each of 256 codes is odd, as four numbers.
+def sketch(shingles: np.ndarray, bits: int = 256) -> np.ndarray:
+    """Whether the number of shingles with each of ``bits`` codes is odd, in numbers of 64 bits.
 
     A shingle that only one of two sets has changes one bit, so two sketches
     differ in no more bits than there are such shingles.
     """
-    odd = np.bincount((shingles & _U(255)).astype(np.int64), minlength=256) & 1
+    odd = np.bincount((shingles & _U(bits - 1)).astype(np.int64), minlength=bits) & 1
     return np.packbits(odd.astype(np.uint8)).view(np.int64)
 
 
@@ -95,7 +97,7 @@ def _table(columns: dict[str, tuple[list, type]]) -> pa.RecordBatch:
 
 
 #: One pass gives two kinds of rows: what is known of each text, and counts of the shingles of a task.
-READ = "part int, counts binary, __key bigint, node bigint, n bigint, s0 bigint, s1 bigint, s2 bigint, s3 bigint"
+READ = "part int, counts binary, __key bigint, node bigint, n bigint, s0 bigint, s1 bigint, s2 bigint, s3 bigint, wide binary"
 
 
 def read_sets(docs: DataFrame, text: str = "text") -> DataFrame:
@@ -106,17 +108,18 @@ def read_sets(docs: DataFrame, text: str = "text") -> DataFrame:
     def read(batches):
         total = np.zeros(COUNTERS, dtype=np.uint32)
         for batch in slices(batches, text):
-            found, seen = [], []
+            found, seen, wide = [], [], []
             for s in shingle_sets(batch.column(text)):
+                wide.append(sketch(s, WIDE).tobytes())
                 found.append((node_of(s), len(s), *sketch(s)))
                 seen.append(s >> _U(44))
             if found:
                 total += np.bincount(np.concatenate(seen).astype(np.int64), minlength=COUNTERS).astype(np.uint32)
             none = [pa.nulls(batch.num_rows, pa.int32()), pa.nulls(batch.num_rows, pa.binary())]
             numbers = np.array(found, dtype=np.int64).reshape(-1, 6).T
-            yield pa.RecordBatch.from_arrays([*none, batch.column("__key"), *map(pa.array, numbers)], schema=schema)
+            yield pa.RecordBatch.from_arrays([*none, batch.column("__key"), *map(pa.array, numbers), pa.array(wide, pa.binary())], schema=schema)
         counts = [pa.array(range(64), pa.int32()), pa.array([total[i * part : (i + 1) * part].tobytes() for i in range(64)])]
-        yield pa.RecordBatch.from_arrays([*counts, *[pa.nulls(64, pa.int64())] * 7], schema=schema)
+        yield pa.RecordBatch.from_arrays([*counts, *[pa.nulls(64, pa.int64())] * 7, pa.nulls(64, pa.binary())], schema=schema)
 
     return docs.mapInArrow(read, READ)
 
@@ -228,7 +231,7 @@ def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     listed = stored(shared.distinct().withColumn("band", band), "lists")
     levels.unpersist()
 
-    first = described.where("node != 0").groupBy("node").agg(F.min("__key").alias("__key"), *[F.first(c).alias(c) for c in ("n", "s0", "s1", "s2", "s3")])
+    first = described.where("node != 0").groupBy("node").agg(F.min("__key").alias("__key"), *[F.first(c).alias(c) for c in ("n", "s0", "s1", "s2", "s3", "wide")])
     first = stored(first.join(listed.select("node").distinct(), "node", "left_semi"), "known")
 
     # all sets against the pivots of their blocks, the smallest one first
@@ -238,6 +241,20 @@ def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     x, y = (first.select(F.col("node").alias(end), F.struct("n", "s0", "s1", "s2", "s3").alias(name)) for end, name in (("a", "x"), ("b", "y")))
     tried = stored(tried.join(x, "a").join(y, "b").where(_sketches_match("x", "y")).select("a", "b"), "pivots")
 
+    def likely(pairs: DataFrame) -> DataFrame:
+        """Of the pairs (a, b) those whose wide sketches leave room for enough common shingles."""
+        for end, size, wide in (("a", "n", "x"), ("b", "m", "y")):
+            pairs = pairs.join(first.select(F.col("node").alias(end), F.col("n").alias(size), F.col("wide").alias(wide)), end)
+
+        def compare(batches):
+            for batch in batches:
+                (x, _), (y, _) = stream(batch.column("x")), stream(batch.column("y"))
+                differ = np.bitwise_count(x ^ y).reshape(batch.num_rows, WIDE // 8).sum(axis=1, dtype=np.int64)
+                sizes = batch.column("n").to_numpy() + batch.column("m").to_numpy()
+                yield batch.select(["a", "b"]).filter(pa.array((100 + PERCENT) * differ <= (100 - PERCENT) * sizes))
+
+        return pairs.select("a", "b", "n", "m", "x", "y").mapInArrow(compare, "a bigint, b bigint")
+
     def verified(pairs: DataFrame) -> DataFrame:
         """The links among ``pairs``; only sets that occur in a pair are built and moved."""
         ends = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
@@ -253,6 +270,7 @@ def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
             pairs = pairs.join(parts.select(F.col("node").alias(end), F.col("part").alias(name)), end, "left").withColumn(name, F.coalesce(name, end))
         return pairs
 
+    tried = stored(likely(tried), "likely")
     links = verified(stored(tried.groupBy("a").agg(F.min("b").alias("b")), "pairs"))
     parts = stored(_groups(links), "groups")
     apart = placed(tried.join(links, ["a", "b"], "left_anti"), parts).where("p != q")
@@ -262,11 +280,11 @@ def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     # what is left: sets of different groups
     split = listed.join(parts, "node", "left").withColumn("part", F.coalesce("part", "node"))
     open_lists = split.groupBy("token").agg(F.min("part").alias("p"), F.max("part").alias("q")).where("p < q").select("token")
-    split = split.join(open_lists, "token").join(first.drop("__key", "n"), "node").select("token", "band", F.struct("node", "n", "at", "part", "s0", "s1", "s2", "s3").alias("a"))
+    split = split.join(open_lists, "token").join(first.drop("__key", "n", "wide"), "node").select("token", "band", F.struct("node", "n", "at", "part", "s0", "s1", "s2", "s3").alias("a"))
     other = split.select("token", F.explode(F.array(F.col("band"), F.col("band") + 1)).alias("band"), (F.col("band")).alias("own"), F.col("a").alias("b"))
     rest = split.join(other, ["token", "band"]).where((F.col("a.part") != F.col("b.part")) & ((F.col("own") != F.col("band")) | (F.col("a.node") < F.col("b.node"))) & _can_match("a", "b") & _sketches_match("a", "b"))
     pairs = rest.select(F.least("a.node", "b.node").alias("a"), F.greatest("a.node", "b.node").alias("b")).distinct()
-    more = verified(stored(pairs, "pairs"))
+    more = verified(stored(likely(pairs), "pairs"))
     if not more.isEmpty():
         parts = stored(_groups(links.unionByName(more)), "groups")
 
