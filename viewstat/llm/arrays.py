@@ -141,19 +141,21 @@ def runs(data: np.ndarray, length: int) -> np.ndarray:
                 whole = part
             else:
                 size = len(data) - done - width + 1
-                whole = whole[:size] * _U(pow(_BASE, width, 1 << 64)) + part[done : done + size]
+                whole = whole[:size] * _U(pow(_BASE, width, 1 << 64))
+                whole += part[done : done + size]
             done += width
         left >>= 1
         if left:
-            part = part[:-width] * _U(pow(_BASE, width, 1 << 64)) + part[width:]
-            width *= 2
-    return mix(whole.copy())
+            joined = part[:-width] * _U(pow(_BASE, width, 1 << 64))
+            joined += part[width:]
+            part, width = joined, 2 * width
+    return mix(whole)
 
 
 def window_runs(data: np.ndarray, offsets: np.ndarray, k: int, window: int, step: int = STEP) -> Iterator[tuple]:
     """Which ``k``-gram is the smallest of each window of ``window`` grams, step by step.
 
-    Gives for each step its start, its bytes, its grams with their positions, how
+    Gives for each step its start, the hashes of its grams, its grams with their positions, how
     many of them it is to decide on, and (first, last, gram): windows that start
     from ``first`` to ``last`` have the smallest ``gram``, the rightmost of equal
     ones. Windows never reach over the end of a text.
@@ -170,8 +172,8 @@ def window_runs(data: np.ndarray, offsets: np.ndarray, k: int, window: int, step
     reach = step - k - window + 1
     for lo in range(0, len(data) - k + 1, reach):
         part = data[lo : lo + step - 1]
-        grams = runs(part, k)
-        grams &= ~low
+        hashes = runs(part, k)
+        grams = hashes & ~low
         grams |= low - np.arange(len(grams), dtype=_U)
         n = min(len(grams), reach)
         a, b = np.searchsorted(final, lo), np.searchsorted(begin, lo + n)
@@ -180,7 +182,7 @@ def window_runs(data: np.ndarray, offsets: np.ndarray, k: int, window: int, step
         np.add.at(edge, np.minimum(final[a:b] - lo + 1, n), -1)
         starts = np.flatnonzero(np.cumsum(edge[:n]))
         if not len(starts):
-            yield lo, part, grams, n, starts, starts, grams[:0]
+            yield lo, hashes, grams, n, starts, starts, grams[:0]
             continue
         least, width = grams, 1
         while 2 * width <= window:
@@ -191,7 +193,7 @@ def window_runs(data: np.ndarray, offsets: np.ndarray, k: int, window: int, step
         least = least[starts]
         new = np.flatnonzero(np.concatenate([[True], least[1:] != least[:-1]]))
         last = starts[np.concatenate([new[1:], [len(starts)]]) - 1]
-        yield lo, part, grams, n, starts[new], last, least[new]
+        yield lo, hashes, grams, n, starts[new], last, least[new]
 
 
 def minimizers(data: np.ndarray, offsets: np.ndarray, k: int, window: int) -> tuple[np.ndarray, np.ndarray]:

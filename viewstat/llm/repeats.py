@@ -36,13 +36,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from viewstat.llm.arrays import STEP, mix, ranges, runs, stream, window_runs
+from viewstat.llm.arrays import STEP, mix, ranges, stream, window_runs
 
 LENGTH = 50
 K = 32
 BLOCK_BYTES = 12 << 20
-#: Suffixes that are sorted together, about.
-SORTED_BYTES = 2 << 20
+#: Bytes that are hashed together and suffixes that are sorted together, about: few enough for a core's cache.
+HASHED_BYTES = 1 << 15
+SORTED_BYTES = 1 << 17
 _LAST = (1 << 63) - 1
 _U = np.uint64
 
@@ -54,7 +55,6 @@ def common_strings(text: np.ndarray, length: int = LENGTH) -> tuple[np.ndarray,
     ``length`` bytes.
     """
     n = len(text)
-    place = np.arange(n)
     more = np.resize(text, n + 8).astype(np.int64)
     rank = more[:n].copy()
     for i in range(1, 8):
@@ -72,14 +72,14 @@ def common_strings(text: np.ndarray, length: int = LENGTH) -> tuple[np.ndarray,
         rank = (dense << 32 | np.roll(dense, -width)).view(_U)
         width *= 2
     where = np.empty(n, dtype=np.int64)
-    where[order] = place
+    where[order] = np.arange(n)
     following = where[(order + 1) % n]  # a step back in the transform: the suffix without its first byte
     first = text[order]
     new = np.concatenate([[True], first[1:] != first[:-1]])
     one = np.flatnonzero(~new)
     left, right = following[one - 1], following[one]
     for _ in range(1, length):
-        group = np.cumsum(new)
+        group = np.cumsum(new, dtype=np.int32)
         differ = group[left] != group[right]
         new[one[differ]] = True
         same = ~differ
@@ -97,16 +97,18 @@ def _stretches(data: np.ndarray, offsets: np.ndarray, length: int, step: int) ->
     the same stretches wherever it lies in ``data``.
     """
 
+    def string(hashes, at):
+        return hashes[at] * _U(0xD6E8FEB86659FD93) + hashes[at + length - K]
+
     def keyed(anchor, _, first, last, head, tail):
         return anchor, mix(head * _U(0x9E3779B97F4A7C15) + tail + (last - first).astype(_U)), first, last
 
     held = None
-    for lo, part, _, _, first, last, gram in window_runs(data, offsets, K, length - K + 1, step):
+    for lo, hashes, _, _, first, last, gram in window_runs(data, offsets, K, length - K + 1, step):
         if not len(first):
             continue
-        whole = runs(part, length)
         place = lo - (gram & _U(STEP - 1)).astype(np.int64)
-        found = [gram >> _U(20), place, first + lo, last + lo, whole[first], whole[last]]
+        found = [gram >> _U(20), place, first + lo, last + lo, string(hashes, first), string(hashes, last)]
         if held and held[1][0] == place[0]:
             found[2][0], found[4][0] = held[2][0], held[4][0]
         elif held:
@@ -130,6 +132,11 @@ def _block(table: pa.Table, key: str, text: str) -> tuple[np.ndarray, np.ndarray
     return data, offsets, np.asarray(table.column(key).combine_chunks().fill_null(_LAST))
 
 
+def _new(ordered: np.ndarray) -> np.ndarray:
+    """Where each value of a sorted array begins."""
+    return np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1]])) if len(ordered) else np.zeros(0, np.int64)
+
+
 def _owner(offsets: np.ndarray, place: np.ndarray) -> np.ndarray:
     return np.searchsorted(offsets, place, side="right") - 1
 
@@ -144,7 +151,7 @@ def _unpacked(values: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data.tobytes(), np.uint32), offsets // 4
 
 
-def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", length: int = LENGTH, characters: bool = False, step: int = STEP) -> DataFrame:
+def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", length: int = LENGTH, characters: bool = False, step: int = HASHED_BYTES) -> DataFrame:
     """``docs`` without ``text``, but with kept (its remaining bytes), n_bytes, n_removed and n_spans.
 
     With ``characters`` a character goes if any of its bytes does, so that what is
@@ -166,11 +173,12 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", len
             return pa.table({"bucket": pa.array([], pa.int32()), "block": pa.array([], pa.int32()), "anchors": pa.array([], pa.binary())})
         block = table.column("__block")[0].as_py()
         data, offsets, _ = _block(without_copies(table, others), key, text)
-        found = [np.unique(gram >> _U(20)) for *_, gram in window_runs(data, offsets, K, length - K + 1, step)]
-        to, rest = bucket(np.unique(np.concatenate(found)) if found else np.zeros(0, _U))
+        found = [gram >> _U(20) for *_, gram in window_runs(data, offsets, K, length - K + 1, step)]
+        found = np.sort(np.concatenate(found)) if found else np.zeros(0, _U)
+        to, rest = bucket(found[_new(found)])
         order = np.argsort(to, kind="stable")
         to, rest = to[order], rest[order]
-        starts = np.flatnonzero(np.concatenate([[True], to[1:] != to[:-1]])) if len(to) else np.zeros(0, np.int64)
+        starts = _new(to)
         return pa.table(
             {
                 "bucket": pa.array(to[starts].astype(np.int32)),
@@ -202,17 +210,19 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", len
         columns = [np.concatenate(x) for x in zip(*found)] if found else [np.zeros(0, np.int64)] * 7
         anchor, code, first, last, doc, to, common = columns
         # anchors that two documents of this block have
-        order = np.lexsort((doc, anchor))
-        a, d = anchor[order], doc[order]
-        new = np.flatnonzero(np.concatenate([[True], a[1:] != a[:-1]])) if len(a) else np.zeros(0, np.int64)
-        size = np.diff(np.append(new, len(a)))
-        within = np.empty(len(a), dtype=bool)
-        within[order] = np.repeat(d[new] != d[new + size - 1], size)
-        use = np.flatnonzero(common.astype(bool) | within)
-        use = use[np.lexsort((doc[use], code[use]))]
-        c = code[use]
-        new = np.flatnonzero(np.concatenate([[True], c[1:] != c[:-1]])) if len(c) else np.zeros(0, np.int64)
-        one, final = use[new], use[np.append(new[1:], len(use)) - 1] if len(use) else use
+        common = common.astype(bool)
+        alone = np.flatnonzero(~common)
+        alone = alone[np.argsort(anchor[alone])]
+        new = _new(anchor[alone])
+        if len(new):
+            docs_of = doc[alone]
+            several = np.minimum.reduceat(docs_of, new) != np.maximum.reduceat(docs_of, new)
+            common[alone] = np.repeat(several, np.diff(np.append(new, len(alone))))
+        use = np.flatnonzero(common)
+        use = use[np.argsort(code[use])]
+        new = _new(code[use])
+        one = use[new]
+        least, most = (f.reduceat(doc[use], new) if len(new) else doc[:0] for f in (np.minimum, np.maximum))
         size = last[one] - first[one] + length
         text_ends = np.concatenate([[0], np.cumsum(size)]).astype(np.int32)
         data = data[ranges(first[one], size)] if len(one) else data[:0]
@@ -223,8 +233,8 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", len
                 "key": pa.array(code[one].astype(_U).view(np.int64)),
                 "anchor": pa.array(anchor[one].astype(np.int64)),
                 "bytes": pa.Array.from_buffers(pa.binary(), len(one), [None, pa.py_buffer(text_ends.tobytes()), pa.py_buffer(data.tobytes())]),
-                "least": pa.array(doc[one]),
-                "most": pa.array(doc[final]),
+                "least": pa.array(least),
+                "most": pa.array(most),
             }
         )
 
@@ -236,9 +246,9 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", len
         data, offsets = stream(table.column("bytes"))
         out = []
         shares = 1 + len(data) // SORTED_BYTES
-        share = mix(anchor.astype(_U)) % _U(shares)
-        for i in range(shares):
-            rows = np.flatnonzero(share == i)
+        share = (mix(anchor.astype(_U)) % _U(shares)).astype(np.int64)
+        by_share = np.argsort(share, kind="stable")
+        for rows in np.split(by_share, np.flatnonzero(np.diff(share[by_share])) + 1):
             if not len(rows):
                 continue
             _, one, which = np.unique(code[rows], return_index=True, return_inverse=True)
@@ -302,12 +312,12 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", len
         if characters and len(gone):
             of = np.cumsum((data & 0xC0) != 0x80) - 1
             gone = (np.bincount(of, gone) > 0)[of]
-        total = np.concatenate([[0], np.cumsum(gone)])[offsets]
+        total = np.concatenate([[0], np.cumsum(gone, dtype=np.int32)])[offsets].astype(np.int64)
         begins = gone.copy()
         begins[1:] &= ~gone[:-1]
         edges = offsets[:-1][np.diff(offsets) > 0]
         begins[edges] = gone[edges]
-        spans = np.concatenate([[0], np.cumsum(begins)])[offsets]
+        spans = np.searchsorted(np.flatnonzero(begins), offsets)
         left = (offsets - total).astype(np.int64)
         kept = pa.Array.from_buffers(pa.large_binary(), len(ids), [None, pa.py_buffer(left.tobytes()), pa.py_buffer(data[~gone].tobytes())])
         columns = [table.column(c) for c in names] + [kept.cast(pa.binary()), pa.array(np.diff(offsets)), pa.array(np.diff(total)), pa.array(np.diff(spans))]
