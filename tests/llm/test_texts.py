@@ -245,12 +245,35 @@ def test_chat_layouts_come_back(spark):
     assert chat.conversation_digests(rows.where("false"), "id").count() == 0
 
 
+def test_rows_of_several_layouts_keep_their_turns(spark):
+    # conversations made up for the test
+    said = "id long, messages array<struct<role:string,content:string>>, prompt string, response string, instruction string, input string, output string, note string"
+    both = [("user", "hi"), ("assistant", "yes")]
+    rows = [
+        (1, both, None, None, None, None, None, "x"),
+        (2, None, "hi", "yes", None, None, None, None),
+        (3, [], None, None, "hi", None, "yes", None),
+        (4, None, None, None, "a", "b", "yes", "x"),
+        (5, None, "hi", None, None, None, None, None),  # no answer
+        (6, both, "hi", "no", None, None, None, None),  # two layouts, both whole
+        (7, [("user", None)], "hi", "yes", None, None, None, None),  # only one of two is whole
+        (8, None, None, None, None, None, None, None),
+    ]
+    found = {r.id: [tuple(t) for t in r.turns] for r in chat.canonical_turns(spark.createDataFrame(rows, said), "id").collect()}
+    assert found == {1: both, 2: both, 3: both, 4: [("user", "a\n\nb"), ("assistant", "yes")], 5: [("user", "hi"), ("assistant", None)], 6: both, 7: both, 8: []}
+
+    said = "id long, turn int, role string, text string, prompt string, completion string"
+    rows = [(1, 1, "assistant", "yes", None, None), (1, 0, "user", "hi", None, None), (2, None, None, None, "hi", "yes")]
+    found = {r.id: [tuple(t) for t in r.turns] for r in chat.canonical_turns(spark.createDataFrame(rows, said), "id").collect()}
+    assert found == {1: both, 2: both}
+
+
 def test_url_lists_hold_at_fetch_time(spark):
     entries = spark.createDataFrame(
         [("bad.example", 10, True), ("bad.example", 20, False), ("ok.example/forum", 0, True), (None, 1, True)], "pattern string, at long, listed boolean"
     )
     rows = [("http://x.bad.example/a?b", 9, None), ("http://x.bad.example/a?b", 10, "bad.example"), ("https://BAD.example:80", 19, "bad.example"), ("http://bad.example", 20, None)]
-    rows += [("http://ok.example/forum/1", 5, "ok.example/forum"), ("http://ok.example/forums", 5, None), (None, 5, None), ("http://bad.example", None, None), ("http://notbad.example", 15, None)]
+    rows += [("http://ok.example/forum/1", 5, "ok.example/forum"), ("http://ok.example/forums", 5, None), ("HTTP://OK.example/Forum", 5, None), (None, 5, None), ("http://bad.example", None, None), ("http://notbad.example", 15, None)]
     captures = spark.createDataFrame([(*r, i) for i, r in enumerate(rows + rows)], "url string, fetched_at long, want string, pattern long")
     found = url_lists.filter_captures(captures, entries).collect()
     assert len(found) == 2 * len(rows) and all(r.listed_as == r.want and r.listed == (r.want is not None) for r in found)

@@ -1,7 +1,8 @@
 """Chat formatting: one template for conversations that arrive in many layouts.
 
-A table's nested field paths are hashed to a fingerprint, and the fingerprint
-selects a declarative mapping to canonical turns, ``array<struct<role, text>>``.
+The nested field paths that a row fills are hashed to a fingerprint, and the
+fingerprint selects a declarative mapping to canonical turns,
+``array<struct<role, text>>``. One table may so hold rows of several layouts.
 The template marks each turn and escapes control strings inside texts, so the
 formatted text can be read back without loss::
 
@@ -13,14 +14,19 @@ one shuffle on the conversation id.
 
 Defined results: a null text or role is empty; turns without a number come
 first; turns with the same number are ordered by role, then text, and repeated
-rows stay; an empty table gives an empty result; columns that a mapping doesn't
-name are ignored.
+rows stay; an empty table gives an empty result; columns that no mapping names
+are ignored. A row may leave fields of its layout null. If it fills fields of
+several layouts, the first in ``MAPPINGS`` that it fills whole is taken, and if
+there is none, the first of which it fills a field; a row that fills nothing has
+the first layout of the table.
 """
 
 from __future__ import annotations
 
 import hashlib
 from dataclasses import dataclass
+from functools import reduce
+from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -76,33 +82,56 @@ def fingerprint(paths) -> str:
     return hashlib.sha256("\n".join(sorted(paths)).encode()).hexdigest()
 
 
-_BY_FINGERPRINT = {fingerprint(m.fields): m for m in MAPPINGS}
-
-
-def find_mapping(schema: T.StructType) -> Mapping:
-    """The mapping whose fingerprint is that of the table's fields, other columns left aside.
-
-    If the table has the fields of several layouts, the one with most fields is taken.
-    """
+def find_mappings(schema: T.StructType) -> list[Mapping]:
+    """The mappings whose fields the table has; one whose fields are all part of another's is left out."""
     paths = field_paths(schema)
-    for fields in sorted({m.fields for m in MAPPINGS}, key=lambda f: (-len(f), f)):
-        if found := _BY_FINGERPRINT.get(fingerprint(paths & set(fields))):
-            return found
-    raise ValueError(f"no chat layout has the fields {sorted(paths)}")
+    found = [m for m in MAPPINGS if paths >= set(m.fields)]
+    if not found:
+        raise ValueError(f"no chat layout has the fields {sorted(paths)}")
+    return [m for m in found if not any(set(m.fields) < set(other.fields) for other in found)]
+
+
+def filled(path: str, schema: T.StructType) -> Column:
+    """Whether a row has a value at ``path``; an array without elements is none."""
+    if "." in path:
+        outer, inner = path.split(".")
+        return F.exists(outer, lambda m: m[inner].isNotNull())
+    return F.size(path) > 0 if isinstance(schema[path].dataType, T.ArrayType) else F.col(path).isNotNull()
+
+
+def choose(mappings: list[Mapping], schema: T.StructType, results: list[Column]) -> Column:
+    """For each row the result that belongs to the mapping its fingerprint selects."""
+    if len(mappings) == 1:
+        return results[0]
+    has = {path: filled(path, schema) for m in mappings for path in m.fields}
+    code = F.sha2(F.concat_ws("\n", *[F.when(has[path], F.lit(path)) for path in sorted(has)]), 256)
+    cases = []
+    for mapping, result in zip(mappings, results):
+        codes = [fingerprint(part) for n in range(1, len(mapping.fields) + 1) for part in combinations(mapping.fields, n)]
+        cases.append((code.isin(codes), result))
+    for join in (Column.__and__, Column.__or__):
+        cases += [(F.coalesce(reduce(join, [has[path] for path in m.fields]), F.lit(False)), result) for m, result in zip(mappings, results)]
+    return F.coalesce(*[F.when(*case) for case in cases], results[0])
 
 
 def canonical_turns(table: DataFrame, key: str) -> DataFrame:
-    """(``key``, turns): one row per conversation."""
-    mapping = find_mapping(table.schema)
-    found = F.expr(mapping.turns)
-    if not mapping.rows:
-        return table.select(key, F.coalesce(found, F.array().cast("array<struct<role:string,text:string>>")).alias("turns"))
-    row = F.struct(F.col(mapping.rows).alias("at"), F.col("role"), F.col("text"))
-    return (
-        table.groupBy(key)
-        .agg(F.sort_array(F.collect_list(row)).alias("turns"))
-        .select(key, F.transform("turns", lambda t: F.struct(t["role"].alias("role"), t["text"].alias("text"))).alias("turns"))
-    )
+    """(``key``, turns): one row per conversation.
+
+    If the table can hold one row per turn, rows with the same ``key`` are one conversation.
+    """
+    mappings = find_mappings(table.schema)
+    none = F.array().cast("array<struct<at:bigint,role:string,text:string>>")
+
+    def turns(mapping: Mapping) -> Column:
+        if mapping.rows:
+            return F.array(F.struct(F.col(mapping.rows).cast("long").alias("at"), F.col("role").cast("string").alias("role"), F.col("text").cast("string").alias("text")))
+        numbered = F.transform(F.expr(mapping.turns), lambda t, i: F.struct(i.cast("long").alias("at"), t["role"].cast("string").alias("role"), t["text"].cast("string").alias("text")))
+        return F.coalesce(numbered, none)
+
+    found = table.select(key, choose(mappings, table.schema, [turns(m) for m in mappings]).alias("turns"))
+    if any(m.rows for m in mappings):
+        found = found.groupBy(key).agg(F.sort_array(F.flatten(F.collect_list("turns"))).alias("turns"))
+    return found.select(key, F.transform("turns", lambda t: F.struct(t["role"].alias("role"), t["text"].alias("text"))).alias("turns"))
 
 
 def escaped(text: Column) -> Column:

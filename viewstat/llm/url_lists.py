@@ -5,7 +5,7 @@ was taken off. Entries become validity intervals, and every capture of a URL is
 judged by the entries that were active when it was fetched.
 
 A pattern is a host, which stands for its subdomains too, or a host and the
-first segments of a path (``example.org/forum``). Equal captures are judged
+first segments of a path (``example.org/forum``). Case counts in paths, not in hosts. Equal captures are judged
 once, so a host with very many captures costs little.
 
 Defined results: a capture without a URL or time is not listed; entries without
@@ -22,15 +22,17 @@ from pyspark.sql import functions as F
 
 def validity(entries: DataFrame) -> DataFrame:
     """(pattern, valid_from, valid_to) from (pattern, at, listed); an open end is null."""
-    events = entries.where("pattern IS NOT NULL AND at IS NOT NULL").groupBy(F.lower("pattern").alias("pattern"), "at").agg(F.max(F.coalesce("listed", F.lit(False))).alias("listed"))
+    host = F.substring_index("pattern", "/", 1)
+    pattern = F.concat(F.lower(host), F.substr("pattern", F.length(host) + 1))
+    events = entries.where("pattern IS NOT NULL AND at IS NOT NULL").groupBy(pattern.alias("pattern"), "at").agg(F.max(F.coalesce("listed", F.lit(False))).alias("listed"))
     later = F.lead("at").over(Window.partitionBy("pattern").orderBy("at"))
     return events.withColumn("valid_to", later).where("listed").select("pattern", F.col("at").alias("valid_from"), "valid_to")
 
 
 def patterns(url: Column) -> Column:
     """Every pattern that would match ``url``."""
-    rest = F.regexp_replace(F.lower(url), r"^[a-z][a-z0-9+.-]*://([^/?#@]*@)?|[?#].*$", "")
-    host = F.regexp_replace(F.substring_index(rest, "/", 1), r"\.?(:\d*)?$", "")
+    rest = F.regexp_replace(url, r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#@]*@)?|[?#].*$", "")
+    host = F.lower(F.regexp_replace(F.substring_index(rest, "/", 1), r"\.?(:\d*)?$", ""))
     labels = F.split(host, r"\.")
     path = F.array_remove(F.split(F.regexp_replace(rest, "^[^/]*", ""), "/"), "")
     hosts = F.transform(F.sequence(F.lit(1), F.size(labels)), lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
