@@ -134,6 +134,22 @@ def test_pieces_have_the_best_score_and_come_back(docs, nothing):
     assert pieces.add_pieces(nothing, vocabulary).count() == 0
 
 
+def test_streamed_search_equals_the_whole_one(monkeypatch):
+    # these scores add up without rounding, so equal paths tie exactly
+    known = [(i, t, s) for i, (t, s) in enumerate([(b"a", -3.0), (b"b", -3.5), (b"aa", -4.0), (b"ab", -5.0), (b"bab", -4.5), (b"abba", -6.25)])]
+    vocabulary = pieces.build_vocabulary(known, list(range(6, 262)))
+    draw = np.random.default_rng(5)
+    texts = [bytes(draw.choice([97, 98], n).astype(np.uint8)) for n in (1, 63, 64, 65, 900)]
+    texts += [b"a" * 501, b"ab" * 300, b"ba" * 70 + b"c" + b"ab" * 90]  # the paths of equal letters never meet
+    whole = pieces.encode(pa.array(texts), vocabulary).to_pylist()
+    monkeypatch.setattr(pieces, "WINDOW", 16)
+    parts = [list(pieces.search_stream(vocabulary, np.frombuffer(b" " + t, np.uint8))) for t in texts]
+    assert len(parts[4]) > 10 and [len(x) for x in parts[5]] == [1, 251]  # the blank in front, then all the rest
+    assert pieces.encode(pa.array(texts), vocabulary).to_pylist() == whole
+    monkeypatch.setattr(pieces, "STEP", 8)
+    assert pieces.encode(pa.array(texts), vocabulary).to_pylist() == whole
+
+
 def test_language_model_counts_and_learns(spark, docs, nothing, sf0001):
     found = {r.doc_id: r for r in language_model.score_texts(docs, F.col("doc_id") != 3).collect()}
     tokens = {i: re.findall(r"\S+", (t or "").lower()) + ["\n"] for i, t in enumerate(TEXTS)}

@@ -1,10 +1,14 @@
 """SentencePiece encoding and decoding by a streaming Viterbi search.
 
 The search finds the pieces of a vocabulary with the highest sum of scores. It
-reads a text as a stream and keeps a bounded window: where no piece of the
-vocabulary can reach over a boundary, all surviving paths meet, and the ids up
-to it are final. Most such boundaries lie between words, so equal stretches of
-a batch are searched once, all at the same time.
+reads a text as a stream and keeps the scores of a window as long as the longest
+piece. Where the backpointers of all its boundaries lead to one and the same
+boundary, the ids up to there are final and leave the memory. Until then a byte
+costs one number.
+
+Where no piece of the vocabulary reaches over a boundary, all paths meet whatever
+the scores. Most of these boundaries lie between words, so the short stretches
+between them are searched once for each batch, all at the same time.
 
 The model file is only read, never trained. If it holds merge ranks (BPE) and
 not probabilities, a piece of rank r scores ``-log(r)``, as word frequencies fall
@@ -20,6 +24,8 @@ added ones are replaced.
 from __future__ import annotations
 
 import os
+from array import array
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -30,6 +36,8 @@ from viewstat.llm.arrays import STEP, byte_codes, ranges, span_hashes, stream
 from viewstat.llm.tables import add_columns
 
 MODEL = "piece_bpe_32k.model"
+#: Longer stretches are searched as a stream, so many bytes at a time.
+WINDOW = 1 << 14
 _CODES = byte_codes(False)
 
 
@@ -155,6 +163,76 @@ def search(vocabulary: Vocabulary, text: np.ndarray, start: np.ndarray, size: np
     return out, counts
 
 
+def search_stream(vocabulary: Vocabulary, text: np.ndarray) -> Iterator[np.ndarray]:
+    """The ids of the best path through one long stretch, in parts that are final."""
+    longest = int(vocabulary.sizes.max())
+    sizes = vocabulary.sizes
+    last = array("i")  # the last piece of the best path to each boundary after `done`
+    done, wait = 0, WINDOW
+    best, back = [0.0] + [-np.inf] * longest, [0] * (longest + 1)
+
+    def path(end: int) -> np.ndarray:
+        found = []
+        while end > done:
+            found.append(last[end - done - 1])
+            end -= int(sizes[found[-1]])
+        return np.array(found[::-1], dtype=np.int32)
+
+    for lo in range(0, len(text), WINDOW):
+        part = text[lo : lo + WINDOW + longest]
+        n = min(WINDOW, len(text) - lo)
+        place, piece = _matches(vocabulary, part, np.full(len(part), len(part)))
+        order = np.argsort(place, kind="stable")
+        order = order[: np.searchsorted(place[order], n)]
+        place, piece = place[order], piece[order]
+        best += [-np.inf] * n
+        back += [0] * n
+        for at, to, i, score in zip(place.tolist(), (place + sizes[piece]).tolist(), piece.tolist(), vocabulary.scores[piece].tolist()):
+            if best[at] + score > best[to]:
+                best[to], back[to] = best[at] + score, i
+        last.extend(back[1 : n + 1])
+        best, back = best[n:], back[n:]
+        end = lo + n
+        if end == len(text):
+            yield path(end)
+        elif end - done >= wait:
+            alive = set(range(max(done, end + 1 - longest), end + 1))
+            while len(alive) > 1:
+                latest = max(alive)
+                alive.remove(latest)
+                alive.add(latest - int(sizes[last[latest - done - 1]]))
+            meeting = alive.pop()
+            if meeting > done:
+                yield path(meeting)
+                del last[: meeting - done]
+                done, wait = meeting, WINDOW
+            else:
+                wait = 2 * (end - done)  # each byte is traced back only a few times
+
+
+def best_paths(vocabulary: Vocabulary, text: np.ndarray, start: np.ndarray, size: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(ids, first, count): the ids of a stretch are ``count`` of all ``ids`` from ``first`` on."""
+    short, long = np.flatnonzero(size <= WINDOW), np.flatnonzero(size > WINDOW)
+    ids, counts = search(vocabulary, text, start[short], size[short])
+    more = [np.concatenate(list(search_stream(vocabulary, text[a : a + n]))) for a, n in zip(start[long].tolist(), size[long].tolist())]
+    count = np.empty(len(size), dtype=np.int64)
+    count[short], count[long] = counts, [len(x) for x in more]
+    order = np.concatenate([short, long])
+    first = np.empty(len(size), dtype=np.int64)
+    first[order] = np.cumsum(count[order]) - count[order]
+    return np.concatenate([ids, *more]), first, count
+
+
+def _next_boundary(vocabulary: Vocabulary, data: np.ndarray, at: int, end: int) -> int:
+    """The first boundary from ``at`` on that no piece reaches over, ``end`` at the latest."""
+    for lo in range(at, end, STEP):
+        part = data[lo - 1 : min(lo + STEP, end)].astype(np.int32)
+        free = np.flatnonzero(~vocabulary.joined[part[:-1] << 8 | part[1:]])
+        if len(free):
+            return lo + int(free[0])
+    return end
+
+
 def encode(texts: pa.Array, vocabulary: Vocabulary) -> pa.ListArray:
     """The ids of each text."""
     data, offsets = stream(texts)
@@ -163,28 +241,33 @@ def encode(texts: pa.Array, vocabulary: Vocabulary) -> pa.ListArray:
     offsets = offsets + np.concatenate([[0], np.cumsum(filled)])
     ids, ends = [], np.zeros(len(offsets), dtype=np.int64)
     lo, done = 0, 0
-    reach = 4 * STEP
     while lo < len(data):
-        part = data[lo : lo + reach]
+        part = data[lo : lo + 4 * STEP]
         meet = np.empty(len(part) + 1, dtype=bool)
         meet[0], meet[-1] = True, lo + len(part) == len(data)
         meet[1:-1] = ~vocabulary.joined[part[:-1].astype(np.int32) << 8 | part[1:]]
         a, b = np.searchsorted(offsets, [lo, lo + len(part)], side="left")
         meet[offsets[a:b] - lo] = True
         bounds = np.flatnonzero(meet)
-        if len(bounds) < 2:  # the paths haven't met in this window
-            reach *= 2
+        if len(bounds) < 2:  # one stretch fills all of this part
+            text_end = int(offsets[np.searchsorted(offsets, lo, side="right")])
+            to = _next_boundary(vocabulary, data, lo + len(part), text_end)
+            a, b = np.searchsorted(offsets, [lo, to], side="left")
+            ends[a:b] = done
+            for found in search_stream(vocabulary, data[lo:to]):
+                ids.append(found)
+                done += len(found)
+            lo = to
             continue
         start, end = bounds[:-1], bounds[1:]
         _, one, which = np.unique(span_hashes(part, start, end, _CODES), return_index=True, return_inverse=True)
-        found, counts = search(vocabulary, part, start[one], (end - start)[one])
-        first = np.cumsum(counts) - counts
+        found, first, counts = best_paths(vocabulary, part, start[one], (end - start)[one])
         size = counts[which]
         ids.append(found[ranges(first[which], size)])
         total = np.concatenate([[0], np.cumsum(size)]) + done
         a, b = np.searchsorted(offsets, [lo, lo + bounds[-1]], side="left")
         ends[a:b] = total[np.searchsorted(bounds, offsets[a:b] - lo)]
-        lo, done, reach = lo + int(bounds[-1]), int(total[-1]), 4 * STEP
+        lo, done = lo + int(bounds[-1]), int(total[-1])
     ends[np.searchsorted(offsets, len(data)) :] = done
     flat = np.concatenate(ids) if ids else np.zeros(0, np.int32)
     return pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(flat))
