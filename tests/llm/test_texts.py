@@ -165,6 +165,18 @@ def test_language_model_counts_and_learns(spark, docs, nothing, sf0001):
     assert language_model.score_texts(nothing, F.lit(True)).count() == 0
 
 
+def test_language_model_knows_the_order_of_words(spark):
+    # made-up word chains: each word has one successor
+    chain = ["amber", "birch", "cedar", "delta", "ember", "fjord", "grove", "heath"]
+    texts = [" ".join((chain * 3)[i % 8 : i % 8 + 12]) for i in range(400)]
+    texts += [" ".join(chain), " ".join(reversed(chain)), " ".join(chain), None, "", "x" * 70_000]
+    table = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string").repartition(1)
+    found = {r.doc_id: r.score for r in language_model.score_texts(table, F.col("doc_id") < 400).where("doc_id >= 400").collect()}
+    assert found[400] > found[401] + 3  # a thousand times as likely as the same words backwards
+    assert found[400] == pytest.approx(found[402]) and found[403] == pytest.approx(found[404])
+    assert all(np.isfinite(x) and x < 0 for x in found.values())
+
+
 def test_quality_counts(docs, nothing, spark):
     text = "\n".join([LINE, LINE, "# $5 & more !", "", " "])
     m = quality_rules.measure(spark.createDataFrame([(text,), (None,)], "text string")).collect()

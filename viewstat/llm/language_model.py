@@ -1,19 +1,23 @@
 """Scoring texts with a language model that mixes predictions in the logistic domain.
 
-A word that training never saw is predicted bit by bit: predictors with hashed
-contexts of one to three bytes give their log-odds, gated weights learned online
-combine them. Known words also have their frequency. While a document is scored,
-the share of words it repeats refines the prediction of the next one, from what
-came before only. The sum over a text is its logarithmic probability; with its
-length it gives bits per byte.
+Running text is predicted bit by bit, each byte as a short code for frequent and
+a long one for rare bytes. The contexts reach over the ends of words: the last
+bytes, the word so far, and the word so far with the one before. What followed a
+context in all training text gives its log-odds; weights learned online, of
+their own for each set of contexts that training has seen, combine them. The
+product over a word's bits is mixed with the word's frequency in training and
+its share of the document so far. The sum over a text is its logarithmic
+probability; with its length it gives bits per byte.
 
 Words are runs of characters other than white space, A to Z as a to z, and every
-text ends with an end mark, which counts as a token.
-
-Spark deals documents to blocks and words to buckets. A block sends each of its
-different words once; the word's bucket counts it over all blocks, scores its
-bytes, and answers. So neither a frequent word nor a large vocabulary ever meets
-in one task. Only bit counts of a fixed number of contexts, weights and totals
+text ends with an end mark, which counts as a token. Of white space only the
+character that ends a word is predicted.
+
+Contexts are hashed to a fixed number of slots, so their counts have a fixed size
+and are added up over all tasks. To count words, Spark deals documents to blocks
+and words to buckets. A block sends each of its different words once; the word's
+bucket counts it over all blocks and answers. So neither a frequent word nor a
+large vocabulary ever meets in one task. Only counts of slots, weights and totals
 reach the driver.
 
 Defined results: a null or empty text is just an end mark; without training
@@ -23,6 +27,7 @@ they occur; an empty table gives an empty result.
 
 from __future__ import annotations
 
+import heapq
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -31,51 +36,156 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viewstat.llm.arrays import ranges, stream, words
+from viewstat.llm.arrays import IN_WORD, byte_codes, powers, slices, stream, words
 from viewstat.session import fresh_dir
 
 BLOCK_BYTES = 12 << 20
-ORDERS = 3
-SLOTS = 1 << 18
-GATES = 32
+#: Bytes that are predicted at once; contexts of longer texts begin anew after so many.
+PIECE = 1 << 16
+#: Contexts of each bit: the last 3 and 5 bytes, the word so far, and that with the word before.
+CONTEXTS = 4
+SLOT_BITS = 20
+GATES = 1 << CONTEXTS
+#: Log-odds are kept as whole numbers, so many for each unit.
+SCALE = 12
+#: What was seen is counted after so many bytes.
+ROUND = 1 << 19
 END = np.uint64(0x0E0D0E0D0E0D0E0D)
+END_BYTE = 255  # never part of UTF-8
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 _U = np.uint64
+_CODES = byte_codes(True)
+_BASE = 0x9E3779B97F4A7C15
+_UP, _DOWN = powers(_BASE, 2 * PIECE + 2), powers(pow(_BASE, -1, 1 << 64), 2 * PIECE + 2)
+
+
+def byte_code(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(bits, number of bits) of a Huffman code for bytes that occur so often."""
+    counts = np.maximum(counts, max(1, int(counts.sum()) >> 16))
+    heap = sorted((int(n), i, [i]) for i, n in enumerate(counts))
+    code, size = np.zeros(256, np.uint32), np.zeros(256, np.uint32)
+    while len(heap) > 1:
+        (n, i, zero), (m, _, one) = heapq.heappop(heap), heapq.heappop(heap)
+        code[one] |= np.uint32(1) << size[one]
+        size[zero + one] += 1
+        heapq.heappush(heap, (n + m, i, zero + one))
+    return code, size
+
+
+def pieces(data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """(bytes, whether a text or a part of one begins there): all texts with end marks, about ``PIECE`` bytes at a time."""
+    size = np.diff(offsets)
+    parts = np.maximum(1, -(-size // PIECE))
+    begin = np.repeat(offsets[:-1] - PIECE * (np.cumsum(parts) - parts), parts) + PIECE * np.arange(parts.sum())
+    last = np.zeros(len(begin), dtype=bool)
+    last[np.cumsum(parts) - 1] = True
+    stop = np.append(begin[1:], offsets[-1])
+    # with end marks, so that many empty texts are split too
+    reach = np.cumsum(stop - begin + 1)
+    a = 0
+    while a < len(begin):
+        z = max(a + 1, int(np.searchsorted(reach, (reach[a - 1] if a else 0) + PIECE, side="right")))
+        text = np.insert(_LOWER[data[begin[a] : stop[z - 1]]], stop[a:z][last[a:z]] - begin[a], END_BYTE)
+        first = np.zeros(len(text) + 1, dtype=bool)
+        first[begin[a:z] - begin[a] + np.cumsum(last[a:z]) - last[a:z]] = True
+        yield text, first[:-1]
+        a = z
+
+
+def contexts(text: np.ndarray, first: np.ndarray) -> list[np.ndarray]:
+    """Hashes of the ``CONTEXTS`` contexts of each byte."""
+    at = np.arange(len(text))
+    place = at - np.maximum.accumulate(np.where(first, at, 0))
+    found, context = [], np.zeros(len(text), dtype=np.uint32)
+    for back in range(1, 6):
+        before = np.zeros(len(text), dtype=np.uint32)
+        before[back:] = text[:-back]
+        before += np.uint32(1)
+        before[place < back] = 0
+        context = (context + before) * np.uint32(0x2C1B3C6D)
+        context ^= context >> np.uint32(15)
+        if back in (3, 5):
+            found.append(context.copy())
+    total = np.zeros(len(text) + 1, dtype=_U)
+    np.cumsum(_CODES[text] * _UP[: len(text)], out=total[1:])
+    new = first.copy()
+    new[1:] |= ~IN_WORD[text[:-1]]
+    begin = np.maximum.accumulate(np.where(new, at, 0))
+    word = (total[:-1] - total[begin]) * _DOWN[begin]
+    word = ((word ^ word >> _U(29)) * _U(_BASE) >> _U(32)).astype(np.uint32)
+    before = word[begin - 1]
+    before[first[begin]] = 1
+    return [*found, word, (before * np.uint32(0x85EBCA77) ^ word) * np.uint32(0x2C1B3C6D) + np.uint32(7)]
+
+
+def bits(text: np.ndarray, hashes: list[np.ndarray], code: tuple[np.ndarray, np.ndarray]) -> Iterator[tuple[list[np.ndarray], np.ndarray]]:
+    """(slot of each context, value) for the first bits of all bytes, then the second ones, and so on.
+
+    Bytes come in descending length of their codes, so those that have a further bit are the first.
+    """
+    size, left = code[1][text], len(text)
+    value = code[0][text]
+    for i in range(int(size.max(initial=0))):
+        left = int(np.searchsorted(-size[:left].astype(np.int32), -i))
+        rest = size[:left] - np.uint32(i)
+        node = (value[:left] >> rest | np.uint32(1 << i)) * np.uint32(0x85EBCA77)
+        bit = value[:left] >> (rest - np.uint32(1)) & np.uint32(1)
+        yield [((h[:left] ^ node) * np.uint32(0xC2B2AE3D) >> np.uint32(32 - SLOT_BITS)).astype(np.int64) for h in hashes], bit.astype(np.int64)
+
+
+def _prepared(text: np.ndarray, first: np.ndarray, code: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, Iterator]:
+    order = np.argsort((255 - code[1][text]).astype(np.uint8), kind="stable")
+    return order, bits(text[order], [h[order] for h in contexts(text, first)], code)
+
+
+def log_odds(seen: np.ndarray) -> np.ndarray:
+    """For each context and slot the log-odds of a 1, from the counts of 0 and 1; 0 if there are none."""
+    zeros, ones = seen[:, ::2].astype(np.float32), seen[:, 1::2].astype(np.float32)
+    odds = np.clip(np.rint(np.log((ones + np.float32(0.1)) / (zeros + np.float32(0.1))) * SCALE), -127, 127).astype(np.int8)
+    odds[(odds == 0) & (zeros + ones > 0)] = 1
+    return odds
+
+
+def _mixed(odds: np.ndarray, weights: np.ndarray, slots: list[np.ndarray]) -> tuple[np.ndarray, list[np.ndarray], np.ndarray]:
+    """(gate, inputs, log-odds of a 1); the gate tells which contexts training has seen."""
+    inputs = [o.take(s) for o, s in zip(odds, slots)]
+    gate = np.zeros(len(inputs[0]), dtype=np.uint8)
+    for i, x in enumerate(inputs):
+        gate |= (x != 0).view(np.uint8) << np.uint8(i)
+    gate = gate.astype(np.int64)
+    total = np.zeros(len(gate), dtype=np.float32)
+    for x, w in zip(inputs, weights):
+        total += x * w.take(gate)
+    return gate, inputs, total
 
 
 @dataclass(frozen=True)
-class ByteModel:
-    """Log-odds of a 1 for each context slot, and the weights of each gate."""
+class BitModel:
+    """The code of bytes, the log-odds of each context's slots, and the weights of each gate."""
 
+    code: tuple[np.ndarray, np.ndarray]
     odds: np.ndarray
     weights: np.ndarray
 
-    def log_probability(self, text: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-        """Natural logarithm of the probability of each word in ``text``."""
-        total = np.zeros(len(text))
-        for slots, gate, bit in bits(text, sizes):
-            x = sum(self.odds[o][slots[o]] * self.weights[gate, o] for o in range(ORDERS))
-            total -= np.logaddexp(0, np.where(bit, -x, x))
-        return np.add.reduceat(total, np.cumsum(sizes) - sizes) if len(sizes) else total
-
-
-def bits(text: np.ndarray, sizes: np.ndarray) -> Iterator[tuple[list[np.ndarray], np.ndarray, np.ndarray]]:
-    """For each of the 8 bits of every byte: its slot for each context order, its gate and its value."""
-    place = np.arange(len(text)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-    context, contexts = np.zeros(len(text), dtype=np.uint32), []
-    for back in range(1, ORDERS + 1):
-        before = np.zeros(len(text), dtype=np.uint32)
-        before[back:] = text[:-back]
-        context = context * np.uint32(0x2C1B3C6D) + np.where(place >= back, before + 1, 0).astype(np.uint32)
-        contexts.append(context * np.uint32(0x9E3779B1) + np.uint32(back))
-    node = np.ones(len(text), dtype=np.uint32)
-    near = np.minimum(place, 3) * 8
-    for i in range(8):
-        bit = (text >> (7 - i)) & 1
-        slots = [((c ^ node * np.uint32(0x85EBCA77)) * np.uint32(0xC2B2AE3D) >> np.uint32(14)).astype(np.int64) for c in contexts]
-        yield slots, near + i, bit.astype(bool)
-        node = node << 1 | bit
+    def log_probability(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Natural logarithms of the probability of each byte, and of each text's end."""
+        found, ends = [], []
+        for text, first in pieces(data, offsets):
+            order, steps = _prepared(text, first, self.code)
+            inverse = np.ones(len(text))
+            for slots, bit in steps:
+                total = _mixed(self.odds, self.weights, slots)[2]
+                inverse[: len(bit)] *= 1 + np.exp(total * (1 - 2 * bit).astype(np.float32))
+            score = np.empty(len(text), dtype=np.float32)
+            score[order] = -np.log(inverse)
+            end = text == END_BYTE
+            inside = IN_WORD[text]
+            inside[1:] |= inside[:-1] & ~end[:-1]
+            score[~inside] = 0
+            found.append(score[~end])
+            ends.append(score[end])
+        return np.concatenate(found), np.concatenate(ends)
 
 
 def _packed(values: np.ndarray, starts: np.ndarray) -> pa.Array:
@@ -88,49 +198,45 @@ def _unpacked(table: pa.Table | pa.RecordBatch, column: str, kind) -> np.ndarray
 
 
 def _tokens(table: pa.Table, text: str) -> tuple[np.ndarray, ...]:
-    """(bytes, start, end, hash, document) of all tokens; end marks have no bytes."""
+    """(start, hash, document) of all tokens; an end mark starts where its text ends."""
     data, offsets = stream(table.column(text))
-    start, end, code = words(data, offsets)
+    start, _, code = words(data, offsets)
     last = np.searchsorted(start, offsets[1:])
-    start, end, code = np.insert(start, last, 0), np.insert(end, last, 0), np.insert(code, last, END)
     sizes = np.diff(np.concatenate([[0], last])) + 1
-    return data, start, end, code, np.repeat(np.arange(len(sizes)), sizes)
+    return np.insert(start, last, offsets[1:]), np.insert(code, last, END), np.repeat(np.arange(len(sizes)), sizes)
 
 
 def _count_words(parts: int, text: str):
     """Each different word of a block, with how often training texts of the block have it."""
 
     def run(table: pa.Table) -> pa.Table:
-        data, start, end, code, doc = _tokens(table, text)
-        found, one, which = np.unique(code, return_index=True, return_inverse=True)
+        _, code, doc = _tokens(table, text)
+        found, which = np.unique(code, return_inverse=True)
         learn = np.asarray(table.column("__learn"))[doc]
         count = np.bincount(which, weights=learn, minlength=len(found)).astype(np.uint32)
         to = (found % _U(parts)).astype(np.int64)
         order = np.argsort(to, kind="stable")
-        to, found, one, count = to[order], found[order], one[order], count[order]
+        to, found, count = to[order], found[order], count[order]
         first = np.flatnonzero(np.concatenate([[True], to[1:] != to[:-1]]))
         cuts = np.append(first, len(to))
-        size = (end - start)[one]
-        letters = _LOWER[data[ranges(start[one], size)]]
-        by_byte = np.concatenate([[0], np.cumsum(size)])[cuts]
         block = np.full(len(first), table.column("__block")[0].as_py(), np.int32)
         return pa.table(
-            {"bucket": to[first].astype(np.int32), "block": block, "codes": _packed(found, cuts), "counts": _packed(count, cuts), "sizes": _packed(size.astype(np.uint32), cuts), "letters": _packed(letters, by_byte)}
+            {"bucket": to[first].astype(np.int32), "block": block, "codes": _packed(found, cuts), "counts": _packed(count, cuts)}
         )
 
     return run
 
 
-_WORDS = "bucket int, block int, codes binary, counts binary, sizes binary, letters binary"
+_WORDS = "bucket int, block int, codes binary, counts binary"
 
 
-_BUCKET = "blocks binary, cuts binary, codes binary, counts binary, sizes binary, letters binary"
+_BUCKET = "blocks binary, cuts binary, codes binary, counts binary"
 
 
 def _gather(table: pa.Table) -> pa.Table:
     """All words of a bucket as one row; ``cuts`` are where those of each block begin."""
     cuts = (stream(table.column("codes"))[1] // 8).astype(np.int64)
-    whole = {c: [stream(table.column(c))[0].tobytes()] for c in ("codes", "counts", "sizes", "letters")}
+    whole = {c: [stream(table.column(c))[0].tobytes()] for c in ("codes", "counts")}
     return pa.table({"blocks": [np.asarray(table.column("block")).tobytes()], "cuts": [cuts.tobytes()]} | whole)
 
 
@@ -145,90 +251,128 @@ def _each(work):
     return run
 
 
-def _vocabulary(table: pa.Table) -> tuple[np.ndarray, ...]:
-    """(index of each row's words, count, bytes, sizes) of the different words in a bucket.
+def _totals(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """(index of each row's words, count) of the different words in a bucket."""
+    code, count = _unpacked(table, "codes", _U), _unpacked(table, "counts", np.uint32)
+    found, which = np.unique(code, return_inverse=True)
+    return which, np.bincount(which, weights=count, minlength=len(found)).astype(np.int64)
 
-    Each word is followed by a blank, so that its end is predicted too.
-    """
-    code, count, size = _unpacked(table, "codes", _U), _unpacked(table, "counts", np.uint32), _unpacked(table, "sizes", np.uint32).astype(np.int64)
-    letters = _unpacked(table, "letters", np.uint8)
-    found, one, which = np.unique(code, return_index=True, return_inverse=True)
-    total = np.bincount(which, weights=count, minlength=len(found)).astype(np.int64)
-    begin = np.cumsum(size) - size
-    sizes = size[one]
-    text = np.insert(letters[ranges(begin[one], sizes)], np.cumsum(sizes), 32)
-    return which, total, text, sizes + 1
 
+def _sum_words(table: pa.Table) -> pa.Table:
+    total = _totals(table)[1]
+    return pa.table({"tokens": [int(total.sum())], "types": [int((total > 0).sum())]})
 
-def _learned(total: np.ndarray, text: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Bytes and sizes of the words that training has."""
-    known = total > 0
-    return text[np.repeat(known, sizes)], sizes[known]
 
+def _answer(table: pa.Table) -> pa.Table:
+    """For each word of each block its count in training."""
+    which, total = _totals(table)
+    cuts, codes = _unpacked(table, "cuts", np.int64), _unpacked(table, "codes", _U)
+    return pa.table({"block": _unpacked(table, "blocks", np.int32), "codes": _packed(codes, cuts), "counts": _packed(total[which], cuts)})
 
-def _count_bits(table: pa.Table) -> pa.Table:
-    _, total, text, sizes = _vocabulary(table)
-    text, sizes = _learned(total, text, sizes)
-    seen = np.zeros((ORDERS, 2, SLOTS), dtype=np.uint32)
-    for slots, _, bit in bits(text, sizes):
-        for o in range(ORDERS):
-            seen[o, 0] += np.bincount(slots[o], minlength=SLOTS).astype(np.uint32)
-            seen[o, 1] += np.bincount(slots[o][bit], minlength=SLOTS).astype(np.uint32)
-    rows = seen.reshape(32, -1)
-    totals = pa.array([int(total.sum()), int((total > 0).sum()), int((total == 1).sum())] + [0] * 29)
-    return pa.table({"part": pa.array(range(32), pa.int32()), "seen": pa.array([r.tobytes() for r in rows]), "total": totals})
 
+def _count_bytes(text: str):
+    """How often each byte occurs."""
 
-def _sum_bits(table: pa.Table) -> pa.Table:
-    seen = sum(np.frombuffer(x.as_py(), np.uint32).astype(np.float64) for x in table.column("seen"))
-    return pa.table({"part": table.column("part")[:1], "seen": [seen.astype(np.float32).tobytes()], "total": [sum(table.column("total").to_pylist())]})
+    def run(batches):
+        total = np.zeros(256, dtype=np.int64)
+        for batch in slices(batches, text):
+            data, offsets = stream(batch.column(text))
+            total += np.bincount(_LOWER[data], minlength=256)
+            total[END_BYTE] += len(offsets) - 1
+        yield pa.RecordBatch.from_pydict({"byte": pa.array(range(256), pa.int32()), "n": total})
 
+    return run
 
-def _learn_weights(odds: np.ndarray):
-    """One online pass over the words of a bucket: predict some words, then move the weights of each gate."""
 
-    def run(table: pa.Table) -> pa.Table:
-        _, total, text, sizes = _vocabulary(table)
-        text, sizes = _learned(total, text, sizes)
-        weights = np.full((GATES, ORDERS), 1 / ORDERS)
-        ends = np.concatenate([[0], np.cumsum(sizes)])
-        for a in range(0, len(sizes), 2048):
-            b = min(len(sizes), a + 2048)
-            for slots, gate, bit in bits(text[ends[a] : ends[b]], sizes[a:b]):
-                inputs = [odds[o][slots[o]] for o in range(ORDERS)]
-                error = bit - 1 / (1 + np.exp(-sum(x * weights[gate, o] for o, x in enumerate(inputs))))
-                n = np.maximum(1, np.bincount(gate, minlength=GATES))
-                for o, x in enumerate(inputs):
-                    weights[:, o] += 0.1 * np.bincount(gate, weights=error * x, minlength=GATES) / n
-        return pa.table({"n": [len(sizes)], "weights": [weights.ravel().tolist()]})
+_LEARNED = "part int, seen binary, n bigint, weights array<double>"
 
-    return run
 
+def _learn(text: str, code: tuple[np.ndarray, np.ndarray]):
+    """Counts of what follows each context in running text, and weights learned on the way.
 
-def _answer(model: ByteModel):
-    """For each word of each block: its count in training, and the score of its bytes."""
+    Text is predicted from what was counted before; the log-odds are renewed whenever that has doubled.
+    """
 
-    def run(table: pa.Table) -> pa.Table:
-        which, total, text, sizes = _vocabulary(table)
-        score = model.log_probability(text, sizes).astype(np.float32)
-        cuts, codes = _unpacked(table, "cuts", np.int64), _unpacked(table, "codes", _U)
-        return pa.table({"block": _unpacked(table, "blocks", np.int32), "codes": _packed(codes, cuts), "counts": _packed(total[which], cuts), "scores": _packed(score[which], cuts)})
+    def run(batches):
+        seen = np.zeros((CONTEXTS, 2 << SLOT_BITS), dtype=np.uint32)
+        weights = np.full((CONTEXTS, GATES), 1 / CONTEXTS / SCALE, dtype=np.float32)
+        odds, new, done, learned, counted, renewed = None, [[] for _ in range(CONTEXTS)], 0, 0, 0, 0
+
+        def count():
+            for o, places in enumerate(new):
+                if places:
+                    seen[o] += np.bincount(np.concatenate(places), minlength=2 << SLOT_BITS).astype(np.uint32)
+                    places.clear()
+
+        for batch in slices(batches, text):
+            for piece, first in pieces(*stream(batch.column(text))):
+                for slots, bit in _prepared(piece, first, code)[1]:
+                    if odds is not None:
+                        gate, inputs, total = _mixed(odds, weights, slots)
+                        error = bit.astype(np.float32) - 1 / (1 + np.exp(-total))
+                        # sums by gate: bytes of one gate side by side
+                        order = np.argsort(gate.astype(np.uint8), kind="stable")
+                        n = np.bincount(gate, minlength=GATES)
+                        some = np.flatnonzero(n)
+                        begin = (np.cumsum(n) - n)[some]
+                        for o, x in enumerate(inputs):
+                            weights[o, some] += 0.3 / SCALE**2 * np.add.reduceat((error * x)[order], begin) / (n[some] + 100)
+                    for o, s in enumerate(slots):
+                        new[o].append((2 * s + bit).astype(np.int32))
+                learned += len(piece) if odds is not None else 0
+                done += len(piece)
+                if done >= ROUND:
+                    count()
+                    counted, done = counted + done, 0
+                    if counted >= 2 * renewed:
+                        odds, renewed = log_odds(seen), counted
+        count()
+        rows = seen.reshape(32, -1)
+        yield pa.RecordBatch.from_pydict(
+            {"part": pa.array(range(32), pa.int32()), "seen": [r.tobytes() for r in rows], "n": [learned] + [0] * 31, "weights": pa.array([weights.ravel().tolist()] + [[]] * 31, pa.list_(pa.float64()))}
+        )
 
     return run
 
 
-def _score(table: pa.Table, answers: pa.Table, text: str, names: list[str], tokens: int, types: int, single: int) -> pa.Table:
+def _sum_learned(table: pa.Table) -> pa.Table:
+    """Log-odds of all tasks' counts, and the mean of their weights."""
+    seen = np.zeros((1, len(table.column("seen")[0].as_py()) // 4), dtype=np.float64)
+    for x in table.column("seen"):
+        seen[0] += np.frombuffer(x.as_buffer(), np.uint32)
+    n, weights = np.asarray(table.column("n")), table.column("weights").to_pylist()
+    mean = np.average(weights, axis=0, weights=n + 1e-9).tolist() if weights[0] else []
+    return pa.table({"part": table.column("part")[:1], "seen": [log_odds(seen).tobytes()], "n": [int(n.sum())], "weights": pa.array([mean], pa.list_(pa.float64()))})
+
+
+def fit_bits(docs: DataFrame, text: str = "text") -> BitModel:
+    """What the running text of ``docs`` teaches of each context."""
+    counts = np.zeros(256, dtype=np.int64)
+    for byte, n in docs.select(text).mapInArrow(_count_bytes(text), "byte int, n bigint").groupBy("byte").agg(F.sum("n")).collect():
+        counts[byte] = n
+    code = byte_code(counts)
+    rows = sorted(docs.select(text).mapInArrow(_learn(text, code), _LEARNED).groupBy("part").applyInArrow(_sum_learned, _LEARNED).collect())  # 32 rows of fixed size
+    if not rows:
+        return BitModel(code, np.zeros((CONTEXTS, 1 << SLOT_BITS), np.int8), np.zeros((CONTEXTS, GATES), np.float32))
+    odds = np.frombuffer(b"".join(bytes(r.seen) for r in rows), np.int8).reshape(CONTEXTS, -1)
+    return BitModel(code, odds, np.array(rows[0].weights, dtype=np.float32).reshape(CONTEXTS, GATES))
+
+
+def _score(table: pa.Table, answers: pa.Table, text: str, names: list[str], tokens: int, types: int, model: BitModel) -> pa.Table:
     """Scores of a block's documents."""
-    _, _, _, code, doc = _tokens(table, text)
+    start, code, doc = _tokens(table, text)
     known = _unpacked(answers, "codes", _U)
     order = np.argsort(known)
     at = order[np.searchsorted(known, code, sorter=order)]
-    count, by_bytes = _unpacked(answers, "counts", np.int64)[at], _unpacked(answers, "scores", np.float32)[at].astype(np.float64)
+    count = _unpacked(answers, "counts", np.int64)[at]
     n = np.bincount(doc, minlength=table.num_rows)
     base = np.bincount(doc, np.log10((count + 0.1) / (tokens + 0.1 * (types + 1))), minlength=len(n))
-    # new words have the share of tokens that training saw once
-    new = (single + 0.5) / (tokens + 1)
-    general = (1 - new) * count / max(1, tokens) + new * np.exp(by_bytes)
+    by_bytes, by_end = model.log_probability(*stream(table.column(text)))
+    spelled, last = np.empty(len(code)), np.zeros(len(code), dtype=bool)
+    last[np.cumsum(n) - 1] = True
+    spelled[last] = by_end
+    if not last.all():
+        spelled[~last] = np.add.reduceat(by_bytes, start[~last], dtype=np.float64)
     # how often the document already has the word, and the share of its words that were repeats
     key = doc << 32 | at
     order = np.argsort(key, kind="stable")
@@ -240,7 +384,9 @@ def _score(table: pa.Table, answers: pa.Table, text: str, names: list[str], toke
     repeats = np.concatenate([[0], np.cumsum(before > 0)])
     repeats = repeats[:-1] - np.repeat(repeats[np.cumsum(n) - n], n)
     trust = 0.5 * (repeats + 0.1) / (place + 2)
-    score = np.log10((1 - trust) * general + trust * before / np.maximum(1, place))
+    by_words = (1 - trust) * 0.5 * count / max(1, tokens) + trust * before / np.maximum(1, place)
+    with np.errstate(divide="ignore"):
+        score = np.logaddexp(np.log(by_words), np.log((1 - trust) * 0.5) + spelled) / np.log(10)
     columns = [table.column(c) for c in names]
     new_columns = [n, np.bincount(doc, count > 0, minlength=len(n)).astype(np.int64), np.full(len(n), tokens), base, np.bincount(doc, score, minlength=len(n))]
     size = np.diff(stream(table.column(text))[1])
@@ -260,23 +406,13 @@ def score_texts(docs: DataFrame, learn: Column, key: str = "doc_id", text: str =
     path = fresh_dir(spark, "words")
     dealt.groupBy("__block").applyInArrow(_count_words(parts, text), _WORDS).groupBy("bucket").applyInArrow(_gather, _BUCKET).write.parquet(path)
     buckets = spark.read.schema(_BUCKET).parquet(path)
-
-    counted = buckets.mapInArrow(_each(_count_bits), "part int, seen binary, total bigint").groupBy("part").applyInArrow(_sum_bits, "part int, seen binary, total bigint")
-    rows = sorted(counted.collect())  # 32 rows of fixed size
-    seen = np.frombuffer(b"".join(bytes(r.seen) for r in rows), np.float32) if rows else np.zeros(ORDERS * 2 * SLOTS, np.float32)
-    seen = seen.reshape(ORDERS, 2, SLOTS)
-    tokens, types, single = [r.total for r in rows[:3]] or [0, 0, 0]
-    odds = np.log((seen[:, 1] + 0.2) / (seen[:, 0] - seen[:, 1] + 0.2)).astype(np.float32)
-
-    learned = buckets.mapInArrow(_each(_learn_weights(odds)), "n bigint, weights array<double>").select("n", F.posexplode("weights").alias("i", "w"))
-    weights = np.full(GATES * ORDERS, 1 / ORDERS)
-    for i, w in learned.groupBy("i").agg(F.try_divide(F.sum(F.col("n") * F.col("w")), F.sum("n"))).collect():
-        weights[i] = weights[i] if w is None else w
-    weights = weights.reshape(GATES, ORDERS)
-    answers = buckets.mapInArrow(_each(_answer(ByteModel(odds, weights))), "block int, codes binary, counts binary, scores binary")
+    totals = buckets.mapInArrow(_each(_sum_words), "tokens bigint, types bigint").agg(F.sum("tokens"), F.sum("types")).first()
+    tokens, types = (x or 0 for x in totals)
+    answers = buckets.mapInArrow(_each(_answer), "block int, codes binary, counts binary")
+    model = spark.sparkContext.broadcast(fit_bits(docs.where(learn), text))
 
     def score(table: pa.Table, words: pa.Table) -> pa.Table:
-        return _score(table, words, text, [key], tokens, types, single)
+        return _score(table, words, text, [key], tokens, types, model.value)
 
     kind = docs.schema[key].dataType.simpleString()
     return dealt.groupBy("__block").cogroup(answers.groupBy("block")).applyInArrow(score, f"`{key}` {kind}, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double, bits_per_byte double")
