@@ -47,3 +47,15 @@ def test_registry_joins_shuffle_only_pre_aggregated_log_rows(spark, sf001):
             assert any("partial_" in line for line in lines[exchange:scan]), job.__name__
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
+
+
+def test_repeated_rows_are_dealt_before_they_are_counted(spark, sf001):
+    from viewstat.plans import quality
+
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = _plan(quality.run_duplicate_record_report(spark, sf001))
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    # a task never keeps all different rows of a file
+    assert plan.count("Exchange") == 1 and "Aggregate" not in plan.split("Exchange")[1]

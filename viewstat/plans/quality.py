@@ -54,10 +54,11 @@ def duration_outliers(payload: DataFrame) -> DataFrame:
 def duplicate_record_report(view_log: DataFrame) -> DataFrame:
     """Distinct raw rows that occur more than once, with their number of copies.
 
-    Grouping treats nulls as equal; map-side combining collapses the copies
-    of a row before the shuffle.
+    Grouping treats nulls as equal.  Nearly all rows differ, so combining them
+    before the shuffle would keep a whole file's rows in memory and save
+    nothing; they are dealt by content first and counted in small parts.
     """
-    grouped = view_log.groupBy(*view_log.columns).agg(F.count(F.lit(1)).alias("copies"))
+    grouped = view_log.repartition(*view_log.columns).groupBy(*view_log.columns).agg(F.count(F.lit(1)).alias("copies"))
     return grouped.where(F.col("copies") > 1).select(
         "log_file",
         "_id",
