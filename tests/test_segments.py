@@ -188,3 +188,24 @@ def test_neighbours_in_a_dense_cluster_match_brute_force(spark):
         )[:5]
         mine = sorted(got[a])
         assert [m[1] for m in mine] == [b for _, b in sims], a
+
+
+def test_cells_are_small_where_vectors_are_dense():
+    import numpy as np
+
+    from viewstat.operators.neighbours import _cuts
+
+    rng = np.random.default_rng(3)
+    # made-up vectors: most in a tiny region, and a third of all values equal
+    points = np.concatenate([1e-6 * rng.random((3000, 5)), rng.random((1000, 5))])
+    points[rng.random(points.shape) < 0.3] = 0
+    nodes, sizes = _cuts(points, 64, 6), []
+    todo = [(0, points)]
+    while todo:
+        at, part = todo.pop()
+        axis, cut, left, right = nodes[at]
+        if axis < 0:
+            sizes.append(len(part))
+        else:
+            todo += [(left, part[part[:, axis] <= cut]), (right, part[part[:, axis] > cut])]
+    assert sum(sizes) == 4000 and min(sizes) >= 6 and max(sizes) <= 64

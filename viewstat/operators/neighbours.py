@@ -5,37 +5,32 @@ neighbours, and within such a group only the smallest codes can ever be
 chosen (ties are broken by code).  The distinct vectors are normalised to
 unit length, where ranking by cosine equals ranking by Euclidean distance.
 
-The search then runs on a ladder of grids, from fine to coarse.  At a level
-with cell width w, a vector is compared only with the vectors in the 3^d cells
-around its own cell, which contain every vector within distance w.  A vector
-whose (k+1)-th best candidate lies within w is resolved exactly: anything
-outside the block is farther away.  The others move to the next, coarser
-level; the last level covers the whole space, so only vectors with fewer than
-k+1 keys anywhere near them reach it.
-
-Each vector enters the ladder at the coarsest level where its own cell holds
-at most ``cell_bound`` vectors, so a dense region is searched on a fine grid
-and the candidate pairs per vector stay small wherever the data piles up.
+The space is split into cells of about ``cell_bound`` vectors each, with cuts
+from a sample of the vectors, so dense regions have small cells.  A vector is
+compared with those of its own cell first.  The (k+1)-th best of them bounds how
+far away a neighbour can be, so the vector then goes only to the cells within
+that distance, which are few however many vectors there are.  Every vector takes
+part; the sample only decides where the cells end.
 """
 
 from __future__ import annotations
 
-import itertools
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from viewstat.session import cut_lineage, reuse
 
-# Grid widths 2^-20, 2^-18, ..., 2^-2, then one cell covering everything.
-LADDER = tuple(2.0 ** -e for e in range(20, 1, -2)) + (2.0,)
-# A vector starts at the coarsest level where its own cell holds at most this many vectors.
-CELL_BOUND = 256
-
-
-def _offsets(dims: int) -> list[tuple[int, ...]]:
-    return list(itertools.product((-1, 0, 1), repeat=dims))
+# A cell holds about this many different vectors.
+CELL_BOUND = 1024
+# Cuts are chosen from about this many vectors at most, 16 or more for each cell.
+SAMPLE = 1 << 17
+# Vectors that are compared with a cell at once.
+BLOCK = 256
 
 
 def _sum(cols):
@@ -45,26 +40,53 @@ def _sum(cols):
     return total
 
 
+def _cuts(points: np.ndarray, most: int, least: int) -> list[tuple[int, float, int, int]]:
+    """(axis, cut, left, right) of each node of a tree over ``points``; leaves have axis -1 and their number as left."""
+    nodes: list = [None]
+    open_nodes, leaves = [(0, points)], 0
+    while open_nodes:
+        at, part = open_nodes.pop()
+        best = None
+        if len(part) > most:
+            for axis in np.argsort(part.min(axis=0) - part.max(axis=0), kind="stable"):
+                values = np.sort(part[:, axis])
+                cut = values[len(values) // 2 - 1]
+                below = int(np.searchsorted(values, cut, side="right"))
+                if len(values) - below < least:  # many equal values: cut below them
+                    below = int(np.searchsorted(values, cut, side="left"))
+                if least <= below <= len(values) - least:
+                    best = int(axis), float(values[below - 1])
+                    break
+        if best is None:
+            nodes[at] = (-1, 0.0, leaves, leaves)
+            leaves += 1
+            continue
+        nodes[at] = (*best, len(nodes), len(nodes) + 1)
+        left = part[:, best[0]] <= best[1]
+        open_nodes += [(len(nodes), part[left]), (len(nodes) + 1, part[~left])]
+        nodes += [None, None]
+    return nodes
+
+
+def _vectors(table: pa.Table | pa.RecordBatch, vs: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+    return np.stack([np.asarray(table.column(v)) for v in vs], axis=1), np.asarray(table.column("norm"))
+
+
+def _similar(a: np.ndarray, an: np.ndarray, b: np.ndarray, bn: np.ndarray) -> np.ndarray:
+    return _sum([np.multiply.outer(a[:, i], b[:, i]) for i in range(a.shape[1])]) / np.multiply.outer(an, bn)
+
+
 def top_k_cosine(
-    vectors: DataFrame,
-    key: str,
-    cols: Sequence[str],
-    k: int = 5,
-    levels: Sequence[float] | None = None,
-    cell_bound: int = CELL_BOUND,
+    vectors: DataFrame, key: str, cols: Sequence[str], k: int = 5, cell_bound: int = CELL_BOUND
 ) -> DataFrame:
     """(key, rank, neighbour, similarity): the k most similar other keys of each key.
 
     Similarity is the cosine of the two vectors, dot(a, b) / (|a| |b|); ties go
     to the smaller neighbour key (binary, i.e. code-point, order).  Vectors
-    must be non-zero.  All arithmetic is plain column expressions, so the
-    candidate scoring runs in whole-stage generated code.  ``levels`` replaces
-    the default ladder of cell widths (fine to coarse; the last width must be at
-    least 2 so that its single cell covers every vector).
+    must be non-zero.
     """
-    dims = len(cols)
     keep = k + 1  # a key may have to skip itself
-    vs = [f"v{i}" for i in range(dims)]
+    vs = [f"v{i}" for i in range(len(cols))]
     base = reuse(
         vectors.select(F.col(key).alias("key"), *[F.col(c).cast("double").alias(v) for c, v in zip(cols, vs)])
     )
@@ -77,90 +99,79 @@ def top_k_cosine(
     # the smallest key of a group names it: unique and the same in every pass
     groups = reuse(groups.withColumn("norm", norm).withColumn("gid", F.element_at("reps", 1)))
 
-    offsets = F.array(
-        *[F.struct(*[F.lit(o).alias(f"o{i}") for i, o in enumerate(off)]) for off in _offsets(dims)]
-    )
-    hs = [f"h{i}" for i in range(dims)]
-    cs = [f"c{i}" for i in range(dims)]
-    ladder = list(LADDER) if levels is None else list(levels)
-
-    def cells(w: float) -> list:
-        return [F.floor(F.col(v) / F.col("norm") / F.lit(w)).cast("int").alias(c) for v, c in zip(vs, cs)]
-
-    # entry level of every vector: one grouped pass over (vector, level) pairs
-    per_level = groups.select(
-        "gid",
-        F.explode(
-            F.array(
-                *[
-                    F.struct(F.lit(li).alias("li"), *[c for c in cells(w)])
-                    for li, w in enumerate(ladder[:-1])
-                ]
-            )
-        ).alias("x"),
-    ).select("gid", "x.*")
-    pop = per_level.groupBy("li", *cs).agg(F.count(F.lit(1)).alias("pop"))
-    sparse_enough = per_level.join(pop, ["li", *cs]).where(F.col("pop") <= cell_bound)
-    entry = groups.select("gid").join(
-        sparse_enough.groupBy("gid").agg(F.max("li").alias("entry")), "gid", "left"
-    ).select("gid", F.coalesce(F.col("entry"), F.lit(0)).alias("entry"))
-    entry = reuse(entry.join(groups.select("gid", "norm", *vs), "gid"))
-    # how many vectors enter at each level: at most len(ladder) rows
-    entering = {r["entry"]: r["n"] for r in entry.groupBy("entry").agg(F.count(F.lit(1)).alias("n")).collect()}
-
-    pending = None
-    resolved: list[DataFrame] = []
-    kept: list[DataFrame] = [base, groups, entry]
-    for li, w in enumerate(ladder):
-        last = li == len(ladder) - 1
-        if li in entering:
-            starters = entry.where(F.col("entry") == li).select("gid", "norm", *vs)
-            pending = starters if pending is None else pending.unionByName(starters)
-        if pending is None:
-            continue
-        data = groups.select(
-            F.col("gid").alias("hid"),
-            F.col("norm").alias("hn"),
-            *[F.col(v).alias(h) for v, h in zip(vs, hs)],
-            "reps",
-            *cells(w),
-        )
-        queries = pending.select("gid", "norm", *vs, *cells(w), F.explode(offsets).alias("o")).select(
-            "gid", "norm", *vs, *[(F.col(c) + F.col(f"o.o{i}")).alias(c) for i, c in enumerate(cs)]
-        )
-        cand = queries.join(data, cs)
-        dot = _sum([F.col(v) * F.col(h) for v, h in zip(vs, hs)])
-        cand = cand.select("gid", "reps", (dot / (F.col("norm") * F.col("hn"))).alias("sim"))
-        if not last:
-            # within distance w on the unit sphere  <=>  cosine >= 1 - w^2 / 2
-            cand = cand.where(F.col("sim") >= F.lit(1.0 - w * w / 2.0))
-        cand = cand.select("gid", "sim", F.explode("reps").alias("neighbour"))
-        win = Window.partitionBy("gid").orderBy(F.col("sim").desc(), F.col("neighbour"))
-        best = reuse(cand.withColumn("pos", F.row_number().over(win)).where(F.col("pos") <= keep))
-        kept.append(best)
-        if last:
-            resolved.append(best)
-            break
-        found = best.groupBy("gid").agg(F.max("pos").alias("m"))
-        done = found.where(F.col("m") >= keep).select("gid")
-        resolved.append(best.join(done, "gid", "left_semi"))
-        # checkpointed: each level refers to the previous pending set several
-        # times, so without a cut the plan would grow geometrically
-        pending = cut_lineage(pending.join(done, "gid", "left_anti"))
-        if pending.count() == 0:
-            if not any(e > li for e in entering):
-                break
-            pending = None
-
-    if not resolved:
-        for df in kept:
-            df.unpersist()
-        return base.limit(0).select(
-            F.col("key").alias(key), F.lit(0).alias("rank"), F.col("key").alias("neighbour"), F.lit(0.0).alias("similarity")
-        )
-    tops = resolved[0]
-    for r in resolved[1:]:
-        tops = tops.unionByName(r)
+    n = groups.count()
+    every = max(1, -(-n // min(SAMPLE, 1 + 16 * n // cell_bound)))
+    chosen = groups.where(F.pmod(F.xxhash64("gid"), F.lit(every)) == 0) if n > cell_bound else groups.limit(0)
+    points, norms = _vectors(chosen.select(*vs, "norm").toArrow(), vs)
+    nodes = _cuts(points / norms[:, None], max(16, cell_bound // every), keep)
+    axis, cut, left, right = (np.array(x) for x in zip(*nodes))
+
+    kind = vectors.schema[key].dataType.simpleString()
+    numbers = ", ".join(f"{v} double" for v in [*vs, "norm"])
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            values, size = _vectors(batch, vs)
+            units, at = values / size[:, None], np.zeros(len(size), dtype=np.int64)
+            while (inner := np.flatnonzero(axis[at] >= 0)).size:
+                node = at[inner]
+                at[inner] = np.where(units[inner, axis[node]] <= cut[node], left[node], right[node])
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(left[at].astype(np.int32))], [*batch.schema.names, "cell"])
+
+    placed = reuse(groups.select("gid", *vs, "norm", "reps").mapInArrow(place, f"gid {kind}, {numbers}, reps array<{kind}>, cell int"))
+    # the corners of each cell's vectors: one row for each cell
+    corners = placed.groupBy("cell").agg(*[f(F.col(v) / F.col("norm")) for f in (F.min, F.max) for v in vs]).collect()
+    cells = np.array([r[0] for r in corners], dtype=np.int32)
+    low, high = np.array([r[1:] for r in corners], dtype=float).reshape(len(cells), 2, len(vs)).transpose(1, 0, 2)
+
+    def visit(table: pa.Table) -> pa.Table:
+        """The cells where each vector of a cell can have neighbours."""
+        values, size = _vectors(table, vs)
+        bound = np.full(len(size), -2.0)
+        if len(size) >= keep:
+            for a in range(0, len(size), BLOCK):
+                found = _similar(values[a : a + BLOCK], size[a : a + BLOCK], values, size)
+                bound[a : a + BLOCK] = np.partition(found, len(size) - keep, axis=1)[:, len(size) - keep]
+        units, order = values / size[:, None], np.argsort(bound, kind="stable")
+        rows, to = [], []
+        for a in range(0, len(size), BLOCK):
+            part = order[a : a + BLOCK]
+            # on the unit sphere a distance of d is a cosine of 1 - d^2 / 2; the margin covers rounding
+            gap = np.maximum(0, np.maximum(low - units[part].max(axis=0), units[part].min(axis=0) - high))
+            near = np.flatnonzero(1 - (gap**2).sum(axis=1) / 2 >= bound[part].min() - 1e-9)
+            gap = np.maximum(0, np.maximum(low[near] - units[part, None], units[part, None] - high[near]))
+            i, j = np.nonzero(1 - (gap**2).sum(axis=2) / 2 >= bound[part, None] - 1e-9)
+            rows.append(part[i])
+            to.append(cells[near[j]])
+        rows = np.concatenate(rows)
+        moved = table.select(["gid", *vs, "norm"]).take(pa.array(rows))
+        return moved.append_column("bound", pa.array(bound[rows])).append_column("cell", pa.array(np.concatenate(to)))
+
+    def search(asked: pa.Table, cell: pa.Table) -> pa.Table:
+        """The best of a cell for each vector that comes to it."""
+        cell = cell.take(pc.sort_indices(cell.column("gid")))
+        (a, an), (b, bn), bound = _vectors(asked, vs), _vectors(cell, vs), np.asarray(asked.column("bound"))
+        rows, found, sims = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [np.zeros(0)]
+        for at in range(0, len(an), BLOCK):
+            sim = _similar(a[at : at + BLOCK], an[at : at + BLOCK], b, bn)
+            least = bound[at : at + BLOCK]
+            if len(bn) > keep:
+                least = np.maximum(least, np.partition(sim, len(bn) - keep, axis=1)[:, len(bn) - keep])
+            i, j = np.nonzero(sim >= least[:, None])
+            order = np.lexsort((j, -sim[i, j], i))  # equal ones by their smallest key
+            i, j = i[order], j[order]
+            first = np.arange(len(i)) - np.searchsorted(i, i) < keep
+            rows.append(at + i[first])
+            found.append(j[first])
+            sims.append(sim[i[first], j[first]])
+        rows, found = pa.array(np.concatenate(rows)), pa.array(np.concatenate(found))
+        return pa.table({"gid": asked.column("gid").take(rows), "sim": np.concatenate(sims), "reps": cell.column("reps").take(found)})
+
+    visits = placed.drop("reps").groupBy("cell").applyInArrow(visit, f"gid {kind}, {numbers}, bound double, cell int")
+    best = visits.groupBy("cell").cogroup(placed.groupBy("cell")).applyInArrow(search, f"gid {kind}, sim double, reps array<{kind}>")
+    win = Window.partitionBy("gid").orderBy(F.col("sim").desc(), F.col("neighbour"))
+    tops = best.select("gid", "sim", F.explode("reps").alias("neighbour")).withColumn("pos", F.row_number().over(win)).where(F.col("pos") <= keep)
+
     members = base.join(groups.select(*vs, "gid"), vs).select("key", "gid")
     joined = members.join(tops, "gid").where(F.col("neighbour") != F.col("key"))
     win = Window.partitionBy("key").orderBy(F.col("sim").desc(), F.col("neighbour"))
@@ -171,6 +182,6 @@ def top_k_cosine(
     )
     # materialise once, then release the intermediate tables kept in memory
     result = cut_lineage(result)
-    for df in kept:
+    for df in (base, groups, placed):
         df.unpersist()
     return result
