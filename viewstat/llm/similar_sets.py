@@ -272,7 +272,10 @@ def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
 
     tried = stored(likely(tried), "likely")
     links = verified(stored(tried.groupBy("a").agg(F.min("b").alias("b")), "pairs"))
-    parts = stored(_groups(links), "groups")
+    # a set has one link here, to a smaller one: following two of them names nearly all groups, and
+    # sets that get different names are only compared once more
+    further = links.select(F.col("a").alias("b"), F.col("b").alias("c"))
+    parts = stored(links.join(further, "b", "left").select(F.col("a").alias("node"), F.coalesce("c", "b").alias("part")), "groups")
     apart = placed(tried.join(links, ["a", "b"], "left_anti"), parts).where("p != q")
     links = links.unionByName(verified(stored(apart.select("a", "b"), "pairs")))
     parts = stored(_groups(links), "groups")
