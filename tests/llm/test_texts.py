@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -90,6 +91,21 @@ def test_repeats_across_steps_match_all_strings(spark):
         assert {r.doc_id: bytes(r.kept).decode() for r in found} == expected
 
 
+def test_passages_are_cut_out_in_little_memory():
+    data = np.frombuffer(("aé日😀" * 100_000).encode(), np.uint8)
+    start = np.arange(0, len(data) - 60, 10)
+    tracemalloc.start()
+    found = repeats.cut_out(data, start, np.full(len(start), 60))
+    gone = np.zeros(len(data), bool)
+    gone[[0, 2, 14, 18]] = True
+    repeats.widen(gone, data)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert np.array_equal(found, np.lib.stride_tricks.sliding_window_view(data, 60)[start].ravel())
+    assert np.flatnonzero(gone).tolist() == [0, 1, 2, 13, 14, 15, 16, 17, 18, 19]
+    assert peak < 3 * len(found)  # a position for each byte takes eight times as much
+
+
 def test_winnowing_matches_every_window():
     rng = np.random.default_rng(1)
     texts = ["".join(rng.choice(list("ab "), n)) for n in (0, 1, 4, 5, 9, 12, 40, 300)]

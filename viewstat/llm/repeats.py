@@ -141,6 +141,25 @@ def _owner(offsets: np.ndarray, place: np.ndarray) -> np.ndarray:
     return np.searchsorted(offsets, place, side="right") - 1
 
 
+def cut_out(data: np.ndarray, start: np.ndarray, size: np.ndarray, rows: int = 1 << 12) -> np.ndarray:
+    """The given ranges of ``data``, one after the other; the positions of ``rows`` ranges are held at a time."""
+    out, done = np.empty(int(size.sum()), data.dtype), 0
+    for a in range(0, len(start), rows):
+        part = data[ranges(start[a : a + rows], size[a : a + rows])]
+        out[done : done + len(part)] = part
+        done += len(part)
+    return out
+
+
+def widen(gone: np.ndarray, data: np.ndarray) -> None:
+    """Mark all bytes of each UTF-8 character of which ``gone`` marks one, in place."""
+    later = (data[1:] & 0xC0) == 0x80
+    for _ in range(3):
+        gone[:-1] |= gone[1:] & later
+    for _ in range(3):
+        gone[1:] |= gone[:-1] & later
+
+
 def _packed(numbers: np.ndarray, starts: np.ndarray) -> pa.Array:
     """Binary values, each with the 32-bit ``numbers`` from one start to the next."""
     return pa.Array.from_buffers(pa.binary(), len(starts) - 1, [None, pa.py_buffer((starts * 4).astype(np.int32).tobytes()), pa.py_buffer(numbers.astype(np.uint32).tobytes())])
@@ -206,9 +225,10 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", len
         found = []
         for anchor, code, first, last in _stretches(data, offsets, length, step):
             to, rest = bucket(anchor)
-            found.append((anchor, code, first, last, ids[_owner(offsets, first)], to, _member(to << 32 | rest, known)))
-        columns = [np.concatenate(x) for x in zip(*found)] if found else [np.zeros(0, np.int64)] * 7
-        anchor, code, first, last, doc, to, common = columns
+            found.append((anchor, code, first.astype(np.int32), (last - first).astype(np.int32), ids[_owner(offsets, first)], _member(to << 32 | rest, known)))
+        columns = [np.concatenate(x) for x in zip(*found)] if found else [np.zeros(0, np.int64)] * 6
+        anchor, code, first, more, doc, common = columns
+        del found, columns, known
         # anchors that two documents of this block have
         common = common.astype(bool)
         alone = np.flatnonzero(~common)
@@ -223,12 +243,12 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", len
         new = _new(code[use])
         one = use[new]
         least, most = (f.reduceat(doc[use], new) if len(new) else doc[:0] for f in (np.minimum, np.maximum))
-        size = last[one] - first[one] + length
+        size = more[one].astype(np.int64) + length
         text_ends = np.concatenate([[0], np.cumsum(size)]).astype(np.int32)
-        data = data[ranges(first[one], size)] if len(one) else data[:0]
+        data = cut_out(data, first[one].astype(np.int64), size)
         return pa.table(
             {
-                "bucket": pa.array(to[one].astype(np.int32)),
+                "bucket": pa.array(bucket(anchor[one].astype(_U))[0].astype(np.int32)),
                 "block": pa.array(np.full(len(one), block, np.int32)),
                 "key": pa.array(code[one].astype(_U).view(np.int64)),
                 "anchor": pa.array(anchor[one].astype(np.int64)),
@@ -308,11 +328,13 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", len
                 np.add.at(edge, (start + n[pick] + length - 1)[later], -1)
         np.add.at(edge, offsets[:-1][copied], 1)
         np.add.at(edge, offsets[1:][copied], -1)
-        gone = np.cumsum(edge[:-1]) > 0
-        if characters and len(gone):
-            of = np.cumsum((data & 0xC0) != 0x80) - 1
-            gone = (np.bincount(of, gone) > 0)[of]
-        total = np.concatenate([[0], np.cumsum(gone, dtype=np.int32)])[offsets].astype(np.int64)
+        gone = np.cumsum(edge[:-1], dtype=np.int32, out=edge[:-1]) > 0
+        if characters:
+            widen(gone, data)
+        edge[0] = 0
+        np.cumsum(gone, dtype=np.int32, out=edge[1:])
+        total = edge[offsets].astype(np.int64)
+        del edge
         begins = gone.copy()
         begins[1:] &= ~gone[:-1]
         edges = offsets[:-1][np.diff(offsets) > 0]
