@@ -181,6 +181,21 @@ def test_language_model_counts_and_learns(spark, docs, nothing, sf0001):
     assert language_model.score_texts(nothing, F.lit(True)).count() == 0
 
 
+def test_bits_of_all_bytes_are_listed_together():
+    text = np.frombuffer(b"a bee and a bear", np.uint8)
+    first = np.arange(len(text)) == 0
+    code = language_model.byte_code(np.bincount(text, minlength=256))
+    order, ends, slots, values = language_model.bits(text, first, code)
+    hashes = language_model.contexts(text, first)
+    for i, (a, b) in enumerate(zip(ends, ends[1:])):
+        assert sorted(order[: b - a]) == [at for at, c in enumerate(text) if code[1][c] > i]
+        for at, place in zip(order.tolist(), range(a, b)):
+            word, size = int(code[0][text[at]]), int(code[1][text[at]])
+            assert values[place] == word >> (size - i - 1) & 1
+            node = (word >> (size - i) | 1 << i) * 0x85EBCA77 % (1 << 32)
+            assert [int(s[place]) for s in slots] == [(int(h[at]) ^ node) * 0xC2B2AE3D % (1 << 32) >> 12 for h in hashes]
+
+
 def test_language_model_knows_the_order_of_words(spark):
     # made-up word chains: each word has one successor
     chain = ["amber", "birch", "cedar", "delta", "ember", "fjord", "grove", "heath"]

@@ -95,23 +95,23 @@ def pieces(data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[np.ndarray,
 
 def contexts(text: np.ndarray, first: np.ndarray) -> list[np.ndarray]:
     """Hashes of the ``CONTEXTS`` contexts of each byte."""
-    at = np.arange(len(text))
-    place = at - np.maximum.accumulate(np.where(first, at, 0))
+    at = np.arange(len(text), dtype=np.int32)
+    place = at - np.maximum.accumulate(at * first)
     found, context = [], np.zeros(len(text), dtype=np.uint32)
+    padded = np.zeros(len(text) + 5, dtype=np.uint32)
+    padded[5:] = text
+    padded[5:] += np.uint32(1)
     for back in range(1, 6):
-        before = np.zeros(len(text), dtype=np.uint32)
-        before[back:] = text[:-back]
-        before += np.uint32(1)
-        before[place < back] = 0
-        context = (context + before) * np.uint32(0x2C1B3C6D)
+        context += padded[5 - back : -back] * (place >= back)
+        context *= np.uint32(0x2C1B3C6D)
         context ^= context >> np.uint32(15)
         if back in (3, 5):
             found.append(context.copy())
     total = np.zeros(len(text) + 1, dtype=_U)
-    np.cumsum(_CODES[text] * _UP[: len(text)], out=total[1:])
+    np.cumsum(_CODES.take(text, mode="clip") * _UP[: len(text)], out=total[1:])
     new = first.copy()
-    new[1:] |= ~IN_WORD[text[:-1]]
-    begin = np.maximum.accumulate(np.where(new, at, 0))
+    new[1:] |= ~IN_WORD.take(text[:-1], mode="clip")
+    begin = np.maximum.accumulate(at * new).astype(np.int64)
     word = (total[:-1] - total[begin]) * _DOWN[begin]
     word = ((word ^ word >> _U(29)) * _U(_BASE) >> _U(32)).astype(np.uint32)
     before = word[begin - 1]
@@ -119,24 +119,32 @@ def contexts(text: np.ndarray, first: np.ndarray) -> list[np.ndarray]:
     return [*found, word, (before * np.uint32(0x85EBCA77) ^ word) * np.uint32(0x2C1B3C6D) + np.uint32(7)]
 
 
-def bits(text: np.ndarray, hashes: list[np.ndarray], code: tuple[np.ndarray, np.ndarray]) -> Iterator[tuple[list[np.ndarray], np.ndarray]]:
-    """(slot of each context, value) for the first bits of all bytes, then the second ones, and so on.
+def bits(text: np.ndarray, first: np.ndarray, code: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndarray, list[np.ndarray], np.ndarray]:
+    """(order, ends, slots of each context, values) of the first bits of all bytes, then the second ones, and so on.
 
-    Bytes come in descending length of their codes, so those that have a further bit are the first.
+    Bytes come in descending length of their codes, so those that have a further
+    bit are the first. All bits are in one array: a context's slots are then read
+    together, while they are in a core's cache.
     """
-    size, left = code[1][text], len(text)
-    value = code[0][text]
-    for i in range(int(size.max(initial=0))):
-        left = int(np.searchsorted(-size[:left].astype(np.int32), -i))
-        rest = size[:left] - np.uint32(i)
-        node = (value[:left] >> rest | np.uint32(1 << i)) * np.uint32(0x85EBCA77)
-        bit = value[:left] >> (rest - np.uint32(1)) & np.uint32(1)
-        yield [((h[:left] ^ node) * np.uint32(0xC2B2AE3D) >> np.uint32(32 - SLOT_BITS)).astype(np.int64) for h in hashes], bit.astype(np.int64)
-
-
-def _prepared(text: np.ndarray, first: np.ndarray, code: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, Iterator]:
-    order = np.argsort((255 - code[1][text]).astype(np.uint8), kind="stable")
-    return order, bits(text[order], [h[order] for h in contexts(text, first)], code)
+    size = code[1][text]
+    order = np.argsort((255 - size).astype(np.uint8), kind="stable")
+    size, value = size[order], code[0][text][order]
+    left = len(text) - np.cumsum(np.bincount(size))[:-1]
+    ends = np.concatenate([[0], np.cumsum(left)])
+    nodes, bit = np.empty(ends[-1], np.uint32), np.empty(ends[-1], np.uint32)
+    for i, (n, a, b) in enumerate(zip(left, ends, ends[1:])):
+        rest = size[:n] - np.uint32(i)
+        nodes[a:b] = (value[:n] >> rest | np.uint32(1 << i)) * np.uint32(0x85EBCA77)
+        bit[a:b] = value[:n] >> (rest - np.uint32(1)) & np.uint32(1)
+    slots = []
+    for h in contexts(text, first):
+        h, slot = h.take(order, mode="clip"), np.empty(ends[-1], np.uint32)
+        for n, a, b in zip(left, ends, ends[1:]):
+            np.bitwise_xor(h[:n], nodes[a:b], out=slot[a:b])
+        slot *= np.uint32(0xC2B2AE3D)
+        slot >>= np.uint32(32 - SLOT_BITS)
+        slots.append(slot)
+    return order, ends, slots, bit
 
 
 def log_odds(seen: np.ndarray) -> np.ndarray:
@@ -147,17 +155,21 @@ def log_odds(seen: np.ndarray) -> np.ndarray:
     return odds
 
 
-def _mixed(odds: np.ndarray, weights: np.ndarray, slots: list[np.ndarray]) -> tuple[np.ndarray, list[np.ndarray], np.ndarray]:
-    """(gate, inputs, log-odds of a 1); the gate tells which contexts training has seen."""
-    inputs = [o.take(s) for o, s in zip(odds, slots)]
-    gate = np.zeros(len(inputs[0]), dtype=np.uint8)
-    for i, x in enumerate(inputs):
-        gate |= (x != 0).view(np.uint8) << np.uint8(i)
-    gate = gate.astype(np.int64)
-    total = np.zeros(len(gate), dtype=np.float32)
+def _inputs(odds: np.ndarray, slots: list[np.ndarray]) -> tuple[np.ndarray, list[np.ndarray]]:
+    """(gate, log-odds by each context); the gate tells which contexts training has seen."""
+    found = [o.take(s, mode="clip") for o, s in zip(odds, slots)]
+    gate = np.zeros(len(found[0]), dtype=np.uint8)
+    for i, x in enumerate(found):
+        gate |= (x != 0) * np.uint8(1 << i)
+    return gate, found
+
+
+def _mixed(inputs: list[np.ndarray], weights: list[np.ndarray]) -> np.ndarray:
+    """Log-odds of a 1."""
+    total = np.zeros(len(inputs[0]), dtype=np.float32)
     for x, w in zip(inputs, weights):
-        total += x * w.take(gate)
-    return gate, inputs, total
+        total += x * w
+    return total
 
 
 @dataclass(frozen=True)
@@ -172,11 +184,15 @@ class BitModel:
         """Natural logarithms of the probability of each byte, and of each text's end."""
         found, ends = [], []
         for text, first in pieces(data, offsets):
-            order, steps = _prepared(text, first, self.code)
+            order, ends_of, slots, bit = bits(text, first, self.code)
+            gate, inputs = _inputs(self.odds, slots)
+            gate = gate.astype(np.int64)
+            total = _mixed(inputs, [w.take(gate, mode="clip") for w in self.weights])
+            total *= 1 - 2 * bit.astype(np.float32)
+            wrong = 1 + np.exp(total)
             inverse = np.ones(len(text))
-            for slots, bit in steps:
-                total = _mixed(self.odds, self.weights, slots)[2]
-                inverse[: len(bit)] *= 1 + np.exp(total * (1 - 2 * bit).astype(np.float32))
+            for a, b in zip(ends_of, ends_of[1:]):
+                inverse[: b - a] *= wrong[a:b]
             score = np.empty(len(text), dtype=np.float32)
             score[order] = -np.log(inverse)
             end = text == END_BYTE
@@ -215,7 +231,7 @@ def _count_words(parts: int, text: str):
         learn = np.asarray(table.column("__learn"))[doc]
         count = np.bincount(which, weights=learn, minlength=len(found)).astype(np.uint32)
         to = (found % _U(parts)).astype(np.int64)
-        order = np.argsort(to, kind="stable")
+        order = np.argsort(to.astype(np.min_scalar_type(parts)), kind="stable")
         to, found, count = to[order], found[order], count[order]
         first = np.flatnonzero(np.concatenate([[True], to[1:] != to[:-1]]))
         cuts = np.append(first, len(to))
@@ -296,37 +312,33 @@ def _learn(text: str, code: tuple[np.ndarray, np.ndarray]):
     def run(batches):
         seen = np.zeros((CONTEXTS, 2 << SLOT_BITS), dtype=np.uint32)
         weights = np.full((CONTEXTS, GATES), 1 / CONTEXTS / SCALE, dtype=np.float32)
-        odds, new, done, learned, counted, renewed = None, [[] for _ in range(CONTEXTS)], 0, 0, 0, 0
-
-        def count():
-            for o, places in enumerate(new):
-                if places:
-                    seen[o] += np.bincount(np.concatenate(places), minlength=2 << SLOT_BITS).astype(np.uint32)
-                    places.clear()
+        odds, done, learned, counted, renewed = None, 0, 0, 0, 0
 
         for batch in slices(batches, text):
             for piece, first in pieces(*stream(batch.column(text))):
-                for slots, bit in _prepared(piece, first, code)[1]:
-                    if odds is not None:
-                        gate, inputs, total = _mixed(odds, weights, slots)
-                        error = bit.astype(np.float32) - 1 / (1 + np.exp(-total))
-                        # sums by gate: bytes of one gate side by side
-                        order = np.argsort(gate.astype(np.uint8), kind="stable")
-                        n = np.bincount(gate, minlength=GATES)
+                _, ends, slots, bit = bits(piece, first, code)
+                if odds is not None:
+                    gates, inputs = _inputs(odds, slots)
+                    for a, b in zip(ends, ends[1:]):
+                        # bytes of one gate side by side, so that they have their weights and sums together
+                        order = np.argsort(gates[a:b], kind="stable")
+                        n = np.bincount(gates[a:b], minlength=GATES)
                         some = np.flatnonzero(n)
                         begin = (np.cumsum(n) - n)[some]
-                        for o, x in enumerate(inputs):
-                            weights[o, some] += 0.3 / SCALE**2 * np.add.reduceat((error * x)[order], begin) / (n[some] + 100)
-                    for o, s in enumerate(slots):
-                        new[o].append((2 * s + bit).astype(np.int32))
-                learned += len(piece) if odds is not None else 0
+                        part = [x[a:b].take(order, mode="clip").astype(np.float32) for x in inputs]
+                        total = _mixed(part, [np.repeat(w, n) for w in weights])
+                        error = bit[a:b].take(order, mode="clip").astype(np.float32) - 1 / (1 + np.exp(-total))
+                        for o, x in enumerate(part):
+                            weights[o, some] += 0.3 / SCALE**2 * np.add.reduceat(error * x, begin) / (n[some] + 100)
+                    learned += len(piece)
+                for o, s in enumerate(slots):
+                    # in order, so that neighbours in memory are counted one after the other
+                    np.add.at(seen[o], np.sort(s << np.uint32(1) | bit), np.uint32(1))
                 done += len(piece)
                 if done >= ROUND:
-                    count()
                     counted, done = counted + done, 0
                     if counted >= 2 * renewed:
                         odds, renewed = log_odds(seen), counted
-        count()
         rows = seen.reshape(32, -1)
         yield pa.RecordBatch.from_pydict(
             {"part": pa.array(range(32), pa.int32()), "seen": [r.tobytes() for r in rows], "n": [learned] + [0] * 31, "weights": pa.array([weights.ravel().tolist()] + [[]] * 31, pa.list_(pa.float64()))}
@@ -361,10 +373,9 @@ def fit_bits(docs: DataFrame, text: str = "text") -> BitModel:
 def _score(table: pa.Table, answers: pa.Table, text: str, names: list[str], tokens: int, types: int, model: BitModel) -> pa.Table:
     """Scores of a block's documents."""
     start, code, doc = _tokens(table, text)
-    known = _unpacked(answers, "codes", _U)
-    order = np.argsort(known)
-    at = order[np.searchsorted(known, code, sorter=order)]
-    count = _unpacked(answers, "counts", np.int64)[at]
+    # the answers are for the different words of the block
+    _, at = np.unique(code, return_inverse=True)
+    count = _unpacked(answers, "counts", np.int64)[np.argsort(_unpacked(answers, "codes", _U))][at]
     n = np.bincount(doc, minlength=table.num_rows)
     base = np.bincount(doc, np.log10((count + 0.1) / (tokens + 0.1 * (types + 1))), minlength=len(n))
     by_bytes, by_end = model.log_probability(*stream(table.column(text)))
